@@ -71,12 +71,18 @@ def coerce_events(raw: DataFrame) -> DataFrame:
 
 
 def stage_events(raw: DataFrame, max_bytes: int = TEXT_MAX_BYTES) -> DataFrame:
-    """Raw event records to staging_events rows (one per record, repeats kept)."""
+    """Raw event records to staging_events rows (one per record, repeats kept).
+
+    Blank text is nulled in one projection and cut in the next, so the cut
+    refers to a plain column instead of repeating the blank rule."""
+    blanked = raw.select(*[
+        (blanks_as_null(empty_as_null(F.col(c).cast("string"))).alias(c) if c in EVENT_TEXT_COLUMNS
+         else F.col(c)) for c in raw.columns if c != "userID"])
     cols = []
     for field in STAGING_EVENTS.fields:
         name = field.name
         if name in EVENT_TEXT_COLUMNS:
-            cols.append(clean_event_text(F.col(name).cast("string"), max_bytes).alias(name))
+            cols.append(truncate_utf8(F.col(name), max_bytes).alias(name))
         elif name == "userID":
             cols.append(user_id_from_text(F.col("userId").cast("string")).alias("userID"))
         elif name == "sessionId":
@@ -85,7 +91,7 @@ def stage_events(raw: DataFrame, max_bytes: int = TEXT_MAX_BYTES) -> DataFrame:
             cols.append(epoch_millis_to_timestamp(F.col("ts")).alias(name))
         else:
             cols.append(F.col(name).cast("double").alias(name))
-    return raw.select(*cols)
+    return blanked.select(*cols)
 
 
 def round_degrees(c: Column) -> Column:
