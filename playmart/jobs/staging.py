@@ -19,18 +19,18 @@ from playmart.schemas import EVENT_TEXT_COLUMNS, STAGING_EVENTS
 from playmart.sources.tables import log_events
 
 # Whitespace-only text: space, tab, LF, CR, VT, FF.
-_BLANK_RE = "'^[ ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || ']+$'"
+BLANK_RE_SQL = "'^[ ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) || ']+$'"
 
 
-def _sql_cut(x: str, max_bytes: int = 256) -> str:
+def sql_cut_text(x: str, max_bytes: int = 256) -> str:
     longest = (f"list_max(list_filter(range(0, length({x}) + 1), "
                f"lambda i: strlen(left({x}, i)) <= {max_bytes}))")
     return f"CASE WHEN strlen({x}) <= {max_bytes} THEN {x} ELSE left({x}, {longest}) END"
 
 
-def _sql_clean(x: str) -> str:
-    return (f"CASE WHEN {x} IS NULL OR {x} = '' OR regexp_matches({x}, {_BLANK_RE}) "
-            f"THEN NULL ELSE {_sql_cut(x)} END")
+def sql_clean_text(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL OR {x} = '' OR regexp_matches({x}, {BLANK_RE_SQL}) "
+            f"THEN NULL ELSE {sql_cut_text(x)} END")
 
 
 def _stage_events_select() -> str:
@@ -38,9 +38,9 @@ def _stage_events_select() -> str:
     for f in STAGING_EVENTS.fields:
         n = f.name
         if n in EVENT_TEXT_COLUMNS:
-            cols.append(f"{_sql_clean(f'CAST({n} AS VARCHAR)')} AS {n}")
+            cols.append(f"{sql_clean_text(f'CAST({n} AS VARCHAR)')} AS {n}")
         elif n == "userID":
-            cols.append(f"CASE WHEN userId = '' OR regexp_matches(userId, {_BLANK_RE}) THEN NULL "
+            cols.append(f"CASE WHEN userId = '' OR regexp_matches(userId, {BLANK_RE_SQL}) THEN NULL "
                         f"ELSE CAST(userId AS INTEGER) END AS userID")
         elif n == "sessionId":
             cols.append("CAST(sessionId AS INTEGER) AS sessionId")
@@ -85,11 +85,11 @@ PARSE_EPOCH_MILLIS_SQL = "SELECT ts AS ts_ms, epoch_ms(ts) AS ts FROM log_events
 
 TRUNCATE_TEXT_BYTES_SQL = (
     f"SELECT u AS user_agent, CAST(strlen(u) AS INTEGER) AS n_bytes FROM "
-    f"(SELECT {_sql_cut('userAgent')} AS u FROM log_events)")
+    f"(SELECT {sql_cut_text('userAgent')} AS u FROM log_events)")
 
 BLANKS_AS_NULL_SQL = (
-    f"SELECT CASE WHEN regexp_matches(location, {_BLANK_RE}) THEN NULL ELSE location END AS location, "
-    f"CASE WHEN regexp_matches(lastName, {_BLANK_RE}) THEN NULL ELSE lastName END AS lastName "
+    f"SELECT CASE WHEN regexp_matches(location, {BLANK_RE_SQL}) THEN NULL ELSE location END AS location, "
+    f"CASE WHEN regexp_matches(lastName, {BLANK_RE_SQL}) THEN NULL ELSE lastName END AS lastName "
     f"FROM log_events")
 
 EMPTY_AS_NULL_SQL = "SELECT nullif(userAgent, '') AS userAgent, nullif(location, '') AS location FROM log_events"
