@@ -73,6 +73,7 @@ def _committed_steps(spark: SparkSession, db: str, run_id: str) -> set[str]:
     """Steps of ``run_id`` whose write committed.  A step logged as started
     but not as committed committed exactly when its table grew past the
     logged size (writes are atomic appends by a single writer)."""
+    spark.catalog.refreshTable(_progress(spark, db))
     log = spark.table(_progress(spark, db)).where(F.col("run_id") == run_id).collect()
     done = {r["step"] for r in log if r["state"] == "committed"}
     for r in log:
@@ -152,6 +153,7 @@ def _files_tables(spark: SparkSession, db: str) -> None:
 def _settle_pending(spark: SparkSession, db: str) -> None:
     """Finish or abandon an incremental run that stopped part-way: if its fact
     append committed, its files join the loaded list."""
+    spark.catalog.refreshTable(_progress(spark, db))
     log = spark.table(_progress(spark, db)).where(F.col("step") == "incremental").collect()
     states: dict[str, dict] = {}
     for r in log:

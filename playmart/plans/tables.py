@@ -79,6 +79,10 @@ def insert_select(df: DataFrame, db: str, spec: TableSpec) -> None:
 
 
 def table(spark: SparkSession, db: str, name: str) -> DataFrame:
+    """Read a stored table.  Its cached file listing is refreshed first: a
+    write from another session (a streaming micro-batch runs in a cloned one)
+    does not invalidate this session's cache."""
+    spark.catalog.refreshTable(qualified(db, name))
     return spark.table(qualified(db, name))
 
 

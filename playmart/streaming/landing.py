@@ -1,0 +1,29 @@
+"""Replaying stored feed rows as delivered files, for backfills and drills.
+
+A streaming job reads files as they land in a folder.  To rebuild its tables
+from an archived feed, or to rehearse a restart, the archived rows are written
+back into a landing folder in waves of whole delivered files (ascending file
+name), a few parquet files per wave.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window, functions as F
+
+
+def file_waves(df: DataFrame, file_col: str, waves: int) -> list[str]:
+    """The last delivered file name of each of ``waves`` equal groups of file
+    names (one value per wave, read on the driver)."""
+    files = df.select(file_col).distinct()
+    tiles = files.withColumn("_wave", F.ntile(waves).over(Window.orderBy(file_col)))
+    return [r["last"] for r in tiles.groupBy("_wave").agg(F.max(file_col).alias("last"))
+            .orderBy("_wave").collect()]
+
+
+def land_wave(df: DataFrame, file_col: str, after: str | None, upto: str, folder: str,
+              files_per_wave: int = 4) -> None:
+    """Write the rows of delivered files in (after, upto] into ``folder``."""
+    rows = df.where(F.col(file_col) <= upto)
+    if after is not None:
+        rows = rows.where(F.col(file_col) > after)
+    rows.repartition(files_per_wave, file_col).write.mode("append").parquet(folder)
