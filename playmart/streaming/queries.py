@@ -122,31 +122,35 @@ SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
 SESSION_OUT = "user_id int, session_no int, start_us bigint, end_us bigint, n_plays bigint"
 
 
-def merge_sessions(user_id: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a user's new plays to its sessions.  Sessions are kept as sorted
-    intervals more than the gap apart; a play within the gap of one or two
-    sessions extends or joins them, so late plays revise earlier sessions.
-    State is one entry per session, not per play."""
-    items: list[list[int]] = []
-    if state.exists:
-        starts, ends, counts = state.get
-        items = [[int(s), int(e), int(c)] for s, e, c in zip(starts, ends, counts)]
-    for pdf in batches:
-        items += [[int(t), int(t), 1] for t in pdf["us"].tolist()]
-    items.sort()
-    merged: list[list[int]] = []
-    for s, e, c in items:
-        if merged and s - merged[-1][1] <= SESSION_GAP_MICROS:
-            merged[-1][1] = max(merged[-1][1], e)
-            merged[-1][2] += c
-        else:
-            merged.append([s, e, c])
-    state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]))
-    yield pd.DataFrame({"user_id": [user_id[0]] * len(merged),
-                        "session_no": list(range(1, len(merged) + 1)),
-                        "start_us": [m[0] for m in merged], "end_us": [m[1] for m in merged],
-                        "n_plays": [m[2] for m in merged]})
+def session_merger(gap_micros: int = SESSION_GAP_MICROS):
+    """The state function that adds a user's new plays to its sessions.
+
+    Sessions are kept as sorted intervals more than the gap apart; a play
+    within the gap of one or two sessions extends or joins them, so late
+    plays revise earlier sessions.  State is one entry per session, not per
+    play.  Built as a closure so it travels to Python workers by value."""
+    def merge(user_id: tuple, batches: Iterator[pd.DataFrame],
+              state: GroupState) -> Iterator[pd.DataFrame]:
+        items: list[list[int]] = []
+        if state.exists:
+            starts, ends, counts = state.get
+            items = [[int(s), int(e), int(c)] for s, e, c in zip(starts, ends, counts)]
+        for pdf in batches:
+            items += [[int(t), int(t), 1] for t in pdf["us"].tolist()]
+        items.sort()
+        merged: list[list[int]] = []
+        for s, e, c in items:
+            if merged and s - merged[-1][1] <= gap_micros:
+                merged[-1][1] = max(merged[-1][1], e)
+                merged[-1][2] += c
+            else:
+                merged.append([s, e, c])
+        state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]))
+        yield pd.DataFrame({"user_id": [user_id[0]] * len(merged),
+                            "session_no": list(range(1, len(merged) + 1)),
+                            "start_us": [m[0] for m in merged], "end_us": [m[1] for m in merged],
+                            "n_plays": [m[2] for m in merged]})
+    return merge
 
 
 def listening_sessions(spark: SparkSession, db: str, events: DataFrame, checkpoint: str,
@@ -156,7 +160,7 @@ def listening_sessions(spark: SparkSession, db: str, events: DataFrame, checkpoi
     plays = star.song_plays(stage_events(events)).where(F.col("userID").isNotNull() & F.col("ts").isNotNull()) \
         .select(F.col("userID").alias("user_id"), F.unix_micros(F.col("ts").cast("timestamp")).alias("us"))
     sessions = plays.groupBy("user_id").applyInPandasWithState(
-        merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
+        session_merger(), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -9,8 +9,10 @@ from playmart.plans.tables import qualified
 BATCH_LOG = "stream_batch_log"
 
 
-def _log_table(spark: SparkSession, db: str) -> str:
-    name = qualified(db, BATCH_LOG)
+def _log_table(spark: SparkSession, db: str, query: str) -> str:
+    """The write log of one query; each query has its own, so concurrent
+    queries never append to the same table at once."""
+    name = qualified(db, f"{BATCH_LOG}_{query}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (query string, batch_id bigint, target string, "
               f"state string, rows_before bigint) USING parquet")
     return name
@@ -20,7 +22,7 @@ def _log(spark: SparkSession, db: str, query: str, batch_id: int, target: str, s
          rows_before: int) -> None:
     spark.createDataFrame([(query, batch_id, target, state, rows_before)],
                           "query string, batch_id bigint, target string, state string, rows_before bigint") \
-        .write.insertInto(_log_table(spark, db))
+        .write.insertInto(_log_table(spark, db, query))
 
 
 def ensure_table(spark: SparkSession, db: str, target: str, df: DataFrame) -> None:
@@ -35,8 +37,8 @@ def append_once(spark: SparkSession, db: str, query: str, batch_id: int, target:
     table grew past its logged size (appends are atomic, one writer)."""
     spark = df.sparkSession
     ensure_table(spark, db, target, df)
-    spark.catalog.refreshTable(_log_table(spark, db))
-    log = spark.table(_log_table(spark, db)).where(
+    spark.catalog.refreshTable(_log_table(spark, db, query))
+    log = spark.table(_log_table(spark, db, query)).where(
         (F.col("query") == query) & (F.col("batch_id") == batch_id) & (F.col("target") == target)).collect()
     if any(r["state"] == "committed" for r in log):
         return
