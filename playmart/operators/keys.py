@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playmart.session import checkpoint_dir
@@ -45,12 +46,16 @@ def assign_sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
                              F.floor((F.col("_n") - 1) / chunk_rows).cast("long"))).alias("_chunk"))
     chunks = chunks.withColumn("_m", F.least(F.lit(chunk_rows).cast("long"),
                                              F.col("_n") - F.col("_chunk") * chunk_rows))
+    # The range partitioner samples its input and then shuffles it: keep the
+    # grouped rows so the input is computed once (recomputed only if lost).
+    chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
     order = _order(list(order_by) + [c for c in cols if c not in order_by]) + [F.col("_chunk").asc()]
     if num_partitions:
         ranged = chunks.repartitionByRange(num_partitions, *order)
     else:
         ranged = chunks.repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions(*order).drop("_n").checkpoint(eager=True)
+    chunks.unpersist()
 
     offsets = (ordered.groupBy(F.spark_partition_id().alias("_part"))
                .agg(F.sum("_m").alias("_rows")))

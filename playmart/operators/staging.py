@@ -34,11 +34,10 @@ def user_id_from_text(c: Column, blank_is_null: bool = True) -> Column:
     """User id text to int: '' (and, by default, whitespace-only text) gives
     null, decimal digits within int range give the int, anything else fails."""
     empty = (c == "") | is_blank(c) if blank_is_null else (c == "")
-    digits = F.regexp_replace(c, "^0+(?=[0-9])", "")
-    fits = c.rlike("^[0-9]+$") & (F.length(digits) <= 10) & \
-        (F.when(F.length(digits) <= 10, digits).cast("long") <= INT_MAX)
+    value = c.try_cast("decimal(38,0)")
+    fits = c.rlike("^[0-9]+$") & (value <= INT_MAX)
     return (F.when(c.isNull() | empty, F.lit(None).cast("int"))
-            .when(fits, digits.cast("int"))
+            .when(fits, value.cast("int"))
             .otherwise(F.raise_error(F.concat(F.lit("userId is not an int: "), c)).cast("int")))
 
 

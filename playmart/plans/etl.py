@@ -70,18 +70,15 @@ def _log(spark: SparkSession, db: str, run_id: str, step: str, state: str, rows_
 
 
 def _committed_steps(spark: SparkSession, db: str, run_id: str) -> set[str]:
-    """Steps of ``run_id`` whose write committed.  A step logged as started
-    but not as committed committed exactly when its table grew past the
-    logged size (writes are atomic appends by a single writer)."""
+    """Steps of ``run_id`` whose write committed: a step is logged with its
+    table's size before the write, and the write committed exactly when the
+    table grew past that size (writes are atomic appends by a single writer,
+    and each table is written by one step).  A step whose rows were empty is
+    simply run again, which appends nothing."""
     spark.catalog.refreshTable(_progress(spark, db))
-    log = spark.table(_progress(spark, db)).where(F.col("run_id") == run_id).collect()
-    done = {r["step"] for r in log if r["state"] == "committed"}
-    for r in log:
-        if r["state"] == "started" and r["step"] not in done:
-            if row_count(spark, db, r["step"]) > r["rows_before"]:
-                _log(spark, db, run_id, r["step"], "committed", r["rows_before"])
-                done.add(r["step"])
-    return done
+    log = spark.table(_progress(spark, db)).where(
+        (F.col("run_id") == run_id) & (F.col("state") == "started")).collect()
+    return {r["step"] for r in log if row_count(spark, db, r["step"]) > r["rows_before"]}
 
 
 def run_steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
@@ -103,7 +100,6 @@ def run_steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
         before = row_count(spark, db, name)
         _log(spark, db, run_id, name, "started", before)
         insert_select(build(), db, TABLES[name])
-        _log(spark, db, run_id, name, "committed", before)
         added[name] = row_count(spark, db, name) - before
     return added
 
