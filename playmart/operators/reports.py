@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playmart.functions.time import epoch_millis_to_timestamp, week_start
 from playmart.operators.star import dim_time, song_plays
+from playmart.session import checkpoint_dir
 
 SESSION_GAP_SECONDS = 30 * 60
 
@@ -162,24 +163,29 @@ def user_artist_pairs(fact: DataFrame) -> DataFrame:
         .select("user_id", "artist_id").distinct()
 
 
-def artist_cooccurrence(fact: DataFrame, min_users: int = 5, spread: int = 8) -> DataFrame:
+def artist_cooccurrence(fact: DataFrame, min_users: int = 5, pairs_per_task: int = 1_000_000) -> DataFrame:
     """Artist pairs played by at least ``min_users`` common users, with their
     Jaccard similarity.
 
     Artists with fewer than ``min_users`` listeners cannot be in a reported
-    pair and are dropped before pairing.  The pairing join is keyed by
-    (user, salt): each user's artists on one side are split over ``spread``
-    salts and the other side is repeated for every salt, so a user with many
-    artists has its pairs produced by several tasks instead of one.
+    pair and are dropped before pairing.  Pairs are produced by a join on
+    (user, salt): a user with d artists gets ceil(d^2 / pairs_per_task)
+    salts, its artists on one side are spread over them and the other side is
+    repeated for each, so no task produces more than about ``pairs_per_task``
+    pairs of one user, and ordinary users are not copied at all.
     """
-    ua = user_artist_pairs(fact)
+    checkpoint_dir(fact.sparkSession)
+    ua = user_artist_pairs(fact).checkpoint()
     listeners = ua.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n_listeners"))
     keep = listeners.where(F.col("n_listeners") >= min_users)
     ua = ua.join(keep.select("artist_id"), "artist_id", "left_semi")
+    degree = ua.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
+    salts = F.greatest(F.lit(1), F.ceil(F.col("_d") * F.col("_d") / F.lit(pairs_per_task))).cast("int")
+    ua = ua.join(degree.select("user_id", salts.alias("_s")), "user_id")
     left = ua.select("user_id", F.col("artist_id").alias("artist_a"),
-                     F.pmod(F.xxhash64("artist_id"), F.lit(spread)).alias("_salt"))
+                     F.pmod(F.xxhash64("artist_id"), F.col("_s")).cast("int").alias("_salt"))
     right = ua.select("user_id", F.col("artist_id").alias("artist_b"),
-                      F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_salt"))
+                      F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt"))
     pairs = left.join(right, ["user_id", "_salt"]).where(F.col("artist_a") < F.col("artist_b"))
     counts = pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("n_users")) \
         .where(F.col("n_users") >= min_users)

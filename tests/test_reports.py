@@ -32,3 +32,26 @@ def test_matches_sql(spark, folder, module, name):
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same(job(spark, d), d, sql)
+
+
+def test_cooccurrence_with_a_heavy_user_matches_brute_force(spark):
+    from itertools import combinations
+
+    from playmart.operators.reports import artist_cooccurrence
+    # Made-up plays: one user plays 60 artists, six users share a few.
+    rows = [(1, f"A{i:02d}") for i in range(60)]
+    rows += [(u, a) for u in range(2, 8) for a in ("A01", "A02", "A03")]
+    rows += [(9, "A01")] * 4 + [(None, "A02")]
+    fact = spark.createDataFrame(rows, "user_id int, artist_id string")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in
+           artist_cooccurrence(fact, min_users=5, pairs_per_task=100).collect()}
+    users: dict = {}
+    for u, a in rows:
+        if u is not None:
+            users.setdefault(a, set()).add(u)
+    want = {}
+    for a, b in combinations(sorted(users), 2):
+        n = len(users[a] & users[b])
+        if n >= 5:
+            want[(a, b)] = (n, n / len(users[a] | users[b]))
+    assert got == want
