@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.jobs.common import staged_events, staged_songs
 from playmart.jobs.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from playmart.operators import star
+from playmart.plans.tables import create_table, insert_select, table
+from playmart.schemas import SONGPLAYS_WITH_TIMESTAMP_SPEC, TABLES, TableSpec
+from playmart.session import fresh_database
+
+
+def stored(spark: SparkSession, rows: DataFrame, spec: TableSpec, label: str) -> DataFrame:
+    """Write ``rows`` to a new table laid out by ``spec`` in a fresh database
+    and return the stored table."""
+    db = fresh_database(spark, label)
+    create_table(spark, db, spec)
+    insert_select(rows, db, spec)
+    return table(spark, db, spec.name)
 
 
 def filter_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,23 +27,25 @@ def filter_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs dimension: one row per catalog record."""
-    return star.dim_songs(staged_songs(spark, data_dir))
+    """Songs dimension: one row per catalog record, stored unbucketed so
+    joins can broadcast it."""
+    return stored(spark, star.dim_songs(staged_songs(spark, data_dir)), TABLES["songs"], "songs")
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists dimension: one row per catalog record."""
-    return star.dim_artists(staged_songs(spark, data_dir))
+    """Artists dimension: one row per catalog record, stored unbucketed."""
+    return stored(spark, star.dim_artists(staged_songs(spark, data_dir)), TABLES["artists"], "artists")
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time dimension: one calendar row per play."""
-    return star.dim_time(staged_events(spark, data_dir))
+    """Time dimension: one calendar row per play, stored by start_time."""
+    return stored(spark, star.dim_time(staged_events(spark, data_dir)), TABLES["time"], "time")
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users dimension: distinct user rows among plays."""
-    return star.dim_users(staged_events(spark, data_dir))
+    """Users dimension: distinct user rows among plays, stored bucketed and
+    sorted by user_id."""
+    return stored(spark, star.dim_users(staged_events(spark, data_dir)), TABLES["users"], "users")
 
 
 def group_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +64,18 @@ def match_plays_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songplays fact with ids 0..n-1 in time order."""
-    return star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    """The songplays fact with ids 0..n-1 in time order, stored bucketed by
+    user_id and sorted by artist_id."""
+    fact = star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return stored(spark, fact, TABLES["songplays"], "songplays")
 
 
 def fact_songplays_with_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songplays fact with the play's full timestamp kept as ``start_ts``."""
-    return star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir),
+    """The songplays fact with the play's full timestamp kept as ``start_ts``,
+    stored like songplays."""
+    fact = star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir),
                                keep_timestamp=True)
+    return stored(spark, fact, SONGPLAYS_WITH_TIMESTAMP_SPEC, "songplays_ts")
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:

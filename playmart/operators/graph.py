@@ -12,21 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from playmart.operators.reports import user_artist_pairs
+from playmart.operators.sequence import next_values
 from playmart.operators.star import song_plays
 from playmart.session import checkpoint_dir
 
 
-def transition_edges(staged_events: DataFrame) -> DataFrame:
+def transition_edges(staged_events: DataFrame, items_per_bucket: int = 10_000) -> DataFrame:
     """Weighted artist -> next artist edges within sessions: plays with an
     artist, per (session, user) ordered by item number, time and artist;
-    consecutive plays of different artists add 1 to the edge."""
-    plays = song_plays(staged_events).where(F.col("artist").isNotNull())
-    w = Window.partitionBy("sessionId", "userID").orderBy(
-        F.col("itemInSession").cast("long").asc_nulls_first(), F.col("ts").asc_nulls_first(),
-        F.col("artist").asc_nulls_first())
-    steps = plays.select(F.col("artist").alias("src"), F.lead("artist").over(w).alias("dst"))
-    return steps.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))) \
-        .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    consecutive plays of different artists add 1 to the edge.  Sessions are
+    cut into buckets of item numbers so a huge session uses several tasks."""
+    plays = song_plays(staged_events).where(F.col("artist").isNotNull()) \
+        .select("sessionId", "userID", "itemInSession", "ts", "artist")
+    order = [F.col("itemInSession").cast("long").asc_nulls_first(), F.col("ts").asc_nulls_first(),
+             F.col("artist").asc_nulls_first()]
+    bucket = F.floor(F.col("itemInSession").cast("long") / items_per_bucket)
+    steps = next_values(plays, ["sessionId", "userID"], bucket, order, ["artist"]).where("has_next")
+    steps = steps.select(F.col("artist").alias("src"), F.col("next_artist").alias("dst"))
+    return steps.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
 def _attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playmart.functions.time import epoch_millis_to_timestamp, week_start
+from playmart.operators.sequence import next_values
 from playmart.operators.star import dim_time, song_plays
 from playmart.session import checkpoint_dir
 
@@ -103,13 +104,17 @@ def _event_order() -> list[Column]:
     return order + [F.col("page").asc_nulls_first()]
 
 
-def page_transitions(staged_events: DataFrame) -> DataFrame:
-    events = staged_events.distinct()
-    w = Window.partitionBy("sessionId", "userID").orderBy(*_event_order())
-    t = events.select("sessionId", "userID", "page",
-                      F.lead("page").over(w).alias("next_page"),
-                      F.lead(F.lit(1)).over(w).alias("_has_next"))
-    t = t.where(F.col("_has_next").isNotNull())
+ITEMS_PER_BUCKET = 10_000
+
+
+def page_transitions(staged_events: DataFrame, items_per_bucket: int = ITEMS_PER_BUCKET) -> DataFrame:
+    """Counts of page -> next page moves within (session, user), over the
+    distinct events.  Sessions are cut into buckets of item numbers, so a
+    huge session is spread over several tasks."""
+    events = staged_events.distinct().select("sessionId", "userID", "itemInSession", "ts", "page")
+    bucket = F.floor(F.col("itemInSession").cast("long") / items_per_bucket)
+    t = next_values(events, ["sessionId", "userID"], bucket, _event_order(), ["page"])
+    t = t.where("has_next")
     per_session = t.groupBy("page", "next_page", "sessionId", "userID").agg(
         F.count(F.lit(1)).alias("_n"))
     return per_session.groupBy("page", "next_page").agg(

@@ -47,6 +47,12 @@ SONGPLAYS = _schema(
     "song_id string, artist_id string, session_id int, location string, "
     "user_agent string")
 
+# The fact with the play's full timestamp kept beside the time of day.
+SONGPLAYS_WITH_TIMESTAMP = _schema(
+    "songplay_id bigint, start_time string, start_ts timestamp_ntz, user_id int, level string, "
+    "song_id string, artist_id string, session_id int, location string, "
+    "user_agent string")
+
 USERS = _schema(
     "user_id int, first_name string, last_name string, gender string, level string")
 
@@ -123,5 +129,9 @@ TABLES: dict[str, TableSpec] = {
     "time": TableSpec("time", TIME, bucket_by="start_time"),
 }
 
+# songplays laid out like the fact, with start_ts; written only when asked for.
+SONGPLAYS_WITH_TIMESTAMP_SPEC = TableSpec("songplays", SONGPLAYS_WITH_TIMESTAMP, bucket_by="user_id",
+                                          sort_by="artist_id")
+
 # The order in which the whole job writes its tables.
 LOAD_ORDER = ["staging_events", "staging_songs", "songs", "artists", "time", "users", "songplays"]

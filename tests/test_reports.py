@@ -55,3 +55,19 @@ def test_cooccurrence_with_a_heavy_user_matches_brute_force(spark):
         if n >= 5:
             want[(a, b)] = (n, n / len(users[a] | users[b]))
     assert got == want
+
+
+def test_next_values_across_buckets_matches_lead(spark):
+    from pyspark.sql import Window, functions as F
+
+    from playmart.operators.sequence import next_values
+    # Made-up sessions: one long session cut into many buckets, a null key, null values.
+    rows = [(1, None if i % 7 == 0 else f"p{i % 3}", i) for i in range(200)]
+    rows += [(None, "x", 5), (None, None, 1), (2, "solo", 0), (3, "a", 10), (3, "b", 30)]
+    df = spark.createDataFrame(rows, "s int, page string, item int")
+    got = next_values(df, ["s"], F.floor(F.col("item") / 13), [F.col("item")], ["page"])
+    got = sorted((r["s"] or -1, r["item"], r["next_page"], r["has_next"]) for r in got.collect())
+    w = Window.partitionBy("s").orderBy("item")
+    ref = df.select("s", "item", F.lead("page").over(w).alias("n"), F.lead(F.lit(True)).over(w).alias("h"))
+    want = sorted((r["s"] or -1, r["item"], r["n"], bool(r["h"])) for r in ref.collect())
+    assert got == want
