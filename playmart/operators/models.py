@@ -32,9 +32,18 @@ def recommend_artists(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: in
     model = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
                 maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
                 checkpointInterval=5).fit(ratings)
-    most_played = ratings.groupBy("user_id").count().agg(F.max("count")).collect()[0][0] or 0
+    # A user needs k plus its own played count of candidates, since played
+    # artists are removed.  Most users get k + the 99th percentile of played
+    # counts; the few above it are scored again with their own maximum.
+    played = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_played"))
+    p99, top = played.agg(F.percentile_approx("_played", 0.99), F.max("_played")).first()
     n_items = index.count()
-    recs = model.recommendForAllUsers(min(n_items, k + int(most_played)))
+    common = min(n_items, k + int(p99 or 0))
+    recs = model.recommendForAllUsers(common)
+    heavy = played.where(F.col("_played") > (p99 or 0)).select("user_id")
+    if top is not None and top > (p99 or 0):
+        extra = model.recommendForUserSubset(heavy, min(n_items, k + int(top)))
+        recs = recs.join(heavy, "user_id", "left_anti").unionByName(extra)
     flat = recs.select("user_id", F.explode("recommendations").alias("r")) \
         .select("user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     unplayed = flat.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")

@@ -22,12 +22,16 @@ def _match_keys(records: DataFrame) -> DataFrame:
 
 
 def unmatched_plays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Plays no catalog record matches exactly, counted by what they named."""
-    plays = song_plays(staged_events).select("artist", "song", "length", "userID")
+    """Plays no catalog record matches exactly, counted by what they named.
+    Plays are first counted per (artist, title, length, user), so the
+    anti-join shuffles one row per combination instead of one per play."""
+    plays = song_plays(staged_events).groupBy("artist", "song", "length", "userID") \
+        .agg(F.count(F.lit(1)).alias("_n"))
     keys = _match_keys(staged_songs).where(
         F.col("artist").isNotNull() & F.col("song").isNotNull() & F.col("length").isNotNull()).distinct()
     lost = plays.join(keys, ["artist", "song", "length"], "left_anti")
-    return count_with_distinct(lost, ["artist", "song", "length"], "userID", "n_plays", "n_users")
+    return lost.groupBy("artist", "song", "length").agg(
+        F.sum("_n").cast("long").alias("n_plays"), F.count(F.col("userID")).alias("n_users"))
 
 
 def play_match_fanout(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:

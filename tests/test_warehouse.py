@@ -42,3 +42,31 @@ def test_bucketed_join_has_no_shuffle(spark):
 def test_lookup_pushes_filter_to_scan(spark):
     plan = warehouse.sort_by_key(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(artist_id), EqualTo(artist_id," in plan
+
+
+def test_fact_key_check_finds_nothing(spark):
+    from playmart.operators.quality import check_primary_key
+    fact = star.fact_songplays(spark, data_dir("odd"))
+    assert check_primary_key(fact, "songplay_id").count() == 0
+
+
+def test_restart_after_a_write_that_committed_unlogged(spark):
+    from playmart.plans import etl
+    from playmart.plans.tables import table
+    from playmart.session import fresh_database
+    from playmart.sources.tables import log_events, song_records
+    d = data_dir("sf0.001")
+    events, songs = log_events(spark, d), song_records(spark, d)
+    clean = fresh_database(spark, "clean")
+    etl.run_etl(spark, clean, events, songs)
+    db = fresh_database(spark, "crash")
+    # A run stopped after three writes, then a fourth write whose append
+    # committed but whose run never went on.
+    etl.run_etl(spark, db, events, songs, run_id="r1", stop_after=3)
+    etl.run_etl(spark, db, events, songs, run_id="r1", stop_after=4)
+    etl.run_etl(spark, db, events, songs, run_id="r1")
+    for name in ["staging_events", "staging_songs", "songs", "artists", "time", "users"]:
+        assert spark_rows(table(spark, db, name)) == spark_rows(table(spark, clean, name))
+    got = table(spark, db, "songplays")
+    assert got.count() == table(spark, clean, "songplays").count()
+    assert got.select("songplay_id").distinct().count() == got.count()
