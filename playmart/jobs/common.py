@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.operators.staging import stage_events, stage_songs
+from playmart.operators.star import PLAY_PAGE
 from playmart.sources.tables import log_events, song_records
 
 
@@ -12,5 +13,14 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_events(log_events(spark, data_dir))
 
 
+def staged_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged play events.  The page test runs on the raw column first, where
+    parquet can use it: the load rules never turn another value into
+    'NextSong' nor 'NextSong' into another value, so the rows are the same as
+    filtering the staged events."""
+    raw = log_events(spark, data_dir)
+    return stage_events(raw.where(F.col("page") == PLAY_PAGE))
+
+
 def staged_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_songs(song_records(spark, data_dir))

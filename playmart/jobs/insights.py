@@ -5,19 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from playmart.jobs.common import staged_events, staged_songs
+from playmart.jobs.common import staged_events, staged_plays, staged_songs
 from playmart.operators import graph, models
 from playmart.operators.reports import artist_cooccurrence
 from playmart.operators.star import fact_rows
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_rows(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return fact_rows(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artists ranked by a damped random walk over in-session transitions."""
-    return graph.transition_rank(staged_events(spark, data_dir))
+    return graph.transition_rank(staged_plays(spark, data_dir))
 
 
 def artist_communities(spark: SparkSession, data_dir: str, min_users: int = 5) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.common import staged_events, staged_songs
+from playmart.jobs.common import staged_events, staged_plays, staged_songs
 from playmart.jobs.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from playmart.jobs.star import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_USERS_SQL, PLAYS_SQL
 from playmart.operators import quality
@@ -14,12 +14,12 @@ from playmart.sources.tables import log_events, song_records
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays that found no catalog song, by artist, title and length."""
-    return quality.unmatched_plays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return quality.unmatched_plays(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def play_match_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per number of matching catalog records."""
-    return quality.play_match_fanout(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return quality.play_match_fanout(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def catalog_song_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def duplicate_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_level_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users with more than one users row."""
-    events = staged_events(spark, data_dir)
+    events = staged_plays(spark, data_dir)
     return quality.user_level_conflicts(dim_users(events), events)
 
 
@@ -55,7 +55,7 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or null user ids of the users dimension."""
-    return quality.check_primary_key(dim_users(staged_events(spark, data_dir)), "user_id")
+    return quality.check_primary_key(dim_users(staged_plays(spark, data_dir)), "user_id")
 
 
 def artist_dimension_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def song_dimension_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user, from the user's latest play."""
-    return quality.latest_user_rows(staged_events(spark, data_dir))
+    return quality.latest_user_rows(staged_plays(spark, data_dir))
 
 
 # --- answers in DuckDB SQL ---------------------------------------------------

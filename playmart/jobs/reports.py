@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.common import staged_events, staged_songs
+from playmart.jobs.common import staged_events, staged_plays, staged_songs
 from playmart.jobs.star import DIM_SONGS_SQL, DIM_TIME_SQL, FACT_ROWS_SQL, PLAYS_SQL
 from playmart.jobs.staging import STAGE_EVENTS_SQL
 from playmart.operators import reports
@@ -12,22 +12,22 @@ from playmart.operators.star import dim_artists, dim_songs, fact_rows
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_rows(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return fact_rows(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def plays_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per weekday and hour of day."""
-    return reports.plays_by_hour_weekday(staged_events(spark, data_dir))
+    return reports.plays_by_hour_weekday(staged_plays(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listening users and plays per day."""
-    return reports.daily_active_users(staged_events(spark, data_dir))
+    return reports.daily_active_users(staged_plays(spark, data_dir))
 
 
 def plays_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and distinct users per day and subscription level."""
-    return reports.plays_by_level_daily(staged_events(spark, data_dir))
+    return reports.plays_by_level_daily(staged_plays(spark, data_dir))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sessionize_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions split at 30 minutes without a play."""
-    return reports.sessionize_by_inactivity(staged_events(spark, data_dir))
+    return reports.sessionize_by_inactivity(staged_plays(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def artist_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_time_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and reported seconds per user and day."""
-    return reports.listening_time_per_user_day(staged_events(spark, data_dir))
+    return reports.listening_time_per_user_day(staged_plays(spark, data_dir))
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohorts by first play and their users in later weeks."""
-    return reports.weekly_retention(staged_events(spark, data_dir))
+    return reports.weekly_retention(staged_plays(spark, data_dir))
 
 
 def new_users_by_registration_week(spark: SparkSession, data_dir: str) -> DataFrame:

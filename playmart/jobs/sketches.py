@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.common import staged_events, staged_songs
+from playmart.jobs.common import staged_plays, staged_songs
 from playmart.jobs.star import FACT_ROWS_SQL, PLAYS_SQL
 from playmart.jobs.staging import STAGE_SONGS_SQL
 from playmart.operators import sketches
@@ -15,12 +15,12 @@ SAMPLE_SEED = 20260301
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_rows(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return fact_rows(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct listeners per day (HLL), exact plays."""
-    return sketches.approx_daily_active_users(staged_events(spark, data_dir))
+    return sketches.approx_daily_active_users(staged_plays(spark, data_dir))
 
 
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of play length per level."""
-    return sketches.approx_play_length_quantiles(staged_events(spark, data_dir))
+    return sketches.approx_play_length_quantiles(staged_plays(spark, data_dir))
 
 
 def heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,14 @@ def sample_plays_by_level(spark: SparkSession, data_dir: str, fraction: float =
                           seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible one-per-cent Bernoulli sample of the fact; every level
     is sampled at the same rate, so each stratum keeps about its share."""
-    fact = fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    fact = fact_songplays(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
     return sketches.sample_rows(fact, "songplay_id", fraction, seed)
 
 
 def match_plays_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows from the repaired match: case, surrounding blanks and
     sub-millisecond length differences ignored."""
-    pairs = normalized_pairs(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    pairs = normalized_pairs(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
     return number_fact(pairs)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs.common import staged_events, staged_songs
+from playmart.jobs.common import staged_plays, staged_songs
 from playmart.jobs.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from playmart.operators import star
 from playmart.plans.tables import create_table, insert_select, table
@@ -23,7 +23,7 @@ def stored(spark: SparkSession, rows: DataFrame, spec: TableSpec, label: str) ->
 
 def filter_song_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged events whose page is exactly 'NextSong'."""
-    return star.song_plays(staged_events(spark, data_dir))
+    return star.song_plays(staged_plays(spark, data_dir))
 
 
 def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,48 +39,48 @@ def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time dimension: one calendar row per play, stored by start_time."""
-    return stored(spark, star.dim_time(staged_events(spark, data_dir)), TABLES["time"], "time")
+    return stored(spark, star.dim_time(staged_plays(spark, data_dir)), TABLES["time"], "time")
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users dimension: distinct user rows among plays, stored bucketed and
     sorted by user_id."""
-    return stored(spark, star.dim_users(staged_events(spark, data_dir)), TABLES["users"], "users")
+    return stored(spark, star.dim_users(staged_plays(spark, data_dir)), TABLES["users"], "users")
 
 
 def group_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct user attributes per play instant."""
-    return star.group_user_events(staged_events(spark, data_dir))
+    return star.group_user_events(staged_plays(spark, data_dir))
 
 
 def order_users_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users rows ranked inside each id by their latest play."""
-    return star.order_users_by_recency(staged_events(spark, data_dir))
+    return star.order_users_by_recency(staged_plays(spark, data_dir))
 
 
 def match_plays_to_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (play, catalog record) pair with equal name, title and length."""
-    return star.match_plays_to_songs(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return star.match_plays_to_songs(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays fact with ids 0..n-1 in time order, stored bucketed by
     user_id and sorted by artist_id."""
-    fact = star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    fact = star.fact_songplays(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
     return stored(spark, fact, TABLES["songplays"], "songplays")
 
 
 def fact_songplays_with_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays fact with the play's full timestamp kept as ``start_ts``,
     stored like songplays."""
-    fact = star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir),
+    fact = star.fact_songplays(staged_plays(spark, data_dir), staged_songs(spark, data_dir),
                                keep_timestamp=True)
     return stored(spark, fact, SONGPLAYS_WITH_TIMESTAMP_SPEC, "songplays_ts")
 
 
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows numbered 0..n-1 by time, then every other column, nulls first."""
-    return star.fact_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return star.fact_songplays(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
 
 
 # --- the same results in DuckDB SQL over the feed tables -------------------

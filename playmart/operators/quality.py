@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playmart.functions.time import epoch_millis_to_timestamp
-from playmart.operators.reports import count_with_distinct
 from playmart.operators.star import song_plays
 
 EVENT_COLUMNS = ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length",

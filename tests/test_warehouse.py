@@ -70,3 +70,11 @@ def test_restart_after_a_write_that_committed_unlogged(spark):
     got = table(spark, db, "songplays")
     assert got.count() == table(spark, clean, "songplays").count()
     assert got.select("songplay_id").distinct().count() == got.count()
+
+
+def test_play_filter_reaches_the_scan(spark):
+    from playmart.jobs import reports
+    plan = reports.daily_active_users(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(page,NextSong)" in plan
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "[page#" in scan and "artist" not in scan.split("Batched")[0]
