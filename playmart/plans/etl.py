@@ -64,9 +64,10 @@ def _progress(spark: SparkSession, db: str) -> str:
 
 
 def _log(spark: SparkSession, db: str, run_id: str, step: str, state: str, rows_before: int) -> None:
+    """Append one progress row (the progress table exists once a run started)."""
     spark.createDataFrame([(run_id, step, state, rows_before)],
                           "run_id string, step string, state string, rows_before bigint") \
-        .write.insertInto(_progress(spark, db))
+        .write.insertInto(qualified(db, PROGRESS_TABLE))
 
 
 def _committed_steps(spark: SparkSession, db: str, run_id: str) -> set[str]:
