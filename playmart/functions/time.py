@@ -40,3 +40,16 @@ def week_start(d: Column) -> Column:
     """The Monday on or before a date (or the date of a timestamp)."""
     day = d.cast("date")
     return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a zone-free timestamp (no
+    session time zone involved, unlike a cast to TIMESTAMP)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts)
+
+
+def micros_to_timestamp(us: Column) -> Column:
+    """The zone-free timestamp ``us`` microseconds after 1970-01-01."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", us, epoch)

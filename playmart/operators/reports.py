@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from playmart.functions.time import epoch_millis_to_timestamp, week_start
+from playmart.functions.time import epoch_micros, epoch_millis_to_timestamp, week_start
 from playmart.operators.sequence import next_values
 from playmart.operators.star import dim_time, song_plays
 from playmart.session import checkpoint_dir
@@ -50,8 +50,7 @@ def session_summary(staged_events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("page") == "NextSong", 1)).alias("n_plays"),
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
-    seconds = (F.unix_micros(F.col("end_ts").cast("timestamp")) -
-               F.unix_micros(F.col("start_ts").cast("timestamp"))) / 1e6
+    seconds = (epoch_micros(F.col("end_ts")) - epoch_micros(F.col("start_ts"))) / 1e6
     return s.withColumn("seconds", seconds.cast("double"))
 
 
@@ -67,7 +66,7 @@ def sessionize(plays: DataFrame, user: str = "user_id", ts: str = "ts",
     gap = F.lit(gap_seconds * 1_000_000)
     p = plays.select(F.col(user).alias("_u"), F.col(ts).alias("_ts")) \
         .withColumn("_day", F.to_date("_ts")) \
-        .withColumn("_us", F.unix_micros(F.col("_ts").cast("timestamp")))
+        .withColumn("_us", epoch_micros(F.col("_ts")))
     in_day = Window.partitionBy("_u", "_day").orderBy("_us")
     p = p.withColumn("_prev", F.lag("_us").over(in_day))
     p = p.withColumn("_start", F.when(F.col("_prev").isNull(), 0)
@@ -129,8 +128,7 @@ def paid_conversions(staged_events: DataFrame) -> DataFrame:
     paid = e.where(F.col("level") == "paid").join(first_free, "user_id") \
         .where(F.col("ts") > F.col("first_free_ts")) \
         .groupBy("user_id", "first_free_ts").agg(F.min("ts").alias("converted_ts"))
-    days = (F.unix_micros(F.col("converted_ts").cast("timestamp")) -
-            F.unix_micros(F.col("first_free_ts").cast("timestamp"))) / 86_400_000_000
+    days = (epoch_micros(F.col("converted_ts")) - epoch_micros(F.col("first_free_ts"))) / 86_400_000_000
     return paid.select("user_id", "first_free_ts", "converted_ts", days.cast("double").alias("days"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from playmart.functions.time import epoch_micros, micros_to_timestamp
 from playmart.operators import star
 from playmart.operators.quality import LATEST_ORDER
 from playmart.operators.staging import stage_events
@@ -72,11 +73,11 @@ def plays_per_minute(spark: SparkSession, db: str, events: DataFrame, checkpoint
     watermark passes its end plus ``lateness``, and rows arriving after that
     are dropped."""
     plays = star.song_plays(stage_events(events)).where(F.col("ts").isNotNull()) \
-        .select(F.col("ts").cast("timestamp").alias("event_time"))
+        .select(F.timestamp_micros(epoch_micros(F.col("ts"))).alias("event_time"))
     counts = plays.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 minute")) \
         .agg(F.count(F.lit(1)).alias("n_plays"))
-    out = counts.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                        F.col("window.end").cast("timestamp_ntz").alias("window_end"), "n_plays")
+    out = counts.select(micros_to_timestamp(F.unix_micros(F.col("window.start"))).alias("window_start"),
+                        micros_to_timestamp(F.unix_micros(F.col("window.end"))).alias("window_end"), "n_plays")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(spark, db, "plays_per_minute", batch_id, "plays_per_minute", batch)
@@ -158,16 +159,13 @@ def listening_sessions(spark: SparkSession, db: str, events: DataFrame, checkpoi
     """Each user's listening sessions (30-minute gaps), revised as late plays
     arrive; every batch writes the full session list of the users it touched."""
     plays = star.song_plays(stage_events(events)).where(F.col("userID").isNotNull() & F.col("ts").isNotNull()) \
-        .select(F.col("userID").alias("user_id"), F.unix_micros(F.col("ts").cast("timestamp")).alias("us"))
+        .select(F.col("userID").alias("user_id"), epoch_micros(F.col("ts")).alias("us"))
     sessions = plays.groupBy("user_id").applyInPandasWithState(
         session_merger(), SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        out = batch.select("user_id", "session_no",
-                           F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("start_ts"),
-                           F.timestamp_add("MICROSECOND", F.col("end_us"), epoch).alias("end_ts"),
-                           "n_plays")
+        out = batch.select("user_id", "session_no", micros_to_timestamp(F.col("start_us")).alias("start_ts"),
+                           micros_to_timestamp(F.col("end_us")).alias("end_ts"), "n_plays")
         append_changes(spark, db, "sessions", batch_id, "listening_sessions_changes", out)
     return _start(sessions, "sessions", checkpoint, handle, mode="update", **kw)
 

@@ -71,3 +71,17 @@ def test_next_values_across_buckets_matches_lead(spark):
     ref = df.select("s", "item", F.lead("page").over(w).alias("n"), F.lead(F.lit(True)).over(w).alias("h"))
     want = sorted((r["s"] or -1, r["item"], r["n"], bool(r["h"])) for r in ref.collect())
     assert got == want
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from conftest import spark_rows
+    d = data_dir("sf0.001")
+    jobs = [reports.session_summary, reports.sessionize_by_inactivity, reports.paid_conversions,
+            reports.daily_active_users, reports.weekly_retention]
+    utc = [spark_rows(j(spark, d)) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [spark_rows(j(spark, d)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
