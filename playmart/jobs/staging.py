@@ -156,3 +156,16 @@ def time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = epoch_millis_to_timestamp(F.col("ts"))
     return log_events(spark, data_dir).select(ts.alias("ts"), tod(ts).alias("time_of_day"))
 
+
+
+def truncate_columns(spark: SparkSession, data_dir: str, max_bytes: int = 256) -> DataFrame:
+    """Every text column of the event log cut to ``max_bytes`` UTF-8 bytes on a
+    character boundary (numbers written as digits first), nothing else changed."""
+    raw = log_events(spark, data_dir)
+    return raw.select(*[truncate_utf8(F.col(c).cast("string"), max_bytes).alias(c)
+                        for c in EVENT_TEXT_COLUMNS])
+
+
+TRUNCATE_COLUMNS_SQL = (
+    "SELECT " + ", ".join(f"{sql_cut_text(f'CAST({c} AS VARCHAR)')} AS {c}" for c in EVENT_TEXT_COLUMNS) +
+    " FROM log_events")

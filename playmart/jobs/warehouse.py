@@ -4,7 +4,7 @@ reports that read the stored star schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.jobs.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from playmart.jobs.star import (DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_TIME_SQL, DIM_USERS_SQL,
@@ -89,23 +89,6 @@ def resume_etl_after_failure(spark: SparkSession, data_dir: str, stopped_after:
     return counts_frame(spark, db, LOAD_ORDER)
 
 
-def incremental_load_new_files(spark: SparkSession, data_dir: str, increments: int = 4) -> DataFrame:
-    """Event files loaded in ``increments`` runs in file-name order, then a
-    rerun with nothing new: the resulting songplays table."""
-    db = fresh_database(spark, "incremental")
-    events = log_events(spark, data_dir)
-    create_tables(spark, db)
-    tables_plan.insert_select(stage_songs(song_records(spark, data_dir)), db, TABLES["staging_songs"])
-    files = events.select("batch_file").distinct()
-    tiles = files.withColumn("_tile", F.ntile(increments).over(Window.orderBy("batch_file")))
-    cutoffs = [r["last"] for r in tiles.groupBy("_tile").agg(F.max("batch_file").alias("last"))
-               .orderBy("_tile").collect()]
-    for cutoff in cutoffs + [None]:
-        arrived = events if cutoff is None else events.where(F.col("batch_file") <= cutoff)
-        etl.load_new_event_files(spark, db, arrived)
-    return table(spark, db, "songplays")
-
-
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the seven tables, load staging_events, create them again: rows
     and declared columns per table."""
@@ -262,3 +245,39 @@ TOP_ARTISTS_BY_SEGMENT_SQL = (
     "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY segment ORDER BY plays DESC, artist_id) AS INTEGER) AS rank FROM p), "
     "n AS (SELECT artist_id, min(name) AS name FROM (" + DIM_ARTISTS_SQL + ") GROUP BY 1) "
     "SELECT segment, r.artist_id, n.name, plays, rank FROM r LEFT JOIN n USING (artist_id) WHERE rank <= 3")
+
+
+def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the seven tables, load staging_events, then drop every table
+    twice (the second drop of an absent table is no error): whether each
+    existed before and after, and its rows before the drop."""
+    db = fresh_database(spark, "drop")
+    create_tables(spark, db)
+    tables_plan.insert_select(stage_events(log_events(spark, data_dir)), db, TABLES["staging_events"])
+    before = {n: etl.row_count(spark, db, n) for n in LOAD_ORDER}
+    for _ in range(2):
+        for n in LOAD_ORDER:
+            tables_plan.drop_table(spark, db, n)
+    rows = [(n, True, spark.catalog.tableExists(f"{db}.{n}"), before[n]) for n in LOAD_ORDER]
+    return spark.createDataFrame(rows, "table_name string, existed_before boolean, exists_after boolean, "
+                                       "n_rows_before bigint")
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A loaded database reset: every table dropped and created again empty,
+    with its declared columns."""
+    db = _loaded(spark, data_dir, "reset")
+    etl.reset_tables(spark, db)
+    specs = spark.createDataFrame([(n, TABLES[n].ddl_columns()) for n in LOAD_ORDER],
+                                  "table_name string, columns string")
+    return counts_frame(spark, db, LOAD_ORDER).join(specs, "table_name").select("table_name", "n_rows", "columns")
+
+
+DROP_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, true AS existed_before, false AS exists_after, "
+    f"CAST({'(SELECT count(*) FROM log_events)' if n == 'staging_events' else 0} AS BIGINT) AS n_rows_before"
+    for n in LOAD_ORDER)
+
+RESET_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, CAST(0 AS BIGINT) AS n_rows, '{TABLES[n].ddl_columns()}' AS columns"
+    for n in LOAD_ORDER)

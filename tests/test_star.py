@@ -19,6 +19,7 @@ CASES = [
     (staging.empty_as_null, staging.EMPTY_AS_NULL_SQL, ()),
     (staging.extract_date_parts, staging.EXTRACT_DATE_PARTS_SQL, ()),
     (staging.time_of_day, staging.TIME_OF_DAY_SQL, ()),
+    (staging.truncate_columns, staging.TRUNCATE_COLUMNS_SQL, ()),
     (star.filter_song_plays, star.FILTER_SONG_PLAYS_SQL, ()),
     (star.dim_songs, star.DIM_SONGS_SQL, ()),
     (star.dim_artists, star.DIM_ARTISTS_SQL, ()),

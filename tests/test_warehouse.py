@@ -10,7 +10,7 @@ from playmart.jobs import star, warehouse
 NAMES = ["run_etl", "load_staging", "build_star_schema", "rerun_etl_without_reset",
          "refresh_star_schema", "resume_etl_after_failure", "create_table", "insert_select",
          "distribute_by_key", "sort_by_key", "replicate_dimension", "validate_load",
-         "check_fact_references", "top_artists_by_segment"]
+         "check_fact_references", "top_artists_by_segment", "drop_table", "reset_tables"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -19,11 +19,28 @@ def test_matches_sql(spark, name):
     assert_same(getattr(warehouse, name)(spark, d), d, getattr(warehouse, name.upper() + "_SQL"))
 
 
-def test_incremental_load_equals_one_fact(spark):
+def test_incremental_loads_only_new_files(spark):
+    from playmart.operators.staging import stage_songs
+    from playmart.plans import etl
+    from playmart.plans.tables import create_tables, insert_select, table
+    from playmart.schemas import TABLES
+    from playmart.session import fresh_database
+    from playmart.sources.tables import log_events, song_records
     d = data_dir("sf0.001")
-    got = warehouse.incremental_load_new_files(spark, d)
+    events = log_events(spark, d)
+    db = fresh_database(spark, "incr")
+    create_tables(spark, db)
+    insert_select(stage_songs(song_records(spark, d)), db, TABLES["staging_songs"])
+    files = sorted(r[0] for r in events.select("batch_file").distinct().collect())
+    cut = files[len(files) // 2]
+    first = etl.load_new_event_files(spark, db, events.where(events.batch_file <= cut))
+    ids_first = [r[0] for r in table(spark, db, "songplays").select("songplay_id").collect()]
+    second = etl.load_new_event_files(spark, db, events)
+    assert etl.load_new_event_files(spark, db, events) == 0
+    got = table(spark, db, "songplays")
     ids = [r[0] for r in got.select("songplay_id").collect()]
-    assert len(ids) == len(set(ids))
+    assert first + second == got.count() and len(ids) == len(set(ids))
+    assert min(set(ids) - set(ids_first)) > max(ids_first)
     cols = [c for c in got.columns if c != "songplay_id"]
     assert spark_rows(got.select(*cols)) == spark_rows(star.fact_songplays(spark, d).select(*cols))
 
