@@ -85,3 +85,11 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_top_k_is_limited_before_the_shuffle(spark):
+    plan = reports.top_songs_per_user(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(user_id" in line]
+    assert partial and exchanges and min(exchanges) < partial[0]
