@@ -9,6 +9,8 @@ from playmart.jobs.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from playmart.jobs.star import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_USERS_SQL, PLAYS_SQL
 from playmart.operators import quality
 from playmart.operators.star import dim_artists, dim_songs, dim_users
+from playmart.plans.users import merge_latest_users, users_current
+from playmart.session import fresh_database
 from playmart.sources.tables import log_events, song_records
 
 
@@ -69,8 +71,11 @@ def song_dimension_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_users_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per user, from the user's latest play."""
-    return quality.latest_user_rows(staged_plays(spark, data_dir))
+    """The event log merged into a new current-users table; one row per user
+    from the user's latest play."""
+    db = fresh_database(spark, "users_current")
+    merge_latest_users(spark, db, staged_plays(spark, data_dir))
+    return users_current(spark, db)
 
 
 # --- answers in DuckDB SQL ---------------------------------------------------

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same, data_dir
 from playmart.jobs import quality, reports
+from playmart.operators import quality as quality_ops
 
 NAMES = [
     (reports, "plays_by_hour_weekday"), (reports, "daily_active_users"),
@@ -93,3 +94,24 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     partial = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line]
     exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(user_id" in line]
     assert partial and exchanges and min(exchanges) < partial[0]
+
+
+def test_users_merge_batch_by_batch(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import spark_rows
+    from playmart.jobs.common import staged_plays
+    from playmart.plans.users import merge_latest_users, users_current
+    from playmart.session import fresh_database
+    from playmart.sources.tables import log_events
+    from playmart.operators.staging import stage_events
+    d = data_dir("odd")
+    events = log_events(spark, d)
+    files = sorted(r[0] for r in events.select("batch_file").distinct().collect())
+    db = fresh_database(spark, "merge")
+    # Batches in descending file order, so later batches bring older plays too.
+    for chunk in (files[len(files) // 2:], files[: len(files) // 2]):
+        batch = stage_events(events.where(F.col("batch_file").isin(chunk)))
+        merge_latest_users(spark, db, batch)
+    assert merge_latest_users(spark, db, stage_events(events)) == 0
+    assert spark_rows(users_current(spark, db)) == spark_rows(quality_ops.latest_user_rows(staged_plays(spark, d)))
