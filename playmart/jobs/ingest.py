@@ -4,6 +4,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs.staging import sql_clean_text, BLANK_RE_SQL
@@ -13,8 +14,8 @@ from playmart.plans.etl import max_songplay_id
 from playmart.plans.tables import counts_frame, create_tables, qualified, table
 from playmart.schemas import EVENT_TEXT_COLUMNS, LOAD_ORDER, STAGING_EVENTS, STAGING_SONGS, TABLES
 from playmart.session import fresh_database
-from playmart.sources.json_loader import (event_paths, parse_event_lines, parse_event_lines_strict,
-                                          parse_song_files, parse_song_files_strict)
+from playmart.sources.json_loader import (event_paths, parse_event_lines_strict, parse_lines,
+                                          parse_song_files, parse_song_files_strict, split_parsed_lines)
 from playmart.sources.tables import json_paths, log_lines, song_files
 
 BAD_LINES_TABLE = "quarantine_event_lines"
@@ -28,10 +29,13 @@ def _quarantine(spark: SparkSession, db: str, name: str, rows: DataFrame) -> Non
 
 
 def load_event_lines_into(spark: SparkSession, db: str, lines: DataFrame, paths: DataFrame) -> None:
-    """Append good lines to staging_events and bad lines to the quarantine."""
-    good, bad = parse_event_lines(lines, event_paths(paths))
+    """Append good lines to staging_events and bad lines to the quarantine.
+    The lines are parsed once and kept for both writes."""
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    good, bad = split_parsed_lines(parsed, event_paths(paths))
     _quarantine(spark, db, BAD_LINES_TABLE, bad)
     tables_plan.insert_select(good, db, TABLES["staging_events"])
+    parsed.unpersist()
 
 
 def load_song_files_into(spark: SparkSession, db: str, files: DataFrame) -> None:
