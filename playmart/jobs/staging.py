@@ -2,7 +2,7 @@
 event log or catalog records.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the feed
-tables; they are the reference answers the tests compare against.
+tables; they are the expected answers the tests compare against.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Graph and model jobs: brute-force references and made-up graphs."""
+"""Graph and model jobs: brute-force answers and made-up graphs."""
 
 from __future__ import annotations
 
