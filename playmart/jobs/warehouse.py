@@ -225,7 +225,7 @@ VALIDATE_LOAD_SQL = " UNION ALL ".join(
     for n in LOAD_ORDER for c in TABLES[n].columns)
 
 
-def _reference_sql(name: str, col: str, dim: str) -> str:
+def _key_check_sql(name: str, col: str, dim: str) -> str:
     return (
         f"SELECT '{name}' AS check_name, count(*) AS n_rows, count(*) FILTER (WHERE f.k IS NULL) AS n_null, "
         "count(*) FILTER (WHERE f.k IS NOT NULL AND d.n IS NULL) AS n_missing, "
@@ -235,8 +235,8 @@ def _reference_sql(name: str, col: str, dim: str) -> str:
 
 
 CHECK_FACT_REFERENCES_SQL = " UNION ALL ".join([
-    _reference_sql("user", "user_id", DIM_USERS_SQL), _reference_sql("song", "song_id", DIM_SONGS_SQL),
-    _reference_sql("artist", "artist_id", DIM_ARTISTS_SQL)])
+    _key_check_sql("user", "user_id", DIM_USERS_SQL), _key_check_sql("song", "song_id", DIM_SONGS_SQL),
+    _key_check_sql("artist", "artist_id", DIM_ARTISTS_SQL)])
 
 TOP_ARTISTS_BY_SEGMENT_SQL = (
     "WITH u AS (SELECT DISTINCT user_id, gender FROM (" + DIM_USERS_SQL + ") WHERE user_id IS NOT NULL), "
