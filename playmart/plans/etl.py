@@ -106,7 +106,7 @@ def run_steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
 
 
 def load_staging(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs: DataFrame,
-                 buckets: int = DEFAULT_BUCKETS) -> dict[str, int]:
+                 buckets: int | None = DEFAULT_BUCKETS) -> dict[str, int]:
     """Append staged events, then staged songs; rows appended per table."""
     create_tables(spark, db, buckets)
     added = {}
@@ -118,7 +118,7 @@ def load_staging(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs:
     return added
 
 
-def build_star_schema(spark: SparkSession, db: str, buckets: int = DEFAULT_BUCKETS,
+def build_star_schema(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS,
                       run_id: str | None = None) -> dict[str, int]:
     """Append songs, artists, time, users and songplays from staging only."""
     create_tables(spark, db, buckets)
@@ -126,7 +126,7 @@ def build_star_schema(spark: SparkSession, db: str, buckets: int = DEFAULT_BUCKE
 
 
 def run_etl(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs: DataFrame,
-            buckets: int = DEFAULT_BUCKETS, run_id: str | None = None,
+            buckets: int | None = DEFAULT_BUCKETS, run_id: str | None = None,
             stop_after: int | None = None) -> dict[str, int]:
     """The whole job: staging loads, then the four dimensions and the fact."""
     create_tables(spark, db, buckets)
@@ -134,7 +134,7 @@ def run_etl(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs: Data
 
 
 def refresh_star_schema(spark: SparkSession, db: str, raw_events: DataFrame,
-                        raw_songs: DataFrame, buckets: int = DEFAULT_BUCKETS) -> dict[str, int]:
+                        raw_songs: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> dict[str, int]:
     """Reset all seven tables, then run the whole job."""
     reset_tables(spark, db, buckets)
     return run_etl(spark, db, raw_events, raw_songs, buckets)
@@ -165,7 +165,7 @@ def _settle_pending(spark: SparkSession, db: str) -> None:
 
 
 def load_new_event_files(spark: SparkSession, db: str, raw_events: DataFrame,
-                         buckets: int = DEFAULT_BUCKETS) -> int:
+                         buckets: int | None = DEFAULT_BUCKETS) -> int:
     """Append the plays of event-log files never loaded before to songplays,
     with ids above every stored id, and record those files as loaded.
     Returns the number of fact rows appended; files seen before are skipped

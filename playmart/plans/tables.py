@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.schemas import LOAD_ORDER, TABLES, TableSpec
 
-DEFAULT_BUCKETS = 8
+# Bucket count when none is given: the session's shuffle partitions, which a
+# cluster sizes to its data, so buckets stay near a partition's size.
+DEFAULT_BUCKETS: int | None = None
 # Largest stored size of a replicated table that joins broadcast.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
@@ -26,9 +28,14 @@ def qualified(db: str, name: str) -> str:
     return f"`{db}`.`{name}`"
 
 
+def resolve_buckets(spark: SparkSession, buckets: int | None) -> int:
+    return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def create_table(spark: SparkSession, db: str, spec: TableSpec,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Create ``spec`` empty in ``db``; an existing table and its rows stay."""
+    buckets = resolve_buckets(spark, buckets)
     layout = ""
     if spec.bucket_by:
         sort = f" SORTED BY ({spec.sort_by})" if spec.sort_by else ""
@@ -42,7 +49,7 @@ def drop_table(spark: SparkSession, db: str, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {qualified(db, name)}")
 
 
-def create_tables(spark: SparkSession, db: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def create_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
     for name in LOAD_ORDER:
         create_table(spark, db, TABLES[name], buckets)
 
@@ -52,7 +59,7 @@ def drop_tables(spark: SparkSession, db: str) -> None:
         drop_table(spark, db, name)
 
 
-def reset_tables(spark: SparkSession, db: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def reset_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Drop all seven tables, then create them empty."""
     drop_tables(spark, db)
     create_tables(spark, db, buckets)
