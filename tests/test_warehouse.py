@@ -95,3 +95,9 @@ def test_play_filter_reaches_the_scan(spark):
     assert "EqualTo(page,NextSong)" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "[page#" in scan and "artist" not in scan.split("Batched")[0]
+
+
+@pytest.mark.parametrize("name", ["run_etl", "validate_load", "check_fact_references", "top_artists_by_segment"])
+def test_matches_sql_on_odd_rows(spark, name):
+    d = data_dir("odd")
+    assert_same(getattr(warehouse, name)(spark, d), d, getattr(warehouse, name.upper() + "_SQL"))
