@@ -16,7 +16,7 @@ from playmart.schemas import EVENT_TEXT_COLUMNS, LOAD_ORDER, STAGING_EVENTS, STA
 from playmart.session import fresh_database
 from playmart.sources.json_loader import (event_paths, parse_event_lines_strict, parse_lines,
                                           parse_song_files, parse_song_files_strict, split_parsed_lines)
-from playmart.sources.tables import json_paths, log_lines, song_files
+from playmart.sources.tables import json_paths, log_lines, song_files, spread_small_input
 
 BAD_LINES_TABLE = "quarantine_event_lines"
 BAD_FILES_TABLE = "quarantine_song_files"
@@ -31,7 +31,7 @@ def _quarantine(spark: SparkSession, db: str, name: str, rows: DataFrame) -> Non
 def load_event_lines_into(spark: SparkSession, db: str, lines: DataFrame, paths: DataFrame) -> None:
     """Append good lines to staging_events and bad lines to the quarantine.
     The lines are parsed once and kept for both writes."""
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(spread_small_input(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     good, bad = split_parsed_lines(parsed, event_paths(paths))
     _quarantine(spark, db, BAD_LINES_TABLE, bad)
     tables_plan.insert_select(good, db, TABLES["staging_events"])

@@ -19,6 +19,7 @@ from playmart.operators.staging import stage_events, stage_songs
 from playmart.plans.tables import (DEFAULT_BUCKETS, create_tables, insert_select, qualified,
                                    reset_tables, row_count, table)
 from playmart.schemas import LOAD_ORDER, TABLES
+from playmart.sources.tables import spread_small_input
 
 PROGRESS_TABLE = "etl_progress"
 LOADED_FILES_TABLE = "loaded_files"
@@ -42,7 +43,7 @@ def _steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
 
     steps = []
     if raw_events is not None:
-        steps.append(("staging_events", lambda: stage_events(raw_events)))
+        steps.append(("staging_events", lambda: stage_events(spread_small_input(raw_events))))
     if raw_songs is not None:
         steps.append(("staging_songs", lambda: stage_songs(raw_songs)))
     steps += [
@@ -110,7 +111,7 @@ def load_staging(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs:
     """Append staged events, then staged songs; rows appended per table."""
     create_tables(spark, db, buckets)
     added = {}
-    for name, rows in (("staging_events", stage_events(raw_events)),
+    for name, rows in (("staging_events", stage_events(spread_small_input(raw_events))),
                        ("staging_songs", stage_songs(raw_songs))):
         before = row_count(spark, db, name)
         insert_select(rows, db, TABLES[name])

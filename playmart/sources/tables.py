@@ -43,3 +43,14 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "json_paths")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores
+    (a small file with few row groups) over all cores before CPU-heavy row
+    work.  Inputs that already have enough partitions are returned as they
+    are, so a large scan is never reshuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
