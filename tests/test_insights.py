@@ -94,3 +94,46 @@ def test_clusters_and_upgrade_scores_cover_users(spark):
 def test_similar_artists_runs_on_odd_rows(spark, folder):
     rows = insights.approx_similar_artists(spark, data_dir(folder)).collect()
     assert all(r["artist_a"] < r["artist_b"] and 0.5 <= r["est_jaccard"] <= 1.0 for r in rows)
+
+
+def test_upgrade_model_learns_a_planted_signal(spark):
+    import datetime as dt
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    from playmart.operators.models import predict_paid_upgrade
+    from playmart.schemas import STAGING_EVENTS
+    # Made-up staged events: users who open the upgrade page often convert later.
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for user in range(1, 401):
+        eager = user % 2 == 0
+        for i in range(12):
+            page = "Upgrade" if eager and i % 2 == 0 else "NextSong"
+            rows.append(dict(page=page, level="free", userID=user, sessionId=user, ts=base + dt.timedelta(minutes=i),
+                             artist="a", song="s", length=200.0, itemInSession=str(i)))
+        if eager:
+            rows.append(dict(page="NextSong", level="paid", userID=user, sessionId=user,
+                             ts=base + dt.timedelta(days=2), artist="a", song="s", length=200.0, itemInSession="99"))
+    full = [tuple(r.get(f.name) for f in STAGING_EVENTS.fields) for r in rows]
+    events = spark.createDataFrame(full, STAGING_EVENTS)
+    scored = predict_paid_upgrade(events).where(F.col("split") == "test") \
+        .withColumn("label", F.col("label").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p_upgrade", labelCol="label").evaluate(scored)
+    assert scored.count() > 50 and auc > 0.9
+
+
+def test_recommendations_recover_held_out_artists(spark):
+    from playmart.operators.models import recommend_artists
+    # Made-up plays: two taste groups with disjoint artists; each user's
+    # play of one artist of its group is held out.
+    rows, hidden = [], {}
+    for user in range(1, 61):
+        group = [f"G{user % 2}A{i}" for i in range(12)]
+        hidden[user] = group[user % 12]
+        rows += [(user, a) for a in group if a != hidden[user] for _ in range(3)]
+    fact = spark.createDataFrame(rows, "user_id int, artist_id string")
+    recs = recommend_artists(fact, k=3).collect()
+    hits = sum(1 for r in recs if hidden[r["user_id"]] == r["artist_id"])
+    assert hits >= 0.8 * len(hidden)
