@@ -137,3 +137,14 @@ def test_recommendations_recover_held_out_artists(spark):
     recs = recommend_artists(fact, k=3).collect()
     hits = sum(1 for r in recs if hidden[r["user_id"]] == r["artist_id"])
     assert hits >= 0.8 * len(hidden)
+
+
+def test_taste_clusters_separate_planted_groups(spark):
+    from playmart.operators.models import user_taste_clusters
+    # Made-up plays: three groups of users, each playing only its own artists.
+    rows = [(u, f"G{u % 3}A{i}", "free") for u in range(1, 91) for i in range(4) for _ in range(2)]
+    fact = spark.createDataFrame(rows, "user_id int, artist_id string, level string")
+    got = {r["user_id"]: r["cluster"] for r in user_taste_clusters(fact, clusters=3).collect()}
+    by_group = {g: {got[u] for u in got if u % 3 == g} for g in range(3)}
+    assert all(len(c) == 1 for c in by_group.values())
+    assert len(set().union(*by_group.values())) == 3
