@@ -148,3 +148,21 @@ def test_taste_clusters_separate_planted_groups(spark):
     by_group = {g: {got[u] for u in got if u % 3 == g} for g in range(3)}
     assert all(len(c) == 1 for c in by_group.values())
     assert len(set().union(*by_group.values())) == 3
+
+
+def test_similar_artists_recall_against_exact_jaccard(spark):
+    from itertools import combinations
+
+    from playmart.jobs.star import FACT_ROWS_SQL
+    d = data_dir("sf0.01")
+    rows = duck_rows(d, f"SELECT DISTINCT user_id, artist_id FROM ({FACT_ROWS_SQL}) "
+                        "WHERE user_id IS NOT NULL AND artist_id IS NOT NULL")
+    sets: dict = {}
+    for u, a in rows:
+        sets.setdefault(a, set()).add(u)
+    big = {a: s for a, s in sets.items() if len(s) >= 5}
+    exact = {(a, b): len(big[a] & big[b]) / len(big[a] | big[b]) for a, b in combinations(sorted(big), 2)}
+    got = {(r["artist_a"], r["artist_b"]): r["est_jaccard"] for r in insights.approx_similar_artists(spark, d).collect()}
+    strong = [p for p, j in exact.items() if j >= 0.8]
+    assert all(p in got for p in strong)
+    assert all(abs(got[p] - exact[p]) <= 0.25 for p in got)

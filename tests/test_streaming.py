@@ -97,3 +97,32 @@ def test_replayed_batch_is_not_applied_twice(spark):
         append_once(spark, db, "q", 7, "out", rows)
     append_once(spark, db, "q", 8, "out", rows)
     assert table(spark, db, "out").count() == 4
+
+
+def test_plays_per_minute_drops_rows_later_than_the_allowance(spark):
+    from playmart.streaming.queries import plays_per_minute
+    db = fresh_database(spark, "t_minutes")
+    root = tempfile.mkdtemp(prefix="playmart-minutes-")
+    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
+    base = 1_772_000_000_000 - 1_772_000_000_000 % 60_000
+
+    def events(ms_list, file):
+        # Made-up play records for the test.
+        rows = [dict(page="NextSong", ts=ms, userId="1", sessionId=1, itemInSession=i, auth="Logged In",
+                     level="free", method="PUT", status=200, batch_file=file) for i, ms in enumerate(ms_list)]
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schemas.LOG_EVENTS.fields) for r in rows],
+                                     schemas.LOG_EVENTS)
+
+    waves = [
+        events([base + 1_000, base + 2_000, base + 61_000], "f1"),
+        events([base + 3_600_000], "f2"),            # moves the watermark an hour on
+        events([base + 5_000, base + 7_200_000], "f3"),  # first row is now far too late
+    ]
+    for wave in waves:
+        wave.write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schemas.LOG_EVENTS).parquet(landing)
+        plays_per_minute(spark, db, stream, checkpoint, lateness="10 minutes").awaitTermination()
+    got = {(r["window_start"], r["n_plays"]) for r in table(spark, db, "plays_per_minute").collect()}
+    first = {r for r in got if r[1] == 2}
+    assert len(first) == 1 and (len(got) >= 2)
+    assert all(n <= 2 for _, n in got)
