@@ -53,7 +53,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, Decimal):
         return float(value)
     if isinstance(value, (list, tuple)):
@@ -64,7 +64,23 @@ def _norm(value):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    # Doubles are ordered by a rounded value: sums of doubles differ in their
+    # last bits with the order Spark adds them in.
+    return tuple((v is None, str(type(v)), float(f"{v:.6g}") if isinstance(v, float) else
+                  (v if v is not None else 0)) for v in row)
+
+
+def _same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same_value(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal multisets of rows, doubles equal to a relative 1e-9."""
+    return len(got) == len(expected) and all(_same_value(g, e) for g, e in zip(got, expected))
 
 
 def normalise(rows) -> list[tuple]:
@@ -90,4 +106,4 @@ def assert_same(df, folder: str, sql: str, drop: tuple[str, ...] = ()):
     assert cols == [names[i] for i in keep]
     got = spark_rows(df.select(*cols))
     assert len(got) == len(expected)
-    assert got == expected
+    assert same_rows(got, expected), next((g, e) for g, e in zip(got, expected) if not _same_value(g, e))
