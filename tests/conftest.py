@@ -66,7 +66,7 @@ def _norm(value):
 def _key(row):
     # Doubles are ordered by a rounded value: sums of doubles differ in their
     # last bits with the order Spark adds them in.
-    return tuple((v is None, str(type(v)), float(f"{v:.6g}") if isinstance(v, float) else
+    return tuple((v is None, str(type(v)), (float(f"{v:.6g}"), v) if isinstance(v, float) else
                   (v if v is not None else 0)) for v in row)
 
 
