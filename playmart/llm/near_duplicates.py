@@ -24,6 +24,9 @@ DEPTH = 8
 #: Candidates are confirmed in tiles of at most this many documents and shingles.
 TILE_DOCUMENTS, TILE_SHINGLES = 2_000, 2_000_000
 
+#: Rows in an Arrow batch that a task returns.
+BATCH_ROWS = 5_000
+
 _LANE_SEEDS = mixed(np.arange(1, LANES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -71,7 +74,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _branches(members: DataFrame, second: float) -> DataFrame:
-    """Children of the nodes (path) that ``members`` are in.
+    """Children of the nodes that ``members`` (paths, doc_id, minwise) are in.
 
     A node picks one lane, and with chance ``second`` another, from its path
     alone; members with the same minwise token there share a child.  With
@@ -79,18 +82,21 @@ def _branches(members: DataFrame, second: float) -> DataFrame:
     """
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            path = _column(batch, "path").to_numpy().view(np.uint64)
+            paths = _column(batch, "paths")
+            member, path = paths.value_parent_indices().to_numpy(), paths.flatten().to_numpy().view(np.uint64)
             values, ids = _rows(_column(batch, "minwise"), np.uint32), _column(batch, "doc_id").to_numpy()
+            lanes = (values & 255).astype(np.uint8)
             for child in range(2):
                 dice = mixed(path + np.uint64(child + 1))
-                rows = np.flatnonzero((child == 0) | (dice >> np.uint64(40) < int(second * (1 << 24))))
-                lane = (dice[rows] % np.uint64(LANES)).astype(np.int64)
-                token = values[rows, lane].astype(np.uint64) * np.uint64(LANES) + lane.astype(np.uint64)
-                below = mixed(mixed(path[rows]) + token)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(below.view(np.int64)), pa.array(ids[rows]), _binary((values[rows] & 255).astype(np.uint8))],
-                    names=["path", "doc_id", "lanes"])
-    return members.select("path", "doc_id", "minwise").mapInArrow(branch, "path long, doc_id long, lanes binary")
+                chosen = np.flatnonzero((child == 0) | (dice >> np.uint64(40) < int(second * (1 << 24))))
+                for rows in np.array_split(chosen, len(chosen) // BATCH_ROWS + 1):
+                    lane = (dice[rows] % np.uint64(LANES)).astype(np.int64)
+                    token = values[member[rows], lane].astype(np.uint64) * np.uint64(LANES) + lane.astype(np.uint64)
+                    below = mixed(mixed(path[rows]) + token)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(below.view(np.int64)), pa.array(ids[member[rows]]), _binary(lanes[member[rows]])],
+                        names=["path", "doc_id", "lanes"])
+    return members.select("paths", "doc_id", "minwise").mapInArrow(branch, "path long, doc_id long, lanes binary")
 
 
 def _least_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -248,7 +254,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = usable.groupBy("one", "two").agg(F.min(F.struct("doc_id", "n_shingles", "minwise")).alias("first"))
     members = stored(classes.select("one", "two", "first.*"), "near-classes")
     least = percent / 100 - 0.16
-    nodes = _branches(members.withColumn("path", F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)]))), 100 / percent - 1)
+    nodes = _branches(members.withColumn("paths", F.array(*[F.lit(t).cast("long") for t in range(TREES)])), 100 / percent - 1)
     candidates = None
     for depth in range(DEPTH):
         compared = stored(_compared(nodes, least), "near-nodes")
@@ -257,7 +263,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         candidates = links if candidates is None else candidates.unionByName(links)
         if depth == DEPTH - 1 or large.isEmpty():
             break
-        nodes = _branches(large.select("path", F.col("a").alias("doc_id")).join(members.select("doc_id", "minwise"), "doc_id"), 0.5)
+        nodes = _branches(large.select(F.array("path").alias("paths"), F.col("a").alias("doc_id")).join(members.select("doc_id", "minwise"), "doc_id"), 0.5)
 
     groups = stored(connected_components(candidates).join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "near-groups")
     parts = groups.groupBy("root").agg(F.ceil(F.greatest(
