@@ -18,7 +18,7 @@ LANES = 128
 #: with a chance of over 0.8, so ten trees miss fewer than one in a million.
 TREES = 10
 #: Nodes of up to this many documents are compared exhaustively, others branch.
-LEAF = 256
+LEAF = 1_000
 #: Levels before the members of a still larger node become candidates outright.
 DEPTH = 8
 #: Candidates are confirmed in tiles of at most this many documents and shingles.
@@ -263,7 +263,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         candidates = links if candidates is None else candidates.unionByName(links)
         if depth == DEPTH - 1 or large.isEmpty():
             break
-        nodes = _branches(large.select(F.array("path").alias("paths"), F.col("a").alias("doc_id")).join(members.select("doc_id", "minwise"), "doc_id"), 0.5)
+        nodes = _branches(large.select(F.array("path").alias("paths"), F.col("a").alias("doc_id")).join(members.select("doc_id", "minwise"), "doc_id"), 100 / percent - 1)
 
     groups = stored(connected_components(candidates).join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "near-groups")
     parts = groups.groupBy("root").agg(F.ceil(F.greatest(

@@ -14,7 +14,7 @@ from playmart.llm.texthash import Texts, slices
 #: Bytes of the gram that anchors a string: the one with the smallest hash in it.
 GRAM = 24
 #: Pieces are merged in batches of about this many bytes, from shards of SHARD bytes.
-BATCH, SHARD = 3_000_000, 150_000
+BATCH, SHARD = 1_000_000, 100_000
 NULL_ID = -(1 << 63)
 
 
@@ -108,11 +108,7 @@ def _shard_transform(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.
     rotations = np.empty((len(data), length), np.uint8)
     for k in range(length):
         rotations[:, k] = data[begin + (place + k) % size]
-    # Symbols are shifted by one (0 ends a string); bytes compare like big-endian words.
-    padded = np.zeros((len(data), -(-length // 8) * 8), np.uint8)
-    padded[:, :length] = rotations
-    words = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort(words.T[::-1])
+    order = np.argsort(rotations.view(f"S{length}")[:, 0])
     return data[begin + (place - 1) % size][order], order
 
 
@@ -123,29 +119,34 @@ def repeated_strings(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarra
 
     Each shard of strings gets a transform of its own.  The merge starts with one
     shard after the other and refines how they interleave: a stable sort of the
-    rows by the symbol before them orders them by one symbol more.  Two
-    neighbours that this leaves with the same symbol and the same former group
-    have a common prefix longer by one.  After ``length`` rounds the groups are the
+    rows by the two symbols before them orders them by two symbols more.  Two
+    neighbours that this leaves with the same symbols and the same former group
+    have a common prefix longer by two.  After ``length`` symbols the groups are the
     repeated intervals; no suffix is sorted again.
     """
     cuts = [0, *(np.flatnonzero(np.diff(at[1:] // SHARD)) + 1).tolist(), len(at) - 1]
-    before, places, shard = [], [], []
-    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+    before, places, steps = [], [], []
+    for a, b in zip(cuts, cuts[1:]):
         if a < b:
             symbols, order = _shard_transform(data[at[a]:at[b]], at[a:b + 1] - at[a], length)
             before.append(symbols)
             places.append(order + at[a])
-            shard.append(np.full(len(order), k, np.uint16 if len(cuts) > 256 else np.uint8))
-    before, places, shard = map(np.concatenate, (before, places, shard))
+            # The row of the rotation that begins one symbol earlier.
+            step = np.empty(len(order), np.int32)
+            step[np.argsort(symbols, kind="stable")] = np.arange(at[a], at[b])
+            steps.append(step)
+    before, places, step = map(np.concatenate, (before, places, steps))
+    double = before[step].astype(np.uint16) << 8 | before
     row, group = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
-    for _ in range(length):
-        symbols = before[row]
+    for done in range(0, length, 2):
+        one = length - done == 1
+        symbols = before[row] if one else double[row]
         order = np.argsort(symbols, kind="stable")
-        shard, symbols, group = shard[order], symbols[order], group[order]
+        row, symbols, group = row[order], symbols[order], group[order]
+        row = step[row] if one else step[step[row]]
         new = np.ones(len(data), bool)
         new[1:] = (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1])
         group = np.cumsum(new, dtype=np.int32)
-        row[np.argsort(shard, kind="stable")] = np.arange(len(data), dtype=np.int32)
     out = np.empty(len(data), np.int32)
     out[places[row]] = group
     return out
@@ -206,7 +207,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     wanted = found.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("pieces"))
     cut = (texts.join(wanted, "doc_id").withColumn("bytes", F.col("text").cast("binary"))
            .select("doc_id", F.explode("pieces").alias("p"), "bytes")
-           .select("p.anchor", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes")))
+           .select("p.anchor", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes"))
+           .where(F.octet_length("bytes") >= length))
     compared = (cut.repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_merged(length), "doc_id long, start int, strings int"))
     return found.where("repeat").select("doc_id", "start", F.col("strings").cast("int")).unionByName(compared)
