@@ -255,10 +255,11 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     create_tables(spark, db)
     tables_plan.insert_select(stage_events(log_events(spark, data_dir)), db, TABLES["staging_events"])
     before = {n: etl.row_count(spark, db, n) for n in LOAD_ORDER}
+    existed = {n: spark.catalog.tableExists(f"{db}.{n}") for n in LOAD_ORDER}
     for _ in range(2):
         for n in LOAD_ORDER:
             tables_plan.drop_table(spark, db, n)
-    rows = [(n, True, spark.catalog.tableExists(f"{db}.{n}"), before[n]) for n in LOAD_ORDER]
+    rows = [(n, existed[n], spark.catalog.tableExists(f"{db}.{n}"), before[n]) for n in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, existed_before boolean, exists_after boolean, "
                                        "n_rows_before bigint")
 

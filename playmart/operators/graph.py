@@ -131,10 +131,11 @@ def similar_pairs(signatures: DataFrame, key: str, bands: int = 16, threshold: f
     return cand.select("a", "b", "shared_bands", est.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)
 
 
-def similar_artists(fact: DataFrame, num_hashes: int = 64, bands: int = 16, threshold: float = 0.5,
+def similar_artists(fact: DataFrame, num_hashes: int = 96, bands: int = 32, threshold: float = 0.5,
                     min_listeners: int = 5) -> DataFrame:
     """Artist pairs with overlapping listener sets, by MinHash LSH instead of
-    comparing all pairs.  Artists with fewer than ``min_listeners`` listeners
+    comparing all pairs.  Bands of three hashes find 98% of the pairs at the
+    threshold.  Artists with fewer than ``min_listeners`` listeners
     are left out (their Jaccard estimates are too coarse to rank)."""
     sigs = minhash_signatures(user_artist_pairs(fact), "artist_id", "user_id", num_hashes) \
         .where(F.col("n_members") >= min_listeners)

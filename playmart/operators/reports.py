@@ -134,7 +134,7 @@ def paid_conversions(staged_events: DataFrame) -> DataFrame:
 
 def state_code(location: Column) -> Column:
     """The two upper-case letters after a final ', ' of a location, else null."""
-    return F.when(location.rlike(", [A-Z]{2}$"), F.substring(location, -2, 2))
+    return F.when(location.rlike(r", [A-Z]{2}\z"), F.substring(location, -2, 2))
 
 
 def plays_by_user_state(fact: DataFrame) -> DataFrame:

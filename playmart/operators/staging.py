@@ -35,7 +35,7 @@ def user_id_from_text(c: Column, blank_is_null: bool = True) -> Column:
     null, decimal digits within int range give the int, anything else fails."""
     empty = (c == "") | is_blank(c) if blank_is_null else (c == "")
     value = c.try_cast("decimal(38,0)")
-    fits = c.rlike("^[0-9]+$") & (value <= INT_MAX)
+    fits = c.rlike(r"^[0-9]+\z") & (value <= INT_MAX)
     return (F.when(c.isNull() | empty, F.lit(None).cast("int"))
             .when(fits, value.cast("int"))
             .otherwise(F.raise_error(F.concat(F.lit("userId is not an int: "), c)).cast("int")))

@@ -2,7 +2,7 @@
 
 Scratch data (checkpoints, streaming state, intermediate tables) always goes
 under the folder the cluster names in ``spark.checkpoint.dir``.  Only when a
-session has none (a laptop or a test) is one chosen under the session's
+local session has none (a laptop or a test) is one chosen under the session's
 warehouse directory.
 """
 
@@ -41,12 +41,15 @@ def _warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; chosen under the warehouse when unset."""
+    """The shared checkpoint folder.  When unset, one is chosen under the warehouse
+    of a local session; a cluster has to name a folder that all its machines share."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     chosen = configured or f"{_warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(chosen)
     return (sc.getCheckpointDir() or chosen).rstrip("/")

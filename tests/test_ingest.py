@@ -116,3 +116,18 @@ def test_round_trip_through_files(spark):
     good_read, _ = parse_event_lines(read_lines, paths)
     good_lines, _ = parse_event_lines(spark.createDataFrame(lines), paths)
     assert spark_rows(good_read) == spark_rows(good_lines)
+
+
+def test_odd_json_values_load(spark):
+    """Made-up feeds: an empty catalog object, empty text for numbers, huge numbers."""
+    from playmart.functions.json import item_as_text, longest_value_bytes
+    from playmart.operators.staging import user_id_from_text
+    from playmart.sources.json_loader import parse_song_files
+
+    good, bad = parse_song_files(spark.createDataFrame([("a.json", "{}"), ("b.json", '{"duration": ""}')], "file_path string, body string"))
+    assert good.count() == 2 and bad.count() == 0
+    assert all(r.duration is None for r in good.collect())
+    value = F.parse_json(F.lit('{"x": 1e30}'))
+    assert spark.range(1).select(longest_value_bytes(value), item_as_text(F.variant_get(value, "$.x", "variant"))).first()[1] is not None
+    with pytest.raises(Exception, match="userId is not an int"):
+        spark.range(1).select(user_id_from_text(F.lit("39\n"))).collect()
