@@ -16,6 +16,8 @@ from playmart.llm.texthash import SLICE_BYTES, Texts, mixed
 PREFIXES = (4, 5, 6)
 BUCKETS = 1 << 18
 FACTORS = 4
+#: Terms counted at a time while fitting, which bounds the driver's memory.
+COUNTED = 1 << 20
 
 
 @dataclass
@@ -60,8 +62,11 @@ def _margins(model: Model, terms: np.ndarray, owner: np.ndarray, n: int) -> tupl
 def _telling(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Whether each bucket's texts differ from all texts in their share of toxic
     ones by more than chance yields among so many buckets (a G-test)."""
-    with_term = np.bincount(terms, minlength=BUCKETS).astype(float)
-    toxic = np.bincount(terms, labels[owner], BUCKETS)
+    with_term, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for start in range(0, len(terms), COUNTED):
+        part = slice(start, start + COUNTED)
+        with_term += np.bincount(terms[part], minlength=BUCKETS)
+        toxic += np.bincount(terms[part], labels[owner[part]], BUCKETS)
     share = np.clip(labels.mean(), 1e-9, 1 - 1e-9)
     ratio = lambda got, expected: got * np.log(np.maximum(got, 1e-9) / np.maximum(expected, 1e-9))
     gain = 2 * (ratio(toxic, with_term * share) + ratio(with_term - toxic, with_term * (1 - share)))
@@ -84,7 +89,8 @@ def fit(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, epochs: int =
     model.bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     model.weights[telling] = 1e-6
     model.factors[telling] = rng.normal(0, 0.01, (telling.sum(), FACTORS))
-    terms, owner = terms[telling[terms]], owner[telling[terms]]
+    kept = telling[terms]
+    terms, owner = terms[kept].astype(np.int64), owner[kept]
     at = np.searchsorted(owner, np.arange(len(labels) + 1))
     bias_seen, weight_seen, factor_seen = 1.0, np.ones(BUCKETS), np.ones((BUCKETS, FACTORS))
     for _ in range(epochs):
@@ -131,7 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) -> Model:
             .select("doc_id", terms_of("text").alias("terms"), "toxic").toArrow()
             .sort_by([("doc_id", "ascending")]))
     terms = rows["terms"].combine_chunks()
-    owner = np.repeat(np.arange(len(terms)), np.diff(terms.offsets.to_numpy()))
+    owner = np.repeat(np.arange(len(terms), dtype=np.int32), np.diff(terms.offsets.to_numpy()))
     return fit(terms.values.to_numpy(), owner, rows["toxic"].to_numpy().astype(float))
 
 
