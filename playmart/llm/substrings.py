@@ -14,7 +14,7 @@ from playmart.llm.texthash import Texts, slices
 #: Bytes of the gram that anchors a string: the one with the smallest hash in it.
 GRAM = 24
 #: Pieces are merged in batches of about this many bytes, from shards of SHARD bytes.
-BATCH, SHARD = 1_000_000, 100_000
+BATCH, SHARD = 200_000, 20_000
 NULL_ID = -(1 << 63)
 
 
@@ -105,10 +105,18 @@ def _shard_transform(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.
     sizes = np.diff(at)
     begin, size = np.repeat(at[:-1], sizes), np.repeat(sizes, sizes)
     place = np.arange(len(data)) - begin
-    rotations = np.empty((len(data), length), np.uint8)
+    # Eight symbols as one number settle most rows; whole rotations only the rest.
+    key = np.zeros(len(data), np.uint64)
+    for k in range(min(8, length)):
+        key = key << np.uint64(8) | data[begin + (place + k) % size]
+    order = np.argsort(key, kind="stable")
+    same = key[order[1:]] == key[order[:-1]]
+    tied = np.append(same, False) | np.insert(same, 0, False)
+    rows = order[tied]
+    rotations = np.empty((len(rows), length), np.uint8)
     for k in range(length):
-        rotations[:, k] = data[begin + (place + k) % size]
-    order = np.argsort(rotations.view(f"S{length}")[:, 0])
+        rotations[:, k] = data[begin[rows] + (place[rows] + k) % size[rows]]
+    order[tied] = rows[np.argsort(rotations.view(f"S{length}")[:, 0])]
     return data[begin + (place - 1) % size][order], order
 
 
@@ -121,8 +129,9 @@ def repeated_strings(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarra
     shard after the other and refines how they interleave: a stable sort of the
     rows by the two symbols before them orders them by two symbols more.  Two
     neighbours that this leaves with the same symbols and the same former group
-    have a common prefix longer by two.  After ``length`` symbols the groups are the
-    repeated intervals; no suffix is sorted again.
+    have a common prefix longer by two.  A row alone in its group leaves the merge,
+    and with it the rows in front of it, whose longer prefixes are unique too.  After
+    ``length`` symbols the groups are the repeated intervals; no suffix is sorted again.
     """
     cuts = [0, *(np.flatnonzero(np.diff(at[1:] // SHARD)) + 1).tolist(), len(at) - 1]
     before, places, steps = [], [], []
@@ -144,10 +153,11 @@ def repeated_strings(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarra
         order = np.argsort(symbols, kind="stable")
         row, symbols, group = row[order], symbols[order], group[order]
         row = step[row] if one else step[step[row]]
-        new = np.ones(len(data), bool)
-        new[1:] = (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1])
-        group = np.cumsum(new, dtype=np.int32)
-    out = np.empty(len(data), np.int32)
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (symbols[1:] != symbols[:-1]) | (group[1:] != group[:-1])
+        shared = ~(new[:-1] & new[1:])
+        row, group = row[shared], np.cumsum(new[:-1], dtype=np.int32)[shared]
+    out = -np.arange(1, len(data) + 1, dtype=np.int32)
     out[places[row]] = group
     return out
 
