@@ -21,6 +21,9 @@ TREES = 10
 LEAF = 1_000
 #: Levels before the members of a still larger node become candidates outright.
 DEPTH = 8
+#: Members of a large node that share this much of their lanes with its first one, on
+#: average, are candidates at once: branching would only copy them without parting them.
+DENSE = 0.5
 #: Candidates are confirmed in tiles of at most this many documents and shingles.
 TILE_DOCUMENTS, TILE_SHINGLES = 2_000, 2_000_000
 
@@ -134,13 +137,14 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
     """Exhaustive comparison inside small nodes.
 
     Returns links (a, b) that connect what looks alike in a node, with null path.
-    Members of larger nodes come back with their path, linked to its first member.
+    Members of larger nodes come back with their path, linked to its first member,
+    and the share of lanes in which they agree with it.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = lambda path, a, b: pa.RecordBatch.from_arrays([path, pa.array(a), pa.array(b)], names=["path", "a", "b"])
+        out = lambda path, a, b, share: pa.RecordBatch.from_arrays([path, pa.array(a), pa.array(b), share], names=["path", "a", "b", "share"])
         empty = np.zeros(0, np.int64)
         kept = (empty, empty, np.zeros((0, LANES), np.uint8))
-        large = None  # path and first member of a large node that goes on
+        large = None  # path, first member and its lanes of a large node that goes on
 
         def passed(path, ids, lanes, last):
             """Works off all nodes but the last, which may go on in the next batch."""
@@ -150,22 +154,24 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
             big = sizes > LEAF
             if large and len(path) and path[0] == large[0]:
                 big[0] = True
-            first = ids[starts] if len(path) else empty
+            first, pivots = ids[starts], lanes[starts]
             if large and len(path) and path[0] == large[0]:
-                first[0] = large[1]
+                first[0], pivots[0] = large[1:]
             held = len(path) if last or not len(starts) or big[-1] else starts[-1]
-            large = (path[-1], first[-1]) if len(path) and big[-1] else None
+            large = (path[-1], first[-1], pivots[-1]) if len(path) and big[-1] else None
             kept = (path[held:], ids[held:], lanes[held:])
             in_big = np.repeat(big, sizes)[:held]
             if in_big.any():
                 rows = np.flatnonzero(in_big)
-                yield out(pa.array(path[rows]), ids[rows], np.repeat(first, sizes)[rows])
+                node = np.repeat(np.arange(len(starts)), sizes)[rows]
+                share = (lanes[rows] == pivots[node]).mean(1, dtype=np.float32)
+                yield out(pa.array(path[rows]), ids[rows], first[node], pa.array(share))
             rows = np.flatnonzero(~in_big)
             if len(rows):
                 a, b = _alike(lanes[rows], path[rows], least)
                 label = _least_labels(len(rows), a, b)
                 moved = np.flatnonzero(label != np.arange(len(rows)))
-                yield out(pa.nulls(len(moved), pa.int64()), ids[rows][moved], ids[rows][label[moved]])
+                yield out(pa.nulls(len(moved), pa.int64()), ids[rows][moved], ids[rows][label[moved]], pa.nulls(len(moved), pa.float32()))
 
         for batch in batches:
             new = (_column(batch, "path").to_numpy(), _column(batch, "doc_id").to_numpy(), _rows(_column(batch, "lanes"), np.uint8))
@@ -173,7 +179,7 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
         yield from passed(*kept, last=True)
 
     return (nodes.repartition("path").sortWithinPartitions("path", "doc_id")
-            .mapInArrow(compare, "path long, a long, b long"))
+            .mapInArrow(compare, "path long, a long, b long, share float"))
 
 
 def _confirmed(tiles: DataFrame, words: int, percent: int, least: float) -> DataFrame:
@@ -243,7 +249,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets are represented by one of them.  Trees branch the
     representatives by minwise tokens down to small nodes, which are compared
-    exhaustively; what looks alike there is confirmed on whole texts.  Very large
+    exhaustively; what looks alike there is confirmed on whole texts.  Large nodes
+    of documents that are mostly alike are not branched further.  Very large
     groups are confirmed in tiles, so that no task holds a whole group.
 
     Rows of one doc_id count as one document.  Rows without a doc_id have a null
@@ -259,9 +266,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for depth in range(DEPTH):
         compared = stored(_compared(nodes, least), "near-nodes")
         large = compared.where("path is not null")
-        links = compared.where("path is null" if depth < DEPTH - 1 else "a <> b").select("a", "b")
+        dense = stored(large.groupBy("path").agg(F.avg("share").alias("share"))
+                       .where(F.col("share") >= (DENSE if depth < DEPTH - 1 else 0)).select("path"), "near-dense")
+        links = compared.where("path is null").unionByName(large.join(dense, "path", "left_semi")).where("a <> b").select("a", "b")
         candidates = links if candidates is None else candidates.unionByName(links)
-        if depth == DEPTH - 1 or large.isEmpty():
+        large = large.join(dense, "path", "left_anti")
+        if large.isEmpty():
             break
         nodes = _branches(large.select(F.array("path").alias("paths"), F.col("a").alias("doc_id")).join(members.select("doc_id", "minwise"), "doc_id"), 100 / percent - 1)
 
