@@ -5,14 +5,16 @@
 
 ``--format parquet`` reads the parsed feeds (event records, catalog
 records); ``--format json`` reads the delivered JSON: event-log lines under
-the events prefix mapped by the path list (``--paths``, a parquet table of
-position and path), and one catalog file per song under the songs prefix.
+the events prefix mapped by the path list (``--paths``, a JSON file whose
+``jsonpaths`` array holds the paths, or a parquet table of position and path),
+and one catalog file per song under the songs prefix.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--songs", required=True, help="catalog records (parquet) or catalog prefix (json)")
     parser.add_argument("--database", required=True, help="target database, created if absent")
     parser.add_argument("--format", choices=["parquet", "json"], default="parquet")
-    parser.add_argument("--paths", help="path list for event lines (parquet: position, path)")
+    parser.add_argument("--paths", help="path list for event lines: a .json file with a jsonpaths array, or parquet (position, path)")
     parser.add_argument("--buckets", type=int, default=None, help="bucket count of bucketed tables")
     parser.add_argument("--refresh", action="store_true", help="drop and recreate the tables first")
     parser.add_argument("--run-id", default=None, help="restartable run id")
@@ -45,14 +47,16 @@ def main(argv: list[str] | None = None) -> int:
         etl.run_etl(spark, args.database, events, songs, buckets=buckets, run_id=args.run_id)
     else:
         from playmart.jobs.ingest import load_event_lines_into, load_song_files_into
-        from playmart.sources.files import read_event_lines, read_song_files
+        from playmart.sources.files import read_event_lines, read_json_paths, read_song_files
         if not args.paths:
             parser.error("--paths is required with --format json")
         create_tables(spark, args.database, buckets)
-        load_event_lines_into(spark, args.database, read_event_lines(spark, args.events),
-                              spark.read.parquet(args.paths))
-        load_song_files_into(spark, args.database, read_song_files(spark, args.songs))
-        etl.build_star_schema(spark, args.database, buckets=buckets, run_id=args.run_id)
+        run_id = args.run_id or uuid.uuid4().hex
+        etl.write_once(spark, args.database, run_id, "staging_events", lambda: load_event_lines_into(
+            spark, args.database, read_event_lines(spark, args.events), read_json_paths(spark, args.paths)))
+        etl.write_once(spark, args.database, run_id, "staging_songs", lambda: load_song_files_into(
+            spark, args.database, read_song_files(spark, args.songs)))
+        etl.build_star_schema(spark, args.database, buckets=buckets, run_id=run_id)
     for row in counts_frame(spark, args.database, LOAD_ORDER).orderBy(F.col("table_name")).collect():
         print(f"{row['table_name']}\t{row['n_rows']}")
     return 0

@@ -4,26 +4,26 @@
 every table grows (staging and users twice, songs/artists/time three times,
 the fact five times).  ``refresh_star_schema`` resets first, so reruns leave
 identical tables.  A ``run_id`` makes a run restartable: each table write is
-logged, and a restarted run skips the writes that committed.
+logged, and a restarted run skips the writes that committed, also when other
+runs have loaded the same tables in between.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from playmart.operators import star
 from playmart.operators.staging import stage_events, stage_songs
-from playmart.plans.tables import (DEFAULT_BUCKETS, create_tables, insert_select, qualified,
-                                   reset_tables, row_count, table)
+from playmart.plans.tables import (DEFAULT_BUCKETS, LOADED_FILES_TABLE, PENDING_FILES_TABLE, PROGRESS_TABLE,
+                                   create_tables, insert_select, qualified, reset_tables, row_count, table)
 from playmart.schemas import LOAD_ORDER, TABLES
 from playmart.sources.tables import spread_small_input
 
-PROGRESS_TABLE = "etl_progress"
-LOADED_FILES_TABLE = "loaded_files"
-PENDING_FILES_TABLE = "pending_files"
+PROGRESS_COLUMNS = "run_id string, step string, target string, state string, rows_before bigint, at_ns bigint"
 
 
 def max_songplay_id(spark: SparkSession, db: str) -> int:
@@ -57,30 +57,45 @@ def _steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
     return steps
 
 
-def _progress(spark: SparkSession, db: str) -> str:
-    name = qualified(db, PROGRESS_TABLE)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (run_id string, step string, state string, "
-              f"rows_before bigint) USING parquet")
-    return name
+def _progress(spark: SparkSession, db: str) -> DataFrame:
+    """The log of table writes, created if absent."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, PROGRESS_TABLE)} ({PROGRESS_COLUMNS}) USING parquet")
+    return table(spark, db, PROGRESS_TABLE)
 
 
-def _log(spark: SparkSession, db: str, run_id: str, step: str, state: str, rows_before: int) -> None:
+def _log(spark: SparkSession, db: str, run_id: str, step: str, target: str, state: str, rows_before: int) -> None:
     """Append one progress row (the progress table exists once a run started)."""
-    spark.createDataFrame([(run_id, step, state, rows_before)],
-                          "run_id string, step string, state string, rows_before bigint") \
+    spark.createDataFrame([(run_id, step, target, state, rows_before, time.time_ns())], PROGRESS_COLUMNS) \
         .write.insertInto(qualified(db, PROGRESS_TABLE))
 
 
-def _committed_steps(spark: SparkSession, db: str, run_id: str) -> set[str]:
-    """Steps of ``run_id`` whose write committed: a step is logged with its
-    table's size before the write, and the write committed exactly when the
-    table grew past that size (writes are atomic appends by a single writer,
-    and each table is written by one step).  A step whose rows were empty is
-    simply run again, which appends nothing."""
-    spark.catalog.refreshTable(_progress(spark, db))
-    log = spark.table(_progress(spark, db)).where(
-        (F.col("run_id") == run_id) & (F.col("state") == "started")).collect()
-    return {r["step"] for r in log if row_count(spark, db, r["step"]) > r["rows_before"]}
+def _committed(spark: SparkSession, db: str, started: Row) -> bool:
+    """Whether the write that the log row ``started`` announces committed.
+
+    Writes are atomic appends by one writer at a time, each logged with its
+    table's size before it.  So a write committed exactly when its table had
+    grown by the time the next write to that table began, or by now if there
+    was none."""
+    following = _progress(spark, db).where(
+        (F.col("target") == started["target"]) & (F.col("state") == "started") & (F.col("at_ns") > started["at_ns"]))
+    size = following.agg(F.min_by("rows_before", "at_ns")).first()[0]
+    return (row_count(spark, db, started["target"]) if size is None else size) > started["rows_before"]
+
+
+def write_once(spark: SparkSession, db: str, run_id: str | None, name: str, write: Callable[[], None]) -> int | None:
+    """Run ``write``, which appends to table ``name`` in one commit, and return the rows added.
+
+    Under a ``run_id`` whose write to this table committed before, nothing is
+    run and None returned.  A write without rows is simply run again."""
+    log = _progress(spark, db)
+    if run_id:
+        tried = log.where((F.col("run_id") == run_id) & (F.col("step") == name)).collect()
+        if any(_committed(spark, db, row) for row in tried):
+            return None
+    before = row_count(spark, db, name)
+    _log(spark, db, run_id or uuid.uuid4().hex, name, name, "started", before)
+    write()
+    return row_count(spark, db, name) - before
 
 
 def run_steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
@@ -91,18 +106,11 @@ def run_steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
     With ``run_id`` the run is restartable (committed writes are skipped);
     ``stop_after`` runs only that many of the writes, so a job can be run in
     parts under one run id."""
-    run_id = run_id or uuid.uuid4().hex
-    done = _committed_steps(spark, db, run_id)
     added: dict[str, int] = {}
-    for i, (name, build) in enumerate(_steps(spark, db, raw_events, raw_songs)):
-        if stop_after is not None and i >= stop_after:
-            break
-        if name in done:
-            continue
-        before = row_count(spark, db, name)
-        _log(spark, db, run_id, name, "started", before)
-        insert_select(build(), db, TABLES[name])
-        added[name] = row_count(spark, db, name) - before
+    for name, build in _steps(spark, db, raw_events, raw_songs)[:stop_after]:
+        rows = write_once(spark, db, run_id, name, lambda: insert_select(build(), db, TABLES[name]))
+        if rows is not None:
+            added[name] = rows
     return added
 
 
@@ -110,13 +118,7 @@ def load_staging(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs:
                  buckets: int | None = DEFAULT_BUCKETS) -> dict[str, int]:
     """Append staged events, then staged songs; rows appended per table."""
     create_tables(spark, db, buckets)
-    added = {}
-    for name, rows in (("staging_events", stage_events(spread_small_input(raw_events))),
-                       ("staging_songs", stage_songs(raw_songs))):
-        before = row_count(spark, db, name)
-        insert_select(rows, db, TABLES[name])
-        added[name] = row_count(spark, db, name) - before
-    return added
+    return run_steps(spark, db, raw_events, raw_songs, stop_after=2)
 
 
 def build_star_schema(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS,
@@ -151,18 +153,14 @@ def _files_tables(spark: SparkSession, db: str) -> None:
 def _settle_pending(spark: SparkSession, db: str) -> None:
     """Finish or abandon an incremental run that stopped part-way: if its fact
     append committed, its files join the loaded list."""
-    spark.catalog.refreshTable(_progress(spark, db))
-    log = spark.table(_progress(spark, db)).where(F.col("step") == "incremental").collect()
-    states: dict[str, dict] = {}
-    for r in log:
-        states.setdefault(r["run_id"], {})[r["state"]] = r["rows_before"]
-    for run_id, s in states.items():
-        if "started" in s and "committed" not in s and "abandoned" not in s:
-            grew = row_count(spark, db, "songplays") > s["started"]
-            if grew:
-                pending = table(spark, db, PENDING_FILES_TABLE).where(F.col("run_id") == run_id)
-                pending.write.insertInto(qualified(db, LOADED_FILES_TABLE))
-            _log(spark, db, run_id, "incremental", "committed" if grew else "abandoned", s["started"])
+    log = _progress(spark, db).where(F.col("step") == "incremental")
+    settled = log.where(F.col("state") != "started").select("run_id")
+    for started in log.where(F.col("state") == "started").join(settled, "run_id", "left_anti").collect():
+        grew, run_id = _committed(spark, db, started), started["run_id"]
+        if grew:
+            table(spark, db, PENDING_FILES_TABLE).where(F.col("run_id") == run_id) \
+                .write.insertInto(qualified(db, LOADED_FILES_TABLE))
+        _log(spark, db, run_id, "incremental", "songplays", "committed" if grew else "abandoned", started["rows_before"])
 
 
 def load_new_event_files(spark: SparkSession, db: str, raw_events: DataFrame,
@@ -185,13 +183,13 @@ def load_new_event_files(spark: SparkSession, db: str, raw_events: DataFrame,
         return 0
     new_events = raw_events.join(pending, "batch_file", "left_semi")
     before = row_count(spark, db, "songplays")
-    _log(spark, db, run_id, "incremental", "started", before)
+    _log(spark, db, run_id, "incremental", "songplays", "started", before)
     fact = star.fact_songplays(stage_events(new_events), table(spark, db, "staging_songs"),
                                start=max_songplay_id(spark, db))
     insert_select(fact, db, TABLES["songplays"])
     table(spark, db, PENDING_FILES_TABLE).where(F.col("run_id") == run_id) \
         .write.insertInto(qualified(db, LOADED_FILES_TABLE))
-    _log(spark, db, run_id, "incremental", "committed", before)
+    _log(spark, db, run_id, "incremental", "songplays", "committed", before)
     return row_count(spark, db, "songplays") - before
 
 

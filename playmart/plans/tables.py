@@ -22,6 +22,8 @@ from playmart.schemas import LOAD_ORDER, TABLES, TableSpec
 DEFAULT_BUCKETS: int | None = None
 # Largest stored size of a replicated table that joins broadcast.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Logs of what was loaded into the tables; they go when the tables are reset.
+PROGRESS_TABLE, LOADED_FILES_TABLE, PENDING_FILES_TABLE = "etl_progress", "loaded_files", "pending_files"
 
 
 def qualified(db: str, name: str) -> str:
@@ -60,8 +62,10 @@ def drop_tables(spark: SparkSession, db: str) -> None:
 
 
 def reset_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
-    """Drop all seven tables, then create them empty."""
+    """Drop all seven tables and the logs of their loads, then create them empty."""
     drop_tables(spark, db)
+    for log in (PROGRESS_TABLE, LOADED_FILES_TABLE, PENDING_FILES_TABLE):
+        drop_table(spark, db, log)
     create_tables(spark, db, buckets)
 
 

@@ -36,3 +36,12 @@ def read_song_files(spark: SparkSession, prefix: str) -> DataFrame:
     """(file_path, body) for every file under ``prefix``."""
     files = _whole_files(spark, prefix)
     return files.select(_below(prefix).alias("file_path"), F.col("value").alias("body"))
+
+
+def read_json_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The path list for event lines, (position, path) with positions from 1: from a
+    .json file holding an array ``jsonpaths``, or from a parquet table."""
+    if not path.endswith(".json"):
+        return spark.read.parquet(path)
+    listed = spark.read.schema("jsonpaths array<string>").json(path, multiLine=True)
+    return listed.select(F.posexplode("jsonpaths").alias("_at", "path")).select((F.col("_at") + 1).alias("position"), "path")

@@ -101,3 +101,24 @@ def test_play_filter_reaches_the_scan(spark):
 def test_matches_sql_on_odd_rows(spark, name):
     d = data_dir("odd")
     assert_same(getattr(warehouse, name)(spark, d), d, getattr(warehouse, name.upper() + "_SQL"))
+
+
+def test_retry_after_another_run_loses_nothing(spark):
+    from playmart.plans import etl
+    from playmart.plans.tables import row_count
+    from playmart.schemas import LOAD_ORDER
+    from playmart.session import fresh_database
+    from playmart.sources.tables import log_events, song_records
+    d = data_dir("sf0.001")
+    events, songs = log_events(spark, d), song_records(spark, d)
+    counts = lambda db: {name: row_count(spark, db, name) for name in LOAD_ORDER}
+    db, plain = fresh_database(spark, "retry"), fresh_database(spark, "plain")
+    etl.load_staging(spark, plain, events, songs)
+    once = counts(plain)
+    etl.create_tables(spark, db)
+    # The first run announced its first write and stopped before it.
+    assert etl.write_once(spark, db, "first", "staging_events", lambda: None) == 0
+    etl.run_etl(spark, db, events, songs, run_id="second", stop_after=2)
+    etl.run_etl(spark, db, events, songs, run_id="first", stop_after=2)
+    etl.run_etl(spark, db, events, songs, run_id="first", stop_after=2)
+    assert counts(db) == {name: 2 * n for name, n in once.items()}
