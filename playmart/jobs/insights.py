@@ -43,10 +43,10 @@ def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audience segments: k-means over each user's artist and level shares."""
+    """Audience segments: k-means over each user's taste in artists and level share."""
     return models.user_taste_clusters(_fact(spark, data_dir))
 
 
 def predict_paid_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upgrade probability of every user with free-level activity."""
+    """Upgrade probability of every user at free level half-way through the log."""
     return models.predict_paid_upgrade(staged_events(spark, data_dir))

@@ -43,7 +43,8 @@ def transition_rank(staged_events: DataFrame, damping: float = 0.85, tol: float
     """PageRank of the transition graph with dangling mass spread evenly:
     r(b) = (1-d)/N + d * (sum over a->b of r(a) w/W(a) + sum over sinks r/N).
     Iterates until the L1 change over ``check_every`` iterations is below
-    ``tol``.  Returns artist, rank and total in-weight n_in."""
+    ``tol``; fails if ``max_iter`` are not enough.  Returns artist, rank and
+    total in-weight n_in."""
     checkpoint_dir(staged_events.sparkSession)
     edges = transition_edges(staged_events).checkpoint()
     nodes = song_plays(staged_events).where(F.col("artist").isNotNull()) \
@@ -72,6 +73,8 @@ def transition_rank(staged_events: DataFrame, damping: float = 0.85, tol: float
             previous = ranks
             if delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} iterations")
     n_in = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("w").cast("long").alias("n_in"))
     return ranks.join(n_in, "node", "left").select(
         F.col("node").alias("artist"), "rank", F.coalesce("n_in", F.lit(0)).cast("long").alias("n_in"))

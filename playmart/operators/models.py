@@ -5,11 +5,14 @@ scoring are Spark ML's distributed implementations."""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from playmart.operators.keys import assign_sequential_ids
@@ -17,13 +20,12 @@ from playmart.operators.star import song_plays
 from playmart.session import checkpoint_dir
 
 
-def recommend_artists(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
-                      reg: float = 0.05, alpha: float = 10.0, seed: int = 7) -> DataFrame:
-    """Top ``k`` artists per user that the user has not played, from implicit
-    play counts factorised with ALS.  Artist ids get dense int indexes by a
+def _factorised(fact: DataFrame, rank: int, max_iter: int, reg: float, alpha: float,
+                seed: int) -> tuple[DataFrame, DataFrame, ALSModel]:
+    """Implicit play counts factorised with ALS: the counts per user and item,
+    each item's artist, and the model.  Artist ids get dense int indexes by a
     distributed sequential numbering (no driver-side dictionary)."""
-    spark = fact.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(fact.sparkSession)
     plays = fact.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull()) \
         .groupBy("user_id", "artist_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
     index = assign_sequential_ids(plays.select("artist_id").distinct(), ["artist_id"], "item")
@@ -32,19 +34,22 @@ def recommend_artists(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: in
     model = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
                 maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed, coldStartStrategy="drop",
                 checkpointInterval=5).fit(ratings)
-    # A user needs k plus its own played count of candidates, since played
-    # artists are removed.  Most users get k + the 99th percentile of played
-    # counts; the few above it are scored again with their own maximum.
-    played = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_played"))
-    p99, top = played.agg(F.percentile_approx("_played", 0.99), F.max("_played")).first()
+    return ratings, index, model
+
+
+def recommend_artists(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10,
+                      reg: float = 0.05, alpha: float = 10.0, seed: int = 7) -> DataFrame:
+    """Top ``k`` artists per user that the user has not played, from implicit
+    play counts."""
+    ratings, index, model = _factorised(fact, rank, max_iter, reg, alpha, seed)
+    # Played artists are removed, so a user needs k candidates plus one for each
+    # of them.  Users are scored in groups that need up to the same power of two.
+    needs = ratings.groupBy("user_id").agg(
+        F.ceil(F.log2(F.count(F.lit(1)) + F.lit(k))).cast("int").alias("_power")).checkpoint()
     n_items = index.count()
-    common = min(n_items, k + int(p99 or 0))
-    recs = model.recommendForAllUsers(common)
-    heavy = played.where(F.col("_played") > (p99 or 0)).select("user_id")
-    if top is not None and top > (p99 or 0):
-        extra = model.recommendForUserSubset(heavy, min(n_items, k + int(top)))
-        recs = recs.join(heavy, "user_id", "left_anti").unionByName(extra)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")) \
+    parts = [model.recommendForUserSubset(needs.where(F.col("_power") == power), min(n_items, 1 << power))
+             for (power,) in needs.select("_power").distinct().orderBy("_power").collect()]
+    flat = reduce(DataFrame.unionByName, parts).select("user_id", F.explode("recommendations").alias("r")) \
         .select("user_id", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("score"))
     unplayed = flat.join(ratings.select("user_id", "item"), ["user_id", "item"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item"))
@@ -52,36 +57,40 @@ def recommend_artists(fact: DataFrame, k: int = 10, rank: int = 16, max_iter: in
     return top.join(index, "item").select("user_id", "rank", "artist_id", "score")
 
 
-def user_taste_clusters(fact: DataFrame, clusters: int = 6, top_artists: int = 30, seed: int = 11) -> DataFrame:
-    """Cluster users by the share of their plays going to each of the
-    ``top_artists`` most played artists (the rest pooled) and to each level."""
-    f = fact.where(F.col("user_id").isNotNull())
-    top = [r["artist_id"] for r in f.groupBy("artist_id").count()
-           .orderBy(F.col("count").desc(), F.col("artist_id")).limit(top_artists).collect()]
-    bucket = F.when(F.col("artist_id").isin(top), F.col("artist_id")).otherwise(F.lit("_other"))
-    totals = f.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_plays"),
-                                      F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"))
-    shares = f.withColumn("_bucket", bucket).groupBy("user_id").pivot("_bucket", top + ["_other"]).count()
-    feats = shares.join(totals, "user_id").fillna(0)
-    cols = top + ["_other"]
-    feats = feats.select("user_id", "n_plays", "paid_share",
-                         *[(F.col(f"`{c}`") / F.col("n_plays")).alias(f"s{i}") for i, c in enumerate(cols)])
-    assembled = VectorAssembler(inputCols=[f"s{i}" for i in range(len(cols))] + ["paid_share"],
-                                outputCol="features").transform(feats)
-    model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
-    return model.transform(assembled).select("user_id", F.col("cluster").cast("int").alias("cluster"),
-                                             "n_plays", "paid_share")
-
-
-def upgrade_features(staged_events: DataFrame) -> DataFrame:
-    """Per user with free-level activity: listening features from the user's
-    free-level events, and label 1 when a paid event comes after the first
-    free one."""
+def user_taste_clusters(fact: DataFrame, clusters: int = 6, rank: int = 16, seed: int = 11) -> DataFrame:
+    """Cluster users by taste and by the share of their plays at paid level.
+
+    Taste is the direction of a user's factors in the factorised play counts,
+    to which every artist played contributes.  Users without a play of a known
+    artist have no direction."""
+    _, _, model = _factorised(fact, rank, 10, 0.05, 10.0, seed)
+    size = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    taste = model.userFactors.select(F.col("id").alias("user_id"), F.transform(
+        "features", lambda x: F.coalesce(F.try_divide(x.cast("double"), size), F.lit(0.0))).alias("taste"))
+    totals = fact.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_plays"), F.coalesce(F.avg((F.col("level") == "paid").cast("double")), F.lit(0.0)).alias("paid_share"))
+    nowhere = F.array_repeat(F.lit(0.0), rank)
+    rows = totals.join(taste, "user_id", "left").select("user_id", "n_plays", "paid_share", array_to_vector(
+        F.concat(F.coalesce("taste", nowhere), F.array("paid_share"))).alias("features"))
+    fitted = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(rows)
+    return fitted.transform(rows).select("user_id", F.col("cluster").cast("int").alias("cluster"), "n_plays", "paid_share")
+
+
+def upgrade_features(staged_events: DataFrame, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Listening features of users from before ``cutoff``, for those whose latest
+    event by then was at free level, and label 1 when a paid event follows later.
+    The default cut-off is half-way through the log."""
     e = staged_events.where(F.col("userID").isNotNull() & F.col("ts").isNotNull())
-    free = e.where(F.col("level") == "free")
-    first_free = free.groupBy("userID").agg(F.min("ts").alias("first_free"))
-    label = e.where(F.col("level") == "paid").join(first_free, "userID") \
-        .where(F.col("ts") > F.col("first_free")).select("userID").distinct() \
+    if cutoff is None:
+        first, last = e.agg(F.min("ts"), F.max("ts")).first()
+        cutoff = first + (last - first) / 2 if first else dt.datetime.max
+    cut = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    before = e.where(F.col("ts") < cut)
+    # Of events at the same time a paid one counts as the later.
+    still_free = before.where(F.col("level").isNotNull()).groupBy("userID") \
+        .agg(F.max(F.struct("ts", "level")).alias("_last")).where(F.col("_last.level") == "free").select("userID")
+    free = before.join(still_free, "userID", "left_semi")
+    label = e.where((F.col("level") == "paid") & (F.col("ts") >= cut)).select("userID").distinct() \
         .withColumn("label", F.lit(1.0))
     plays = song_plays(free)
     feats = free.groupBy("userID").agg(
@@ -91,7 +100,7 @@ def upgrade_features(staged_events: DataFrame) -> DataFrame:
         F.countDistinct(F.to_date("ts")).alias("n_days"),
         F.count(F.when(F.col("page").isin("Thumbs Up", "Add to Playlist", "Add Friend"), 1)).alias("n_likes"),
         F.count(F.when(F.col("page").isin("Thumbs Down", "Error", "Help", "Roll Advert"), 1)).alias("n_friction"),
-        F.count(F.when(F.col("page").isin("Upgrade", "Submit Upgrade"), 1)).alias("n_upgrade_views"))
+        F.count(F.when(F.col("page") == "Upgrade", 1)).alias("n_upgrade_views"))
     listen = plays.groupBy("userID").agg(F.coalesce(F.sum("length"), F.lit(0.0)).alias("seconds"),
                                         F.countDistinct("artist").alias("n_artists"))
     out = feats.join(listen, "userID", "left").join(label, "userID", "left").fillna(0)
@@ -102,10 +111,12 @@ FEATURES = ["n_events", "n_plays", "n_sessions", "n_days", "n_likes", "n_frictio
             "seconds", "n_artists"]
 
 
-def predict_paid_upgrade(staged_events: DataFrame, test_share: float = 0.25, seed: int = 5) -> DataFrame:
-    """Train a logistic regression on most users and score every user; the
-    split is a hash of the user id, so it does not depend on partitioning."""
-    data = upgrade_features(staged_events)
+def predict_paid_upgrade(staged_events: DataFrame, test_share: float = 0.25, seed: int = 5,
+                         cutoff: dt.datetime | None = None) -> DataFrame:
+    """Train a logistic regression on most users still free at ``cutoff`` and score
+    all of them (see ``upgrade_features``); the split is a hash of the user id, so
+    it does not depend on partitioning."""
+    data = upgrade_features(staged_events, cutoff)
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(data)
     split = F.when(F.pmod(F.xxhash64(F.lit(seed), F.col("user_id")), F.lit(1000)) < test_share * 1000,
                    F.lit("test")).otherwise(F.lit("train"))

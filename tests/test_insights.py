@@ -166,3 +166,24 @@ def test_similar_artists_recall_against_exact_jaccard(spark):
     strong = [p for p, j in exact.items() if j >= 0.8]
     assert all(p in got for p in strong)
     assert all(abs(got[p] - exact[p]) <= 0.25 for p in got)
+
+
+def test_upgrade_features_end_at_the_cutoff(spark):
+    import datetime as dt
+
+    from playmart.operators.models import upgrade_features
+    from playmart.schemas import STAGING_EVENTS
+    # Made-up staged events: user 1 upgrades after the cut-off, user 2 before it, user 3 never.
+    day = lambda n: dt.datetime(2026, 3, n)
+    seen = [(1, "free", day(1)), (1, "free", day(2)), (2, "free", day(1)), (2, "paid", day(3)), (3, "free", day(2))]
+    later = [(1, "paid", day(6)), (3, "free", day(7)), (3, "free", day(8))]
+
+    def features(rows):
+        full = [tuple({"page": "NextSong", "level": level, "userID": user, "sessionId": 1, "ts": ts, "artist": "a",
+                       "length": 9.0}.get(f.name) for f in STAGING_EVENTS.fields) for user, level, ts in rows]
+        found = upgrade_features(spark.createDataFrame(full, STAGING_EVENTS), cutoff=day(5))
+        return {r["user_id"]: (r["label"], tuple(r.asDict()[c] for c in sorted(r.asDict()) if c != "label")) for r in found.collect()}
+
+    short, whole = features(seen), features(seen + later)
+    assert set(whole) == {1, 3} and [whole[u][0] for u in (1, 3)] == [1, 0]
+    assert {u: x[1] for u, x in short.items()} == {u: x[1] for u, x in whole.items()}
