@@ -182,44 +182,40 @@ def _compared(nodes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, "path long, a long, b long, share float"))
 
 
-def _confirmed(tiles: DataFrame, words: int, percent: int, least: float) -> DataFrame:
+def _confirmed(tiles: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between documents of a tile whose full shingle sets are alike.
 
-    Pairs are tried from the most alike down; those already connected by
-    confirmed links are skipped, so a tile returns fewer links than documents.
+    Each document is compared with those that no link has reached yet, so a tile
+    returns fewer links than documents.
     """
     def links(ids: list[int], texts: list[str]) -> Iterator[tuple[int, int]]:
-        sets, lanes = [], []
+        if len(ids) < 2:
+            return
+        sets = []
         for part in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], names=["text"])]):
             hashes, at = Texts(part.column(0)).shingles(words)
             sets += [np.unique(hashes[a:b]) for a, b in zip(at, at[1:])]
-            if len(ids) > 2:
-                lanes.append((_minwise(hashes, at) & 255).astype(np.uint8))
-        if len(ids) > 2:
-            lanes, pairs = np.concatenate(lanes), []
-            for k in range(len(ids) - 1):
-                share = (lanes[k + 1:] == lanes[k]).mean(1, dtype=np.float32)
-                near = np.flatnonzero(share >= least)
-                pairs.append(np.stack([share[near], np.full(len(near), k), near + k + 1]))
-            pairs = np.concatenate(pairs, axis=1)
-            pairs = pairs[1:, np.argsort(-pairs[0], kind="stable")].astype(np.int64).T.tolist()
-        else:
-            pairs = [[0, 1]] if len(ids) == 2 else []
-        parent = list(range(len(ids)))
-
-        def root(k: int) -> int:
-            while parent[k] != k:
-                parent[k] = k = parent[parent[k]]
-            return k
-
-        for a, b in pairs:
-            if (x := root(a)) != (y := root(b)):
-                small, large = sorted((len(sets[a]), len(sets[b])))
-                if 100 * small >= percent * large:
-                    common = small + large - len(np.union1d(sets[a], sets[b]))
-                    if 100 * common >= percent * (small + large - common):
-                        parent[x] = y
-                        yield ids[a], ids[b]
+        sizes = np.array([len(s) for s in sets])
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        own = np.split(codes, np.cumsum(sizes)[:-1])
+        marks = np.zeros(len(distinct), np.uint8)
+        left, reached = np.arange(len(ids)), []
+        while len(left):
+            if not reached:
+                reached, codes, left = [left[0]], codes[sizes[left[0]]:], left[1:]
+            a = reached.pop()
+            if not len(left):
+                break
+            marks[own[a]] = 1
+            common = np.add.reduceat(marks[codes], np.cumsum(sizes[left]) - sizes[left], dtype=np.int64)
+            marks[own[a]] = 0
+            alike = 100 * common >= percent * (sizes[a] + sizes[left] - common)
+            if alike.any():
+                found = left[alike]
+                yield from ((ids[a], ids[b]) for b in found)
+                reached += found.tolist()
+                codes = codes[np.repeat(~alike, sizes[left])]
+                left = left[~alike]
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, ids, texts, found = None, [], [], []
@@ -283,7 +279,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.col("node").alias("doc_id"), F.xxhash64("root", F.least("part", "other"), F.greatest("part", "other")).alias("tile")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    roots = connected_components(_confirmed(texts.join(tiled, "doc_id"), words, percent, least))
+    roots = connected_components(_confirmed(texts.join(tiled, "doc_id"), words, percent))
 
     own = known.drop("minwise").join(members.select("one", "two", F.col("doc_id").alias("node")), ["one", "two"], "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(F.col("doc_id"))
