@@ -1,6 +1,6 @@
 """Opt-in repair of the play-to-catalog match.
 
-The original match compares artist name, title and length exactly, so plays
+The fact's match compares artist name, title and length exactly, so plays
 that differ from the catalog only in case, surrounding blanks or a tiny
 length difference are lost.  This match normalises the text (trim
 whitespace, Unicode lower case) and accepts lengths less than a millisecond

@@ -1,4 +1,4 @@
-"""Staging: raw feed rows to typed staging rows under the original load rules.
+"""Staging: raw feed rows to typed staging rows under the load rules.
 
 Events: numbers going to text columns become decimal digits, text that is
 empty or only whitespace becomes null, text over 256 UTF-8 bytes is cut to

@@ -1,7 +1,7 @@
 """The star schema: one song-play fact and four dimensions, all built from the
 two staging tables alone.
 
-Dimensions keep the original semantics: songs, artists and time have one row
+Dimensions keep what the feeds hold: songs, artists and time have one row
 per record or play (nothing is deduplicated), users one row per distinct
 (id, names, gender, level).  The fact pairs each play with every catalog
 record that has exactly the same artist name, title and length.

@@ -1,6 +1,6 @@
 """The load jobs: staging loads, the star-schema build and the whole job.
 
-``run_etl`` appends, like the original job: run it twice without a reset and
+``run_etl`` appends: run it twice without a reset and
 every table grows (staging and users twice, songs/artists/time three times,
 the fact five times).  ``refresh_star_schema`` resets first, so reruns leave
 identical tables.  A ``run_id`` makes a run restartable: each table write is

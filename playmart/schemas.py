@@ -1,7 +1,6 @@
 """Declared schemas of the seven warehouse tables and the raw feeds.
 
-The warehouse types follow the original DDL: text is a Spark string, float an
-8-byte double (it is a join key), bare numeric a decimal(18,0), timestamps are
+In the warehouse, text is a Spark string, float an 8-byte double (it is a join key), bare numeric a decimal(18,0), timestamps are
 zone-free and the fact's start_time is a time of day kept as 'HH:mm:ss.SSS'
 text.  The fact's identity column is widened to bigint.
 """

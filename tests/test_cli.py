@@ -8,6 +8,7 @@ import uuid
 from conftest import data_dir
 from playmart import cli
 from playmart.jobs.warehouse import RUN_ETL_SQL
+from playmart.plans.tables import create_tables
 from playmart.schemas import STAGING_EVENTS
 from conftest import duck_rows
 
@@ -22,12 +23,22 @@ def test_cli_loads_parquet_feeds(spark, capsys):
     assert {k: int(v) for k, v in printed.items()} == expected
 
 
+def test_cli_resets_a_loaded_database(spark, capsys):
+    db = f"cli_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    create_tables(spark, db, 2)
+    spark.sql(f"INSERT INTO {db}.songs VALUES ('S1', 'S', 'A1', 2000, 9.5)")
+    assert cli.main(["--database", db, "--buckets", "2", "--reset-only"]) == 0
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert len(printed) == 7 and set(printed.values()) == {"0"}
+
+
 def test_cli_loads_json_once_under_one_run_id(spark, tmp_path, capsys):
     # Made-up delivery: one log file, one catalog file and the path list.
     names = [f.name for f in STAGING_EVENTS.fields]
     keys = ["userId" if n == "userID" else n for n in names]
     event = {"artist": "A", "song": "S", "length": 9.5, "page": "NextSong", "userId": "7", "sessionId": 1, "ts": 1772323200000, "level": "free"}
-    song = {"song_id": "S1", "title": "S", "artist_id": "A1", "artist_name": "A", "duration": 9.5, "year": 2000}
+    song = {"song_id": "S1", "title": "S", "artist_id": "A1", "name": "A", "duration": 9.5, "year": 2000}
     for folder in ("log_data", "song_data"):
         (tmp_path / folder).mkdir()
     (tmp_path / "log_data/day.json").write_text(json.dumps(event) + "\n")
@@ -39,4 +50,4 @@ def test_cli_loads_json_once_under_one_run_id(spark, tmp_path, capsys):
     for _ in range(2):
         assert cli.main(call) == 0
         printed.append(dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines()))
-    assert printed[0] == printed[1] and printed[0]["staging_events"] == "1"
+    assert printed[0] == printed[1] and set(printed[0].values()) == {"1"}
