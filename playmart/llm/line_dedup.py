@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from playmart.llm.scratch import stored
-from playmart.llm.words import SPACES, line_hash, page_around, page_ends
+from playmart.llm.words import SPACES, line_hash, page_of
 
 #: log2 of the registers of a site sketch: a relative error of about 7%.
 SKETCH_LOG_SIZE = 8
@@ -49,8 +49,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 6
     lines = stored(
         docs.select("doc_id", F.xxhash64("text").alias("content"), F.coalesce(site, F.lit("\0")).alias("site"),
                     F.filter(hashes, lambda x: x["line"].isNotNull()).alias("lines"))
-        .select("doc_id", "content", "site", page_ends(F.col("lines.line")).alias("ends"), F.inline("lines"))
-        .withColumn("page", page_around(F.col("line"), F.col("ends"))).drop("ends"), "line-hashes")
+        .select("doc_id", "content", "site", page_of(F.col("lines.line")).alias("page"), F.inline("lines")), "line-hashes")
     found = stored(boilerplate_lines(lines, min_sites), "line-boilerplate")
     hits = (lines.select("doc_id", "content", "at", "line").join(found, "line")
             .groupBy(F.col("doc_id").alias("_doc"), F.col("content").alias("_content"))

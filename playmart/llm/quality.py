@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from playmart.llm.scratch import stored
-from playmart.llm.words import SPACES, line_hash, page_around, page_ends, word_list
+from playmart.llm.words import SPACES, line_hash, page_of, word_list
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -58,7 +58,7 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 20
     five-word windows.  A line is boilerplate when more than ``max_documents``
     documents of one host hold it; ``removed_lines`` has the places (from 0) of
     a text's boilerplate lines.  Copies of one page are one document there (see
-    ``page_around``), so a page that was merely crawled often keeps its lines.  A document is ``kept`` unless it
+    ``page_of``), so a page that was merely crawled often keeps its lines.  A document is ``kept`` unless it
     failed the base rules or removal leaves under ``min_left`` of its characters.
 
     Null hosts form one host.  Null and empty texts have no words and fail.
@@ -72,8 +72,7 @@ def quality_rules(docs: DataFrame, host: str = "source", max_documents: int = 20
         F.monotonically_increasing_id().alias("row"), "doc_id", "host", "n_words", "word_chars", "n_symbols",
         "n_dup_lines", "n_repeat_words", F.length("_text").alias("chars"),
         F.filter(lines, lambda x: x["line"].isNotNull()).alias("lines")), "quality-lines")
-    each = (thin.withColumn("ends", page_ends(F.col("lines.line"))).select("row", "host", "ends", F.inline("lines"))
-            .withColumn("page", page_around(F.col("line"), F.col("ends"))).drop("ends"))
+    each = thin.select("row", "host", page_of(F.col("lines.line")).alias("page"), F.inline("lines"))
     frequent = stored(each.groupBy("host", "line", "page").agg(F.lit(1).alias("one"))
                       .groupBy("host", "line").agg(F.count("*").alias("documents"))
                       .where(F.col("documents") > max_documents)

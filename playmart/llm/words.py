@@ -25,18 +25,6 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(SPACES))))
 
 
-def page_ends(lines: Column) -> Column:
-    """The two smallest and the two largest of a text's distinct line hashes."""
-    order = F.array_sort(F.array_distinct(lines))
-    return F.array(*[F.try_element_at(order, F.lit(k)) for k in (1, 2, -1, -2)])
-
-
-def page_around(line: Column, ends: Column) -> Column:
-    """Identifies the page on which a line stands by two of its other lines.
-
-    Copies, and nearly all near copies, of a page agree on it; other pages that
-    hold the same line do not.  Pages of that line alone are one page.
-    """
-    low = F.when(line == F.get(ends, F.lit(0)), F.get(ends, F.lit(1))).otherwise(F.get(ends, F.lit(0)))
-    high = F.when(line == F.get(ends, F.lit(2)), F.get(ends, F.lit(3))).otherwise(F.get(ends, F.lit(2)))
-    return F.xxhash64(low, high)
+def page_of(lines: Column) -> Column:
+    """Identifies a page by all its distinct line hashes, so that only copies agree on it."""
+    return F.xxhash64(F.array_sort(F.array_distinct(lines)))

@@ -182,6 +182,15 @@ def test_depleted_documents_are_rejected(spark):
     assert got[0] == (False, [1]) and got[50] == (True, [1])
 
 
+def test_different_pages_of_one_template_all_count(spark):
+    template = [f"menu entry {k} of the template" for k in range(10)]
+    rows = [(k, "\n".join([*template, f"own {k}"]), f"s{k}", "h") for k in range(60)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string, host string")
+    assert {tuple(r.removed_lines) for r in quality.quality_rules(pages, "host").collect()} == {tuple(range(10))}
+    few = line_dedup.remove_boilerplate(pages.where("doc_id < 20")).collect()
+    assert {(r.text, r.n_removed_lines) for r in few} == {(f"own {k}", 10) for k in range(20)}
+
+
 def test_warc_round_trip(spark):
     rows = [(3, "http://a/", "same"), (5, None, "same"), (7, "http://c/", None), (9, "http://d/", "\r\n\r\nWARC/1.1\r\né"), (None, "u", "same")]
     path = scratch_path(spark, "warc-test")
