@@ -14,9 +14,11 @@ from playmart.llm.scratch import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents scored under 0.5 by a model of the labelled ones."""
+    """Documents scored under 0.5 by a model of the labelled ones; all where none is labelled."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
     model = toxicity.train(docs, labels)
+    if not model.rows:
+        return docs
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 

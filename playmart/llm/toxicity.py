@@ -22,10 +22,14 @@ COUNTED = 1 << 20
 
 @dataclass
 class Model:
-    """score = sigmoid(bias + sum of weights + sum over term pairs of factor products)."""
+    """score = sigmoid(bias + sum of weights + sum over term pairs of factor products).
+
+    ``rows``: how many texts it was fitted on.
+    """
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    rows: int = 0
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +86,7 @@ def fit(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, epochs: int =
     sizes (Adagrad).
     """
     rng = np.random.default_rng(seed)
-    model = Model(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
+    model = Model(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)), len(labels))
     if not len(labels):
         return model
     telling = _telling(terms, owner, labels)

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playmart.llm import (chat, components, fingerprints, line_dedup, mixing, near_duplicates, packing, quality,
                           substrings, toxicity, warc)
 from playmart.session import scratch_path
@@ -133,6 +134,13 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([(r.score >= 0.5) == r.toxic for r in scored]) > 0.97
 
 
+@pytest.mark.parametrize("labels", [[], [(999, 1)]])
+def test_no_document_is_toxic_without_usable_labels(spark, docs, rows, labels):
+    folder = scratch_path(spark, "labels-test")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == len(rows)
+
+
 def test_packing_keeps_every_token(docs, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
