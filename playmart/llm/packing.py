@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,8 +80,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: i
     """Token pieces of ``docs`` (doc_id, text) and their places in sequences of ``size``.
 
     Texts are encoded with the byte-pair ranks in ``ranks_path`` (a .tiktoken
-    file; strings of special tokens are ordinary text), and ``end_id`` follows
-    each.  Documents longer than ``size`` are cut into pieces of that length, the
+    file) and the added tokens of the tokenizer's .json file beside it, whose
+    strings become their single ids.  ``end_id`` follows each text.  Documents longer than ``size`` are cut into pieces of that length, the
     first of which may be shorter.  Each task packs its own documents by
     ``best_two_fit``, so nothing is shuffled.
 
@@ -90,6 +92,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: i
     """
     with open(ranks_path, "rb") as file:
         ranks = file.read()
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     schema = StructType([docs.schema["doc_id"]]).add("piece", IntegerType()).add("start", LongType()).add(
         "length", LongType()).add("ids", BinaryType()).add("sequence_id", LongType()).add("offset", LongType())
 
@@ -97,7 +101,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: i
         import tiktoken
 
         pairs = (line.split() for line in ranks.splitlines())
-        encoding = tiktoken.Encoding("pack", pat_str=SPLIT_PATTERN, special_tokens={},
+        encoding = tiktoken.Encoding("pack", pat_str=SPLIT_PATTERN, special_tokens=added,
                                      mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
         base, used = TaskContext.get().partitionId() << 40, 0
         pieces: list[tuple] = []
@@ -128,7 +132,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: i
         for batch in batches:
             doc_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 first = (len(ids) - 1) % size + 1
                 starts = [0, *range(first, len(ids), size)]
                 for k, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):

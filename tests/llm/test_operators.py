@@ -141,9 +141,12 @@ def test_no_document_is_toxic_without_usable_labels(spark, docs, rows, labels):
     assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == len(rows)
 
 
-def test_packing_keeps_every_token(docs, rows):
+def test_packing_keeps_every_token(spark, docs, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts with the string of an added token.
+    marked = [(200, "one<|endoftext|> two", "s1", None), (201, "<|endoftext|><|endoftext|>\n<|endoftext", "s1", None)]
+    rows, docs = rows + marked, docs.unionByName(spark.createDataFrame(marked, SCHEMA))
     pieces, sequences = {}, {}
     for r in packing.pack_documents(docs, RANKS).collect():
         assert len(r.ids) == 4 * r.length
