@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from playmart.llm.scratch import stored
-from playmart.llm.texthash import Texts, slices
+from playmart.llm.texthash import Texts, mixed, slices
 
 #: Bytes of the gram that anchors a string: the one with the smallest hash in it.
 GRAM = 24
 #: Pieces are merged in batches of about this many bytes, from shards of SHARD bytes.
 BATCH, SHARD = 200_000, 20_000
+#: The strings of an anchor with more different pieces than this are compared one by one.
+CROWDED = 1_000
 NULL_ID = -(1 << 63)
 
 
@@ -65,6 +67,31 @@ def _pieces(length: int):
     return cut
 
 
+def _strings(length: int):
+    """Every string of the pieces as a piece of its own, with its content as anchor."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bytes"):
+            texts = Texts(batch.column(3))
+            count = np.diff(texts.at) - length + 1
+            piece = np.repeat(np.arange(len(count)), count)
+            within = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
+            first = texts.at[piece] + within
+            content = texts.hashes(first, first + length)
+            doc, start = _field(batch, "doc_id")[piece], _field(batch, "start")[piece] + within
+            # Of equal strings in this batch only the first can be new; the rest go to any task.
+            order = np.lexsort((start, doc, content))
+            content, doc, start = content[order], doc[order], start[order]
+            new = np.ones(len(order), bool)
+            new[1:] = content[1:] != content[:-1]
+            head = np.flatnonzero(new)[np.cumsum(new) - 1]
+            repeat = (doc != doc[head]) | (start != start[head])
+            key = np.where(repeat, mixed(content + doc.view(np.uint64)), content)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
+                 pa.array(np.ones(len(order), np.int16)), pa.array(repeat)], names=["anchor", "content", "doc_id", "start", "strings", "repeat"])
+    return cut
+
+
 def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From pieces sorted by anchor, content and place: repeats of a whole piece, and
     the first of each content where an anchor has several contents (repeat = false)."""
@@ -209,19 +236,36 @@ def _merged(length: int):
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Places (doc_id, start, strings) where ``strings`` byte strings of ``length`` in
     a row, from byte ``start`` on, also start earlier: in a document with a
-    smaller doc_id, or further left in the same one.  Null ids come first."""
+    smaller doc_id, or further left in the same one.  Null ids come first.
+
+    The edges of a passage that many documents share are many different pieces with
+    one anchor.  Strings of such pieces are dealt out by their own hashes, so that no
+    task has to hold them all."""
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), "text")
     pieces = texts.mapInArrow(_pieces(length), "anchor long, content long, doc_id long, start int, strings short, repeat boolean")
-    found = stored(pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
-                   .mapInArrow(_sorted_out, pieces.schema), "repeat-pieces")
-    wanted = found.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("pieces"))
-    cut = (texts.join(wanted, "doc_id").withColumn("bytes", F.col("text").cast("binary"))
-           .select("doc_id", F.explode("pieces").alias("p"), "bytes")
-           .select("p.anchor", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes"))
-           .where(F.octet_length("bytes") >= length))
-    compared = (cut.repartition("anchor").sortWithinPartitions("anchor")
+
+    def sorted_out(pieces: DataFrame) -> DataFrame:
+        return (pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
+                .mapInArrow(_sorted_out, pieces.schema))
+
+    def with_bytes(pieces: DataFrame) -> DataFrame:
+        wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("pieces"))
+        return (texts.join(wanted, "doc_id").withColumn("bytes", F.col("text").cast("binary"))
+                .select("doc_id", F.explode("pieces").alias("p"), "bytes")
+                .select("p.anchor", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes"))
+                .where(F.octet_length("bytes") >= length))
+
+    found = stored(sorted_out(pieces), "repeat-pieces")
+    repeats, different = found.where("repeat"), found.where("not repeat")
+    crowded = stored(different.groupBy("anchor").agg(F.count("*").alias("pieces"))
+                     .where(F.col("pieces") > CROWDED).select("anchor"), "repeat-crowded")
+    if not crowded.isEmpty():
+        single = with_bytes(different.join(crowded, "anchor", "left_semi")).mapInArrow(_strings(length), pieces.schema)
+        repeats = repeats.unionByName(sorted_out(single).where("repeat"))
+        different = different.join(crowded, "anchor", "left_anti")
+    compared = (with_bytes(different).repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_merged(length), "doc_id long, start int, strings int"))
-    return found.where("repeat").select("doc_id", "start", F.col("strings").cast("int")).unionByName(compared)
+    return repeats.select("doc_id", "start", F.col("strings").cast("int")).unionByName(compared)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

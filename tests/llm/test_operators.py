@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -86,7 +87,9 @@ def test_mix_reaches_its_targets(docs, rows):
     assert all(abs(taken[s] - target[s]) < 250 for s in sizes)
 
 
-def test_repeated_strings_are_removed(docs, rows):
+@pytest.mark.parametrize("crowded", [1, 1000])
+def test_repeated_strings_are_removed(docs, rows, monkeypatch, crowded):
+    monkeypatch.setattr(substrings, "CROWDED", crowded)
     seen, expected = set(), {}
     for doc, text, *_ in sorted(rows):
         data = (text or "").encode()
@@ -101,6 +104,22 @@ def test_repeated_strings_are_removed(docs, rows):
     assert got == expected and any(runs for _, runs, _ in got.values())
 
 
+def test_a_passage_in_many_documents_spreads_over_tasks(spark, monkeypatch):
+    def bounded(length, merged=substrings._merged):
+        def merge(batches):
+            batches = list(batches)
+            anchors = Counter(key for batch in batches for key in batch.column(0).to_pylist())
+            assert max(anchors.values(), default=0) <= 1000
+            return merged(length)(iter(batches))
+        return merge
+
+    monkeypatch.setattr(substrings, "_merged", bounded)
+    passage = words(999, 60)
+    texts = [(k, f"{words(k, 30)}\n{passage}\n{words(-k - 1, 30)}") for k in range(1500)]
+    got = substrings.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all((passage.encode() in bytes(r.kept)) == (r.doc_id == 0) and len(r.spans) == (r.doc_id > 0) for r in got)
+
+
 @pytest.mark.parametrize("leaf", [2, 1000])
 def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch, leaf):
     monkeypatch.setattr(near_duplicates, "LEAF", leaf)
