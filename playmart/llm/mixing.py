@@ -61,11 +61,17 @@ def _leaf(rank: Column, tokens: int, depth: int) -> Column:
 
 
 def _fill(rows: Column, wanted: Column) -> Column:
-    """Draws of the rows (draw, size) that fit into ``wanted`` words, tried in order."""
-    start = F.struct(wanted.cast("double").alias("room"), F.array().cast("array<long>").alias("draws"))
-    take = lambda at, row: F.when(row["size"] / 2 <= at["room"], F.struct(
-        (at["room"] - row["size"]).alias("room"), F.array_append(at["draws"], row["_draw"]).alias("draws"))).otherwise(at)
-    return F.aggregate(rows, start, take, lambda at: at["draws"])
+    """Places (block, draw) of the rows that fill ``wanted`` words: tried in order,
+    each is taken if it fits.  The smallest one left over follows if that comes closer."""
+    start = F.struct(wanted.cast("double").alias("room"), F.array().cast("array<struct<block: long, draw: long>>").alias("taken"),
+                     F.lit(None).cast("struct<size: long, block: long, draw: long>").alias("over"))
+    place = lambda row: F.struct(row["block"].alias("block"), row["draw"].alias("draw"))
+    step = lambda at, row: F.when(row["size"] <= at["room"], F.struct(
+        (at["room"] - row["size"]).alias("room"), F.array_append(at["taken"], place(row)).alias("taken"), at["over"].alias("over"))
+    ).otherwise(F.struct(at["room"].alias("room"), at["taken"].alias("taken"), F.least(at["over"], F.struct(
+        row["size"].alias("size"), row["block"].alias("block"), row["draw"].alias("draw"))).alias("over")))
+    return F.aggregate(rows, start, step, lambda at: F.when(
+        at["over"]["size"] / 2 <= at["room"], F.array_append(at["taken"], place(at["over"]))).otherwise(at["taken"]))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
@@ -76,8 +82,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     The mix holds ``share`` times all words, divided among sources by
     ``source_targets``.  Each source's rows are dealt at random into blocks of
     about ``block_words``.  Whole passes over a source and then blocks in random
-    order make up its exact quota; of the last block, rows in random order are
-    taken while they fit, which brings the source near its target.  Splitting trees share the blocks of all
+    order make up its exact quota.  Of the next blocks, as many as it takes, rows in
+    random order are taken if they fit, which brings the source within an ordinary
+    row of its target: half of a source's words stand in rows no longer than that.  Splitting trees share the blocks of all
     sources among output shards of about ``shard_words``, so each shard has
     nearly the whole mix's proportions and no block copy goes to two shards.
 
@@ -88,10 +95,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     give the same mix, however it is partitioned.
     """
     named = docs.drop("size", "source_size", "target", "copies", "shards", "_draw", "_block", "_blocks",
-                      "_passes", "_rest", "_cut", "_extra", "_all_shards")
+                      "_passes", "_rest", "_cut", "_extra", "_all_shards", "_ordinary")
     drawn = named.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     thin = stored(drawn.select("source", "_draw", word_count(F.col("text")).alias("size")), "mix-sizes")
-    sizes = thin.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    sizes = thin.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"),
+                                         F.percentile("size", 0.5, F.col("size")).alias("_ordinary"))
     passes = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(1.0))
     sources = stored(
         source_targets(sizes, weights, share, max_repeat)
@@ -106,23 +114,33 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
         return (rows.join(known, rows["source"].eqNullSafe(known["_source"])).drop("_source")
                 .withColumn("_block", F.pmod(F.shiftrightunsigned("_draw", 20), F.col("_blocks"))))
 
-    # Which blocks make up the part of a pass, and where the last one is cut.
+    # Which blocks make up the part of a pass, and which have rows to fill the rest: from
+    # the first that is too large on, until their ordinary rows alone would do.
     blocks = with_source(thin).groupBy("source", "_block").agg(
-        F.sum("size").alias("words"), F.first("_passes").alias("_passes"), F.first("_rest").alias("_rest"))
+        F.sum("size").alias("words"), F.first("_passes").alias("_passes"), F.first("_rest").alias("_rest"),
+        F.sum(F.when(F.col("size") <= F.col("_ordinary"), F.col("size")).otherwise(0)).alias("_fillers"))
     order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "_block"), "_block")
+    source = Window.partitionBy("source")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     blocks = stored(blocks.withColumn("_before", F.sum("words").over(running) - F.col("words"))
                     .withColumn("_extra", F.col("_before") + F.col("words") <= F.col("_rest"))
-                    .withColumn("_is_cut", ~F.col("_extra") & (F.col("_before") < F.col("_rest"))), "mix-blocks")
+                    .withColumn("_wanted", F.col("_rest") - F.sum(F.when(F.col("_extra"), F.col("words")).otherwise(0)).over(source))
+                    .withColumn("_fillers", F.when(F.col("_extra"), 0).otherwise(F.col("_fillers")))
+                    .withColumn("_is_cut", ~F.col("_extra") & (F.sum("_fillers").over(running) - F.col("_fillers") < F.col("_wanted")))
+                    .withColumn("_scarce", F.sum("_fillers").over(source) < F.col("_wanted")), "mix-blocks")
     cut = blocks.where("_is_cut").select(F.col("source").alias("_source"), F.col("_block").alias("_cut_block"),
-                                         (F.col("_rest") - F.col("_before")).alias("_wanted"))
+                                         "_wanted", "_before", "_scarce")
     members = with_source(thin.where("size > 0"))
     cuts = (members.join(cut, members["source"].eqNullSafe(cut["_source"])
                          & (members["_block"] == cut["_cut_block"]))
-            .groupBy("_source", "_cut_block", "_wanted", "_draw").agg(F.sum("size").alias("size"))
-            .groupBy("_source", "_cut_block", "_wanted")
-            .agg(F.array_sort(F.collect_list(F.struct("_draw", "size"))).alias("rows"))
-            .select("_source", "_cut_block", _fill(F.col("rows"), F.col("_wanted")).alias("_cut")))
+            .groupBy("_source", "_cut_block", "_wanted", "_before", "_scarce", "_ordinary", "_draw").agg(F.sum("size").alias("size"))
+            # Where ordinary rows cannot fill the rest alone, longer ones come first.
+            .withColumn("late", ~F.col("_scarce") | (F.col("size") <= F.col("_ordinary")))
+            .groupBy("_source", "_wanted")
+            .agg(F.array_sort(F.collect_list(F.struct("late", "_before", F.col("_cut_block").alias("block"),
+                                                      F.col("_draw").alias("draw"), "size"))).alias("rows"))
+            .select("_source", F.inline(_fill(F.col("rows"), F.col("_wanted"))))
+            .groupBy("_source", F.col("block").alias("_cut_block")).agg(F.collect_list("draw").alias("_cut")))
 
     # One token for each block copy, permuted and sent down the tree.
     copies = F.col("_passes") + (F.col("_extra") | F.col("_is_cut")).cast("int")

@@ -87,6 +87,13 @@ def test_mix_reaches_its_targets(docs, rows):
     assert all(abs(taken[s] - target[s]) < 250 for s in sizes)
 
 
+def test_mix_fills_up_around_a_long_document(spark):
+    rows = [(1000 * s + k, "w " * (2000 if k == 0 else 10), f"s{s:02}") for s in range(40) for k in range(601)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_words=1000)
+    missed = got.groupBy("source").agg((F.sum(F.col("size") * F.col("copies")) - F.first("target")).alias("by")).collect()
+    assert len(missed) == 40 and max(abs(r.by) for r in missed) <= 10
+
+
 @pytest.mark.parametrize("crowded", [1, 1000])
 def test_repeated_strings_are_removed(docs, rows, monkeypatch, crowded):
     monkeypatch.setattr(substrings, "CROWDED", crowded)
