@@ -80,16 +80,19 @@ def transition_rank(staged_events: DataFrame, damping: float = 0.85, tol: float
         F.col("node").alias("artist"), "rank", F.coalesce("n_in", F.lit(0)).cast("long").alias("n_in"))
 
 
-def label_propagation(edges: DataFrame, nodes: DataFrame, max_iter: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, nodes: DataFrame, max_iter: int = 200) -> DataFrame:
     """Communities by label propagation on an undirected weighted graph
     (edges a, b, w; nodes node).  Each round every node takes the label with
     the largest total edge weight among its neighbours, the smallest label on
-    ties; nodes without edges keep their own.  Stops when no label changes."""
+    ties; nodes without edges keep their own.  Neighbours that change together
+    can swap labels for ever, so after a few rounds only half of the nodes,
+    drawn anew each time, may change.  Stops when no node wants another label;
+    fails if ``max_iter`` rounds are not enough."""
     checkpoint_dir(edges.sparkSession)
     both = edges.select("a", "b", "w").unionByName(
         edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w")).checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    for i in range(max_iter):
         votes = both.join(labels, both["b"] == labels["node"]).groupBy("a", "label") \
             .agg(F.sum("w").alias("_w"))
         best = votes.groupBy("a").agg(F.min(F.struct((-F.col("_w")).alias("nw"), F.col("label"))).alias("_b"))
@@ -97,9 +100,12 @@ def label_propagation(edges: DataFrame, nodes: DataFrame, max_iter: int = 20) ->
             "node", F.coalesce(F.col("_b.label"), F.col("label")).alias("label"),
             F.col("label").alias("_old")).checkpoint()
         changed = new.where(F.col("label") != F.col("_old")).count()
-        labels = new.select("node", "label")
         if changed == 0:
             break
+        may_change = F.lit(True) if i < 5 else F.xxhash64(F.lit(i), "node") % 2 == 0
+        labels = new.select("node", F.when(may_change, F.col("label")).otherwise(F.col("_old")).alias("label"))
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("artist_id"),
                                               F.col("label").alias("community"), "community_size")
@@ -134,14 +140,31 @@ def similar_pairs(signatures: DataFrame, key: str, bands: int = 16, threshold: f
     return cand.select("a", "b", "shared_bands", est.alias("est_jaccard")).where(F.col("est_jaccard") >= threshold)
 
 
-def similar_artists(fact: DataFrame, num_hashes: int = 96, bands: int = 32, threshold: float = 0.5,
-                    min_listeners: int = 5) -> DataFrame:
+def similar_artists(fact: DataFrame, num_hashes: int = 96, bands: int = 32, threshold: float = 0.5) -> DataFrame:
     """Artist pairs with overlapping listener sets, by MinHash LSH instead of
     comparing all pairs.  Bands of three hashes find 98% of the pairs at the
-    threshold.  Artists with fewer than ``min_listeners`` listeners
-    are left out (their Jaccard estimates are too coarse to rank)."""
-    sigs = minhash_signatures(user_artist_pairs(fact), "artist_id", "user_id", num_hashes) \
-        .where(F.col("n_members") >= min_listeners)
-    pairs = similar_pairs(sigs, "artist_id", bands, threshold)
-    return pairs.select(F.col("a").alias("artist_a"), F.col("b").alias("artist_b"), "est_jaccard",
-                        "shared_bands")
+    threshold.  Artists with equal listener sets are compared as one.  Sets of
+    at most ``num_hashes`` listeners are compared exactly, larger ones by
+    their signatures."""
+    checkpoint_dir(fact.sparkSession)
+    listeners = user_artist_pairs(fact).checkpoint()
+    whole = listeners.groupBy("artist_id").agg(F.bit_xor(F.xxhash64("user_id")).alias("_set"))
+    sigs = minhash_signatures(listeners, "artist_id", "user_id", num_hashes).join(whole, "artist_id").checkpoint()
+    groups = sigs.groupBy("_set", "n_members", "sig").agg(F.min("artist_id").alias("first"), F.count(F.lit(1)).alias("_n")).checkpoint()
+    members = sigs.join(groups, ["_set", "n_members", "sig"]).select("first", "artist_id")
+    small = listeners.join(groups.where(F.col("n_members") <= num_hashes), F.col("artist_id") == F.col("first"), "left_semi") \
+        .groupBy("artist_id").agg(F.collect_list("user_id").alias("_users")).checkpoint()
+    pairs = similar_pairs(groups, "first", bands, threshold=0.0) \
+        .join(small.select(F.col("artist_id").alias("a"), F.col("_users").alias("_users_a")), "a", "left") \
+        .join(small.select(F.col("artist_id").alias("b"), F.col("_users").alias("_users_b")), "b", "left")
+    exact = F.size(F.array_intersect("_users_a", "_users_b")) / F.size(F.array_union("_users_a", "_users_b"))
+    both = F.col("_users_a").isNotNull() & F.col("_users_b").isNotNull()
+    pairs = pairs.select("a", "b", F.when(both, exact).otherwise(F.col("est_jaccard")).alias("est_jaccard"), "shared_bands") \
+        .where(F.col("est_jaccard") >= threshold)
+    equal = groups.where(F.col("_n") > 1).select(F.col("first").alias("a"), F.col("first").alias("b"), F.lit(1.0).alias("est_jaccard"),
+                                                 F.lit(bands).cast("long").alias("shared_bands"))
+    each = pairs.unionByName(equal) \
+        .join(members.select(F.col("first").alias("a"), F.col("artist_id").alias("x")), "a") \
+        .join(members.select(F.col("first").alias("b"), F.col("artist_id").alias("y")), "b") \
+        .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
+    return each.select(F.least("x", "y").alias("artist_a"), F.greatest("x", "y").alias("artist_b"), "est_jaccard", "shared_bands")

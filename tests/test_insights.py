@@ -53,6 +53,22 @@ def test_label_propagation_on_two_cliques(spark):
     assert got["a"] != got["x"] and got["q"] == "q"
 
 
+def test_label_propagation_settles_or_fails(spark):
+    # Made-up graph: a lone pair, whose nodes would swap labels for ever.
+    edges = spark.createDataFrame([("a", "b", 1.0)], "a string, b string, w double")
+    nodes = spark.createDataFrame([("a",), ("b",)], "node string")
+    assert len({r["community"] for r in graph.label_propagation(edges, nodes).collect()}) == 1
+    with pytest.raises(RuntimeError):
+        graph.label_propagation(edges, nodes, max_iter=3)
+
+
+def test_similar_artists_with_few_listeners(spark):
+    # Made-up plays: A and B share their only listener, C has one more, D another.
+    fact = spark.createDataFrame([("A", 1), ("B", 1), ("C", 1), ("C", 2), ("D", 3)], "artist_id string, user_id int")
+    got = {(r["artist_a"], r["artist_b"]): r["est_jaccard"] for r in graph.similar_artists(fact).collect()}
+    assert got == {("A", "B"): 1.0, ("A", "C"): 0.5, ("B", "C"): 0.5}
+
+
 def test_minhash_finds_identical_sets_only(spark):
     # Made-up listener sets: two identical, one disjoint.
     rows = [("A", u) for u in range(40)] + [("B", u) for u in range(40)] + [("C", u) for u in range(100, 140)]
@@ -160,8 +176,7 @@ def test_similar_artists_recall_against_exact_jaccard(spark):
     sets: dict = {}
     for u, a in rows:
         sets.setdefault(a, set()).add(u)
-    big = {a: s for a, s in sets.items() if len(s) >= 5}
-    exact = {(a, b): len(big[a] & big[b]) / len(big[a] | big[b]) for a, b in combinations(sorted(big), 2)}
+    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
     got = {(r["artist_a"], r["artist_b"]): r["est_jaccard"] for r in insights.approx_similar_artists(spark, d).collect()}
     strong = [p for p, j in exact.items() if j >= 0.8]
     assert all(p in got for p in strong)
