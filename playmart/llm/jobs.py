@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from playmart.llm import line_dedup, mixing, near_duplicates, packing, quality, substrings, toxicity, warc
+from playmart.llm import (decontamination, line_dedup, mixing, near_duplicates, packing, quality, resampling, substrings, toxicity,
+                          warc)
 from playmart.session import scratch_path
 
 
@@ -75,3 +76,25 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda urn: F.regexp_extract(urn, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return records.select(page(F.col("record_id")).alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
                           "payload_digest", "record_type", page(F.col("refers_to")).alias("refers_to"))
+
+
+def resample_toward_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for likeness to the benchmark texts."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is in the benchmark word for word, and which items."""
+    found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Counts and digests of the periodic runs of documents (see ``periodic.collapse_runs``)."""
+    longest = F.get(F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period")))), F.lit(0))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapsed.withColumn("_run", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("_run.start").alias("start"), (-F.col("_run.less")).alias("length"),
+        F.col("_run.period").alias("period"), F.floor(F.lit(-1000) * F.col("_run.less") / F.col("_run.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
