@@ -14,6 +14,8 @@ from playmart.llm.scratch import stored
 
 #: What stands between words, once A-Z are lower-case: ASCII that is no letter or digit.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Most rows of the broadcast that tells which texts may hold an item.
+KEY_BUCKETS = 1 << 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -43,11 +45,18 @@ def positional_index(docs: DataFrame, items: DataFrame) -> DataFrame:
     return stored(words.join(vocabulary, "term").select("term", "key", "at"), "leak-postings")
 
 
-def _by_rarity(places: DataFrame, postings: DataFrame, *phrase: str) -> DataFrame:
-    """``places`` (phrase columns, offset, term) with ``rarity``: 1 for the phrase's rarest word."""
+def _counted(items: DataFrame, postings: DataFrame) -> DataFrame:
+    """(item, size, offset, term, n): the places of each item with how often their words stand in the texts."""
     counts = postings.groupBy("term").agg(F.count("*").alias("n"))
-    order = Window.partitionBy(*phrase).orderBy(F.coalesce("n", F.lit(0)), "offset")
-    return places.join(counts, "term", "left").withColumn("rarity", F.row_number().over(order))
+    places = items.select("item", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
+    return places.join(counts, "term", "left").select("item", "size", "offset", "term", F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def _rarest(places: DataFrame, n: int, *phrase: str) -> DataFrame:
+    """(item, offset, term): the ``n`` rarest words of each phrase."""
+    order = Window.partitionBy(*phrase).orderBy("n", "offset")
+    rare = places.withColumn("rarity", F.row_number().over(order)).where(F.col("rarity") <= n)
+    return stored(rare.select("item", "offset", "term").distinct(), "leak-rarest")
 
 
 def phrase_starts(postings: DataFrame, items: DataFrame, length: int) -> DataFrame:
@@ -58,11 +67,9 @@ def phrase_starts(postings: DataFrame, items: DataFrame, length: int) -> DataFra
     whole phrase is missed.  Where an item's start is not in the text, ``start``
     is negative.
     """
-    last = F.greatest(F.size("terms") - length, F.lit(0))
-    phrases = items.select("item", "terms", F.explode(F.sequence(F.lit(0), last)).alias("first"))
-    places = phrases.select("item", "first", F.posexplode(F.slice("terms", F.col("first") + 1, F.lit(length))).alias("k", "term"))
-    rare = _by_rarity(places.withColumn("offset", F.col("first") + F.col("k")), postings, "item", "first").where("rarity <= 2")
-    rare = stored(rare.select("item", "offset", "term").distinct(), "leak-rarest")
+    last = F.greatest(F.col("size") - length, F.lit(0))
+    phrases = F.sequence(F.greatest(F.col("offset") - length + 1, F.lit(0)), F.least("offset", last))
+    rare = _rarest(_counted(items, postings).withColumn("first", F.explode(phrases)), 2, "item", "first")
     needed = items.select("item", F.least(F.size("terms"), F.lit(2), F.lit(length)).alias("needed"))
     agreed = (postings.join(rare, "term").select("key", "item", (F.col("at") - F.col("offset")).alias("start"), "offset").distinct()
               .groupBy("key", "item", "start").agg(F.count("*").alias("lists")))
@@ -103,18 +110,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> Da
     starts = phrase_starts(positional_index(docs, items), items, length)
     found = (starts.groupBy("key", "item").agg(F.collect_list("start").alias("starts")).join(items, "item")
              .groupBy("key").agg(F.collect_list(F.struct("item_id", "terms", "starts")).alias("found")))
-    whole = docs.withColumn("key", _text_key(docs)).join(stored(found, "leak-places"), "key", "left")
-    # An exact look at the text settles the few places that are left.
+    found = stored(found, "leak-places")
+    docs = docs.withColumn("key", _text_key(docs))
+    # An exact look at the text settles the few places that are left.  Only texts
+    # whose key falls into the bucket of a place are moved to them.
+    bucket = F.pmod("key", F.lit(KEY_BUCKETS))
+    suspects = docs.join(F.broadcast(found.select(bucket.alias("bucket")).distinct()), bucket == F.col("bucket"), "left_semi")
     matches = lambda words: F.filter(F.transform("found", lambda x: F.struct(
         F.coalesce(x["item_id"].cast("string"), F.lit("")).alias("item_id"),
         F.flatten(F.transform(x["starts"], lambda start: _phrases_at(words, x["terms"], start, length))).alias("at"))),
         lambda x: F.size(x["at"]) > 0)
-    matched = whole.withColumn("_matches", F.when(F.col("found").isNotNull(), _once(term_list(F.col("text")), matches)))
+    leaks = (suspects.dropDuplicates(["key", "doc_id"]).join(found, "key")
+             .select("key", F.col("doc_id").alias("leaked"), _once(term_list(F.col("text")), matches).alias("matches"))
+             .select("key", "leaked", F.array_sort(F.array_distinct(F.flatten("matches.at"))).alias("hit_words"),
+                     F.array_sort(F.array_distinct("matches.item_id")).alias("items")))
     count = F.coalesce(F.regexp_count(F.translate("text", UPPER, LOWER), F.lit(SEPARATORS.replace("[", "[^", 1))), F.lit(0))
-    return matched.select(
-        "doc_id", count.cast("long").alias("n_words"),
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten("_matches.at"))), F.array().cast("array<int>")).alias("hit_words"),
-        F.coalesce(F.array_sort(F.array_distinct("_matches.item_id")), F.array().cast("array<string>")).alias("items"))
+    counted = docs.select("doc_id", F.col("key").alias("own_key"), count.cast("long").alias("n_words"))
+    same = (F.col("own_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("leaked"))
+    return counted.join(leaks, same, "left").select(
+        "doc_id", "n_words", F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def near_matches(docs: DataFrame, benchmark: DataFrame, n_rarest: int = 8, needed: int = 6, slack: int = 5) -> DataFrame:
@@ -130,8 +145,7 @@ def near_matches(docs: DataFrame, benchmark: DataFrame, n_rarest: int = 8, neede
     docs = docs.select("doc_id", "text")
     items = item_terms(benchmark)
     postings = positional_index(docs, items)
-    places = items.select("item", F.posexplode("terms").alias("offset", "term"))
-    rare = stored(_by_rarity(places, postings, "item").where(F.col("rarity") <= n_rarest).select("item", "offset", "term"), "leak-rarest")
+    rare = _rarest(_counted(items, postings), n_rarest, "item")
     implied = postings.join(rare, "term").select("key", "item", "offset", (F.col("at") - F.col("offset")).alias("start")).distinct()
     nearby = Window.partitionBy("key", "item").orderBy("start").rangeBetween(0, slack)
     agreed = implied.withColumn("n_near", F.size(F.collect_set("offset").over(nearby)))

@@ -9,13 +9,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from playmart.llm.texthash import SLICE_BYTES, Texts
 
 #: A paragraph's vector has EXACT lanes modulo 2**64 from a digest of its bytes,
 #: and NEAR lanes modulo 2**16 that its word triples each move up or down by one.
 EXACT, NEAR = 8, 512
+#: Rows compared at a time.
+BATCH = 256
 
 
 def _vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +53,14 @@ def _unpacked(prints: pd.Series) -> tuple[np.ndarray, np.ndarray]:
             np.ascontiguousarray(rows[:, 8 * EXACT:]).view("<u2"))
 
 
+def _alike(x: np.ndarray, p: np.ndarray, y: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Likeness of the vectors (x, p) to (y, q), row by row."""
+    p, q = p.view(np.int16).astype(np.float64), q.view(np.int16).astype(np.float64)
+    scale = (p * p).sum(1) + (q * q).sum(1)
+    near = np.clip(1 - ((p - q) ** 2).sum(1) / np.maximum(scale, 1), 0, 1)
+    return np.where((x == y).all(1), 1.0, np.where(scale > 0, near, 0.0))
+
+
 def _fingerprints(texts: pd.Series) -> pd.Series:
     out: list[str] = []
     sizes = texts.map(lambda text: len(text or "")).cumsum() // SLICE_BYTES
@@ -96,10 +106,30 @@ def likeness(first: Column, second: Column) -> Column:
     def compute(a: pd.Series, b: pd.Series) -> pd.Series:
         out, both = np.full(len(a), np.nan), (a.notna() & b.notna()).to_numpy()
         if both.any():
-            (x, p), (y, q) = _unpacked(a[both]), _unpacked(b[both])
-            p, q = p.view(np.int16).astype(np.float64), q.view(np.int16).astype(np.float64)
-            scale = (p * p).sum(1) + (q * q).sum(1)
-            near = np.clip(1 - ((p - q) ** 2).sum(1) / np.maximum(scale, 1), 0, 1)
-            out[both] = np.where((x == y).all(1), 1.0, np.where(scale > 0, near, 0.0))
+            out[both] = _alike(*_unpacked(a[both]), *_unpacked(b[both]))
         return pd.Series(out)
     return F.nanvl(compute(first, second), F.lit(None).cast("double"))
+
+
+def compare_versions(versions: DataFrame) -> DataFrame:
+    """Fingerprints of each ``text`` and its ``edited`` version, and how alike ``text`` is to that and to ``next``.
+
+    ``versions`` has doc_id and the three texts, null as empty.  Returns doc_id,
+    n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
+    near_next.  One pass over the texts, a few at a time; nothing is shuffled.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), BATCH):
+                part = batch.slice(at, BATCH)
+                text, edited, after = (_vectors(part.column(k).cast(pa.large_binary())) for k in (3, 4, 5))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array(_packed(*text)), pa.array(_packed(*edited)), pa.array(_alike(*text, *edited)),
+                     pa.array(_alike(*text, *after))], names=columns)
+
+    texts = versions.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "next")])
+    digests = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                           "text", "edited", "next")
+    columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    return digests.mapInArrow(compare, f"doc_id {versions.schema['doc_id'].dataType.simpleString()}, n_chars long, edited_sha256 string, "
+                                       "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
