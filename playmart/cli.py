@@ -37,10 +37,9 @@ def _load(spark: SparkSession, args: argparse.Namespace, buckets: int) -> None:
         from playmart.sources.files import read_event_lines, read_json_paths, read_song_files
         create_tables(spark, args.database, buckets)
         run_id = args.run_id or uuid.uuid4().hex
-        etl.write_once(spark, args.database, run_id, "staging_events", lambda: load_event_lines_into(
-            spark, args.database, read_event_lines(spark, args.events), read_json_paths(spark, args.paths)))
-        etl.write_once(spark, args.database, run_id, "staging_songs", lambda: load_song_files_into(
-            spark, args.database, read_song_files(spark, args.songs)))
+        load_event_lines_into(spark, args.database, read_event_lines(spark, args.events),
+                              read_json_paths(spark, args.paths), run_id)
+        load_song_files_into(spark, args.database, read_song_files(spark, args.songs), run_id)
         etl.build_star_schema(spark, args.database, buckets=buckets, run_id=run_id)
 
 

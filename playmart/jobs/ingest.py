@@ -11,7 +11,7 @@ from playmart.jobs.staging import sql_clean_text, BLANK_RE_SQL
 from playmart.operators import star
 from playmart.plans import tables as tables_plan
 from playmart.plans.etl import max_songplay_id
-from playmart.plans.tables import counts_frame, create_tables, qualified, table
+from playmart.plans.tables import counts_frame, create_tables, table
 from playmart.schemas import EVENT_TEXT_COLUMNS, LOAD_ORDER, STAGING_EVENTS, STAGING_SONGS, TABLES
 from playmart.session import fresh_database
 from playmart.sources.json_loader import (event_paths, parse_event_lines_strict, parse_lines,
@@ -22,27 +22,33 @@ BAD_LINES_TABLE = "quarantine_event_lines"
 BAD_FILES_TABLE = "quarantine_song_files"
 
 
-def _quarantine(spark: SparkSession, db: str, name: str, rows: DataFrame) -> None:
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({cols}) USING parquet")
-    rows.write.insertInto(qualified(db, name))
+def _quarantine(spark: SparkSession, db: str, name: str, rows: DataFrame, write_id: str | None) -> None:
+    tables_plan.create_stored(spark, db, name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields))
+    tables_plan.write(rows, db, name, write_id)
 
 
-def load_event_lines_into(spark: SparkSession, db: str, lines: DataFrame, paths: DataFrame) -> None:
+def load_event_lines_into(spark: SparkSession, db: str, lines: DataFrame, paths: DataFrame,
+                          write_id: str | None = None) -> None:
     """Append good lines to staging_events and bad lines to the quarantine.
-    The lines are parsed once and kept for both writes."""
+    The lines are parsed once and kept for both writes.  Under a ``write_id``
+    whose write committed before, nothing is loaded again."""
+    if write_id and tables_plan.has_write(spark, db, "staging_events", write_id):
+        return
     parsed = parse_lines(spread_small_input(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     good, bad = split_parsed_lines(parsed, event_paths(paths))
-    _quarantine(spark, db, BAD_LINES_TABLE, bad)
-    tables_plan.insert_select(good, db, TABLES["staging_events"])
+    _quarantine(spark, db, BAD_LINES_TABLE, bad, write_id)
+    tables_plan.insert_select(good, db, TABLES["staging_events"], write_id)
     parsed.unpersist()
 
 
-def load_song_files_into(spark: SparkSession, db: str, files: DataFrame) -> None:
-    """Append readable catalog files to staging_songs, the rest to the quarantine."""
+def load_song_files_into(spark: SparkSession, db: str, files: DataFrame, write_id: str | None = None) -> None:
+    """Append readable catalog files to staging_songs, the rest to the quarantine;
+    ``write_id`` as for event lines."""
+    if write_id and tables_plan.has_write(spark, db, "staging_songs", write_id):
+        return
     good, bad = parse_song_files(files)
-    _quarantine(spark, db, BAD_FILES_TABLE, bad)
-    tables_plan.insert_select(good, db, TABLES["staging_songs"])
+    _quarantine(spark, db, BAD_FILES_TABLE, bad, write_id)
+    tables_plan.insert_select(good, db, TABLES["staging_songs"], write_id)
 
 
 def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from playmart.sources.tables import log_events, song_records
 SORT_LOOKUP_ARTIST = "ARZZ0HOT7Q1M4D0002"
 
 
-def _loaded(spark: SparkSession, data_dir: str, label: str) -> str:
+def loaded(spark: SparkSession, data_dir: str, label: str) -> str:
     db = fresh_database(spark, label)
     etl.run_etl(spark, db, log_events(spark, data_dir), song_records(spark, data_dir))
     return db
@@ -31,7 +31,7 @@ def _loaded(spark: SparkSession, data_dir: str, label: str) -> str:
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole job into an empty database: rows per table after the run."""
-    db = _loaded(spark, data_dir, "etl")
+    db = loaded(spark, data_dir, "etl")
     return counts_frame(spark, db, LOAD_ORDER)
 
 
@@ -118,7 +118,7 @@ def distribute_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored songplays joined to stored users on user_id; both are bucketed
     by user_id into the same number of buckets, so the join reads co-located
     buckets and shuffles neither table."""
-    db = _loaded(spark, data_dir, "distribute")
+    db = loaded(spark, data_dir, "distribute")
     f = table(spark, db, "songplays").alias("f")
     u = table(spark, db, "users").alias("u")
     j = f.join(u, F.col("f.user_id") == F.col("u.user_id"))
@@ -129,14 +129,14 @@ def distribute_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_key(spark: SparkSession, data_dir: str, artist: str = SORT_LOOKUP_ARTIST) -> DataFrame:
     """Stored songplays rows of one artist; the filter is pushed into the
     scan and skips row groups of the artist-sorted files."""
-    db = _loaded(spark, data_dir, "sorted")
+    db = loaded(spark, data_dir, "sorted")
     return table(spark, db, "songplays").where(F.col("artist_id") == artist)
 
 
 def replicate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored songplays joined to the replicated songs table on song_id; songs
     is broadcast when its stored size is small enough, so the fact stays put."""
-    db = _loaded(spark, data_dir, "replicated")
+    db = loaded(spark, data_dir, "replicated")
     f = table(spark, db, "songplays")
     s = replicated_table(spark, db, "songs")
     return f.join(s, "song_id").select("songplay_id", "song_id", "title", "year", "user_id", "start_time")
@@ -144,13 +144,13 @@ def replicate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and nulls per column of every table the whole job writes."""
-    db = _loaded(spark, data_dir, "validate")
+    db = loaded(spark, data_dir, "validate")
     return quality.validate_tables({n: table(spark, db, n) for n in LOAD_ORDER})
 
 
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact keys checked against the users, songs and artists tables."""
-    db = _loaded(spark, data_dir, "references")
+    db = loaded(spark, data_dir, "references")
     t = {n: table(spark, db, n) for n in ("songplays", "users", "songs", "artists")}
     return quality.check_references(t["songplays"], {
         "user": ("user_id", t["users"], "user_id"),
@@ -161,7 +161,7 @@ def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_artists_by_segment(spark: SparkSession, data_dir: str, segment: str = "gender",
                            k: int = 3) -> DataFrame:
     """Most played artists per audience segment from the stored star schema."""
-    db = _loaded(spark, data_dir, "segments")
+    db = loaded(spark, data_dir, "segments")
     return top_artists(table(spark, db, "songplays"), table(spark, db, "users"),
                table(spark, db, "artists"), segment=segment, k=k)
 
@@ -254,7 +254,7 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     db = fresh_database(spark, "drop")
     create_tables(spark, db)
     tables_plan.insert_select(stage_events(log_events(spark, data_dir)), db, TABLES["staging_events"])
-    before = {n: etl.row_count(spark, db, n) for n in LOAD_ORDER}
+    before = {n: tables_plan.row_count(spark, db, n) for n in LOAD_ORDER}
     existed = {n: spark.catalog.tableExists(f"{db}.{n}") for n in LOAD_ORDER}
     for _ in range(2):
         for n in LOAD_ORDER:
@@ -267,7 +267,7 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A loaded database reset: every table dropped and created again empty,
     with its declared columns."""
-    db = _loaded(spark, data_dir, "reset")
+    db = loaded(spark, data_dir, "reset")
     etl.reset_tables(spark, db)
     specs = spark.createDataFrame([(n, TABLES[n].ddl_columns()) for n in LOAD_ORDER],
                                   "table_name string, columns string")

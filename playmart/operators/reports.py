@@ -251,3 +251,45 @@ def artist_catalog_summary(artists: DataFrame, songs: DataFrame, fact: DataFrame
     return j.select("artist_id", "n_records", F.coalesce("n_songs", zero).alias("n_songs"),
                     F.coalesce("n_plays", zero).alias("n_plays"),
                     F.coalesce("n_users", zero).alias("n_users"))
+
+
+def weekly_chart(fact: DataFrame, songs: DataFrame, places: int = 100) -> DataFrame:
+    """The most played songs of each week (Monday to Sunday), with their history in the chart.
+
+    ``fact`` has start_ts and song_id, ``songs`` song_id and title.  Ties go to
+    the smaller song_id.  prev_rank is the place in the chart of the week before."""
+    plays = fact.where(F.col("start_ts").isNotNull()).groupBy(week_start(F.col("start_ts")).alias("week"), "song_id") \
+        .agg(F.count(F.lit(1)).alias("plays"))
+    by_plays = Window.partitionBy("week").orderBy(F.col("plays").desc(), "song_id")
+    chart = plays.withColumn("rank", F.row_number().over(by_plays).cast("int")).where(F.col("rank") <= places)
+    by_song = Window.partitionBy("song_id").orderBy("week")
+    so_far = by_song.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    week_before = F.lag("week").over(by_song) == F.date_sub("week", 7)
+    history = chart.withColumn("prev_rank", F.when(week_before, F.lag("rank").over(by_song))) \
+        .withColumn("peak_rank", F.min("rank").over(so_far)) \
+        .withColumn("weeks_on_chart", F.count(F.lit(1)).over(so_far).cast("int"))
+    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    return history.join(titles, "song_id", "left").select(
+        "week", "rank", "song_id", "title", "plays", "prev_rank", "peak_rank", "weeks_on_chart")
+
+
+def upgrade_funnel(staged_events: DataFrame) -> DataFrame:
+    """Users per week who saw the upgrade page while free, then submitted it, then used the app as payers.
+
+    Each step counts from its first time after the step before it."""
+    events = staged_events.where(F.col("userID").isNotNull() & F.col("ts").isNotNull()).select("userID", "ts", "page", "level")
+    steps = events.where((F.col("page") == "Upgrade") & (F.col("level") == "free")).groupBy("userID").agg(F.min("ts").alias("seen"))
+    for name, before, condition in (("submitted", "seen", F.col("page") == "Submit Upgrade"), ("paid", "submitted", F.col("level") == "paid")):
+        reached = events.where(condition).join(steps.select("userID", before), "userID").where(F.col("ts") > F.col(before)) \
+            .groupBy("userID").agg(F.min("ts").alias(name))
+        steps = steps.join(reached, "userID", "left")
+    return steps.groupBy(week_start(F.col("seen")).alias("week")).agg(
+        F.count("seen").alias("n_seen"), F.count("submitted").alias("n_submitted"), F.count("paid").alias("n_paid"))
+
+
+def artist_plays_by_decade_and_level(fact: DataFrame, songs: DataFrame) -> DataFrame:
+    """Fact rows per artist, release decade and subscription level.  ``songs`` has one row per song_id."""
+    plays = fact.groupBy("artist_id", "song_id", "level").agg(F.count(F.lit(1)).alias("n"))
+    year = F.nullif(F.col("year"), F.lit(0))
+    return plays.join(songs.select("song_id", "year"), "song_id", "left") \
+        .groupBy("artist_id", (year - year % 10).cast("int").alias("decade"), "level").agg(F.sum("n").alias("n_plays"))

@@ -13,6 +13,8 @@ All steps are narrow projections: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from playmart.functions.text import blanks_as_null, empty_as_null, is_blank, truncate_utf8
@@ -69,8 +71,9 @@ def coerce_events(raw: DataFrame) -> DataFrame:
     return raw.select(*cols)
 
 
-def stage_events(raw: DataFrame, max_bytes: int = TEXT_MAX_BYTES) -> DataFrame:
-    """Raw event records to staging_events rows (one per record, repeats kept).
+def stage_events(raw: DataFrame, max_bytes: int = TEXT_MAX_BYTES, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw event records to staging_events rows (one per record, repeats kept),
+    with the columns ``keep`` of ``raw`` in front.
 
     Blank text is nulled in one projection and cut in the next, so the cut
     refers to a plain column instead of repeating the blank rule."""
@@ -90,7 +93,7 @@ def stage_events(raw: DataFrame, max_bytes: int = TEXT_MAX_BYTES) -> DataFrame:
             cols.append(epoch_millis_to_timestamp(F.col("ts")).alias(name))
         else:
             cols.append(F.col(name).cast("double").alias(name))
-    return blanked.select(*cols)
+    return blanked.select(*keep, *cols)
 
 
 def round_degrees(c: Column) -> Column:

@@ -3,28 +3,24 @@
 ``run_etl`` appends: run it twice without a reset and
 every table grows (staging and users twice, songs/artists/time three times,
 the fact five times).  ``refresh_star_schema`` resets first, so reruns leave
-identical tables.  A ``run_id`` makes a run restartable: each table write is
-logged, and a restarted run skips the writes that committed, also when other
-runs have loaded the same tables in between.
+identical tables.  A ``run_id`` makes a run restartable: it is the id of the
+run's write to each table, so a restarted run skips the writes that committed
+and repeats the one that did not.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.operators import star
 from playmart.operators.staging import stage_events, stage_songs
-from playmart.plans.tables import (DEFAULT_BUCKETS, LOADED_FILES_TABLE, PENDING_FILES_TABLE, PROGRESS_TABLE,
-                                   create_tables, insert_select, qualified, reset_tables, row_count, table)
+from playmart.plans.tables import (DEFAULT_BUCKETS, LOADED_FILES_TABLE, WRITE_ID, create_stored, create_tables, has_write,
+                                   insert_select, reset_tables, rows_of, table, write, writes)
 from playmart.schemas import LOAD_ORDER, TABLES
 from playmart.sources.tables import spread_small_input
 
-PROGRESS_COLUMNS = "run_id string, step string, target string, state string, rows_before bigint, at_ns bigint"
-
 
 def max_songplay_id(spark: SparkSession, db: str) -> int:
     """Next free songplay id: one above the stored maximum (single writer)."""
@@ -57,140 +53,77 @@ def _steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
     return steps
 
 
-def _progress(spark: SparkSession, db: str) -> DataFrame:
-    """The log of table writes, created if absent."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, PROGRESS_TABLE)} ({PROGRESS_COLUMNS}) USING parquet")
-    return table(spark, db, PROGRESS_TABLE)
-
-
-def _log(spark: SparkSession, db: str, run_id: str, step: str, target: str, state: str, rows_before: int) -> None:
-    """Append one progress row (the progress table exists once a run started)."""
-    spark.createDataFrame([(run_id, step, target, state, rows_before, time.time_ns())], PROGRESS_COLUMNS) \
-        .write.insertInto(qualified(db, PROGRESS_TABLE))
-
-
-def _committed(spark: SparkSession, db: str, started: Row) -> bool:
-    """Whether the write that the log row ``started`` announces committed.
-
-    Writes are atomic appends by one writer at a time, each logged with its
-    table's size before it.  So a write committed exactly when its table had
-    grown by the time the next write to that table began, or by now if there
-    was none."""
-    following = _progress(spark, db).where(
-        (F.col("target") == started["target"]) & (F.col("state") == "started") & (F.col("at_ns") > started["at_ns"]))
-    size = following.agg(F.min_by("rows_before", "at_ns")).first()[0]
-    return (row_count(spark, db, started["target"]) if size is None else size) > started["rows_before"]
-
-
-def write_once(spark: SparkSession, db: str, run_id: str | None, name: str, write: Callable[[], None]) -> int | None:
-    """Run ``write``, which appends to table ``name`` in one commit, and return the rows added.
-
-    Under a ``run_id`` whose write to this table committed before, nothing is
-    run and None returned.  A write without rows is simply run again."""
-    log = _progress(spark, db)
-    if run_id:
-        tried = log.where((F.col("run_id") == run_id) & (F.col("step") == name)).collect()
-        if any(_committed(spark, db, row) for row in tried):
-            return None
-    before = row_count(spark, db, name)
-    _log(spark, db, run_id or uuid.uuid4().hex, name, name, "started", before)
-    write()
-    return row_count(spark, db, name) - before
-
-
 def run_steps(spark: SparkSession, db: str, raw_events: DataFrame | None,
               raw_songs: DataFrame | None, run_id: str | None = None,
-              stop_after: int | None = None) -> dict[str, int]:
-    """Run the writes in order and return rows appended per table.
+              stop_after: int | None = None) -> dict[str, str]:
+    """Run the writes in order and return the id of each table's write.
 
     With ``run_id`` the run is restartable (committed writes are skipped);
     ``stop_after`` runs only that many of the writes, so a job can be run in
     parts under one run id."""
-    added: dict[str, int] = {}
+    done: dict[str, str] = {}
     for name, build in _steps(spark, db, raw_events, raw_songs)[:stop_after]:
-        rows = write_once(spark, db, run_id, name, lambda: insert_select(build(), db, TABLES[name]))
-        if rows is not None:
-            added[name] = rows
-    return added
+        if not (run_id and has_write(spark, db, name, run_id)):
+            done[name] = insert_select(build(), db, TABLES[name], run_id)
+    return done
+
+
+def rows_added(spark: SparkSession, db: str, done: dict[str, str]) -> dict[str, int]:
+    """Rows that each table got by the writes that ``run_steps`` returned."""
+    return {name: rows_of(spark, db, name, write_id).count() for name, write_id in done.items()}
 
 
 def load_staging(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs: DataFrame,
                  buckets: int | None = DEFAULT_BUCKETS) -> dict[str, int]:
     """Append staged events, then staged songs; rows appended per table."""
     create_tables(spark, db, buckets)
-    return run_steps(spark, db, raw_events, raw_songs, stop_after=2)
+    return rows_added(spark, db, run_steps(spark, db, raw_events, raw_songs, stop_after=2))
 
 
 def build_star_schema(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS,
                       run_id: str | None = None) -> dict[str, int]:
-    """Append songs, artists, time, users and songplays from staging only."""
+    """Append songs, artists, time, users and songplays from staging only; rows appended per table."""
     create_tables(spark, db, buckets)
-    return run_steps(spark, db, None, None, run_id=run_id)
+    return rows_added(spark, db, run_steps(spark, db, None, None, run_id=run_id))
 
 
 def run_etl(spark: SparkSession, db: str, raw_events: DataFrame, raw_songs: DataFrame,
             buckets: int | None = DEFAULT_BUCKETS, run_id: str | None = None,
-            stop_after: int | None = None) -> dict[str, int]:
+            stop_after: int | None = None) -> dict[str, str]:
     """The whole job: staging loads, then the four dimensions and the fact."""
     create_tables(spark, db, buckets)
     return run_steps(spark, db, raw_events, raw_songs, run_id=run_id, stop_after=stop_after)
 
 
 def refresh_star_schema(spark: SparkSession, db: str, raw_events: DataFrame,
-                        raw_songs: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> dict[str, int]:
+                        raw_songs: DataFrame, buckets: int | None = DEFAULT_BUCKETS) -> dict[str, str]:
     """Reset all seven tables, then run the whole job."""
     reset_tables(spark, db, buckets)
     return run_etl(spark, db, raw_events, raw_songs, buckets)
 
 
-def _files_tables(spark: SparkSession, db: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, LOADED_FILES_TABLE)} "
-              f"(batch_file string, run_id string) USING parquet")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, PENDING_FILES_TABLE)} "
-              f"(batch_file string, run_id string) USING parquet")
-
-
-def _settle_pending(spark: SparkSession, db: str) -> None:
-    """Finish or abandon an incremental run that stopped part-way: if its fact
-    append committed, its files join the loaded list."""
-    log = _progress(spark, db).where(F.col("step") == "incremental")
-    settled = log.where(F.col("state") != "started").select("run_id")
-    for started in log.where(F.col("state") == "started").join(settled, "run_id", "left_anti").collect():
-        grew, run_id = _committed(spark, db, started), started["run_id"]
-        if grew:
-            table(spark, db, PENDING_FILES_TABLE).where(F.col("run_id") == run_id) \
-                .write.insertInto(qualified(db, LOADED_FILES_TABLE))
-        _log(spark, db, run_id, "incremental", "songplays", "committed" if grew else "abandoned", started["rows_before"])
-
-
 def load_new_event_files(spark: SparkSession, db: str, raw_events: DataFrame,
                          buckets: int | None = DEFAULT_BUCKETS) -> int:
     """Append the plays of event-log files never loaded before to songplays,
-    with ids above every stored id, and record those files as loaded.
-    Returns the number of fact rows appended; files seen before are skipped
-    even if their rows changed."""
+    with ids above every stored id.  Returns the number of fact rows appended;
+    files seen before are skipped even if their rows changed.
+
+    The files are listed first, under the id of the fact write that is to load
+    them.  A file counts as loaded if that write committed, so a run that
+    stopped in between loses and doubles nothing."""
     create_tables(spark, db, buckets)
-    _files_tables(spark, db)
-    _progress(spark, db)
-    _settle_pending(spark, db)
-    loaded = table(spark, db, LOADED_FILES_TABLE).select("batch_file")
-    new_files = raw_events.select("batch_file").distinct().join(loaded, "batch_file", "left_anti")
-    run_id = uuid.uuid4().hex
-    new_files.select("batch_file", F.lit(run_id).alias("run_id")) \
-        .write.insertInto(qualified(db, PENDING_FILES_TABLE))
-    pending = table(spark, db, PENDING_FILES_TABLE).where(F.col("run_id") == run_id).select("batch_file")
-    if pending.isEmpty():
+    create_stored(spark, db, LOADED_FILES_TABLE, "batch_file string")
+    committed = writes(spark, db, "songplays").select(WRITE_ID).distinct()
+    loaded = writes(spark, db, LOADED_FILES_TABLE).join(committed, WRITE_ID, "left_semi").select("batch_file")
+    files = raw_events.select("batch_file").distinct().join(loaded, "batch_file", "left_anti")
+    write_id = write(files, db, LOADED_FILES_TABLE)
+    new_files = rows_of(spark, db, LOADED_FILES_TABLE, write_id)
+    if new_files.isEmpty():
         return 0
-    new_events = raw_events.join(pending, "batch_file", "left_semi")
-    before = row_count(spark, db, "songplays")
-    _log(spark, db, run_id, "incremental", "songplays", "started", before)
-    fact = star.fact_songplays(stage_events(new_events), table(spark, db, "staging_songs"),
-                               start=max_songplay_id(spark, db))
-    insert_select(fact, db, TABLES["songplays"])
-    table(spark, db, PENDING_FILES_TABLE).where(F.col("run_id") == run_id) \
-        .write.insertInto(qualified(db, LOADED_FILES_TABLE))
-    _log(spark, db, run_id, "incremental", "songplays", "committed", before)
-    return row_count(spark, db, "songplays") - before
+    fact = star.fact_songplays(stage_events(raw_events.join(new_files, "batch_file", "left_semi")),
+                               table(spark, db, "staging_songs"), start=max_songplay_id(spark, db))
+    insert_select(fact, db, TABLES["songplays"], write_id)
+    return rows_added(spark, db, {"songplays": write_id})["songplays"]
 
 
 __all__ = ["LOAD_ORDER", "load_staging", "build_star_schema", "run_etl", "refresh_star_schema",

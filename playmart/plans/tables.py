@@ -1,4 +1,4 @@
-"""Warehouse tables in the Spark catalog: create, drop, append and read.
+"""Warehouse tables in the Spark catalog: create, drop, write and read.
 
 Each table is a managed parquet table in a database.  Layout options from
 ``TableSpec``: ``bucket_by`` stores rows hashed into a fixed number of buckets
@@ -7,12 +7,16 @@ shuffle; ``sort_by`` sorts each bucket file so parquet row-group statistics
 let a lookup skip most of the data; ``replicated`` tables stay unbucketed and
 are broadcast to joins when their stored size is under a limit.
 
-Every write appends in its own job: a failed append leaves the table as it
-was, and earlier tables stay written.
+Every write has an id and fills a partition of its own, ``write_id``.  Spark adds
+a partition to the catalog only after all of its files are in place, so the
+catalog's partitions are exactly the committed writes: a write that stopped
+half-way is never read, and repeating it under its id replaces what it left.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.schemas import LOAD_ORDER, TABLES, TableSpec
@@ -22,8 +26,9 @@ from playmart.schemas import LOAD_ORDER, TABLES, TableSpec
 DEFAULT_BUCKETS: int | None = None
 # Largest stored size of a replicated table that joins broadcast.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-# Logs of what was loaded into the tables; they go when the tables are reset.
-PROGRESS_TABLE, LOADED_FILES_TABLE, PENDING_FILES_TABLE = "etl_progress", "loaded_files", "pending_files"
+# Event-log files by the write that loads them; it goes when the tables are reset.
+LOADED_FILES_TABLE = "loaded_files"
+WRITE_ID = "write_id"
 
 
 def qualified(db: str, name: str) -> str:
@@ -34,6 +39,12 @@ def resolve_buckets(spark: SparkSession, buckets: int | None) -> int:
     return buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def create_stored(spark: SparkSession, db: str, name: str, columns: str, layout: str = "") -> None:
+    """Create table ``name`` with ``columns`` (DDL) if absent, ready for writes with ids."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, name)} ({columns}, {WRITE_ID} string) "
+              f"USING parquet PARTITIONED BY ({WRITE_ID}){layout}")
+
+
 def create_table(spark: SparkSession, db: str, spec: TableSpec,
                  buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Create ``spec`` empty in ``db``; an existing table and its rows stay."""
@@ -42,8 +53,7 @@ def create_table(spark: SparkSession, db: str, spec: TableSpec,
     if spec.bucket_by:
         sort = f" SORTED BY ({spec.sort_by})" if spec.sort_by else ""
         layout = f" CLUSTERED BY ({spec.bucket_by}){sort} INTO {buckets} BUCKETS"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, spec.name)} ({spec.ddl_columns()}) "
-              f"USING parquet{layout}")
+    create_stored(spark, db, spec.name, spec.ddl_columns(), layout)
 
 
 def drop_table(spark: SparkSession, db: str, name: str) -> None:
@@ -62,10 +72,9 @@ def drop_tables(spark: SparkSession, db: str) -> None:
 
 
 def reset_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
-    """Drop all seven tables and the logs of their loads, then create them empty."""
+    """Drop all seven tables and the list of loaded files, then create them empty."""
     drop_tables(spark, db)
-    for log in (PROGRESS_TABLE, LOADED_FILES_TABLE, PENDING_FILES_TABLE):
-        drop_table(spark, db, log)
+    drop_table(spark, db, LOADED_FILES_TABLE)
     create_tables(spark, db, buckets)
 
 
@@ -75,8 +84,28 @@ def bucket_count(spark: SparkSession, db: str, name: str) -> int | None:
     return int(rows[0]["data_type"]) if rows else None
 
 
-def insert_select(df: DataFrame, db: str, spec: TableSpec) -> None:
-    """Append ``df`` to the table, matching its columns to the table's by name.
+def _partition(write_id: str) -> str:
+    text = write_id.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION ({WRITE_ID} = '{text}')"
+
+
+def write(df: DataFrame, db: str, name: str, write_id: str | None = None) -> str:
+    """Add the rows of ``df`` (the table's columns, in order) as one write and return its id.
+
+    A write under an id that the table has already replaces that write.  ``df``
+    may read the same table only if the id is left open."""
+    how, write_id = ("OVERWRITE", write_id) if write_id else ("INTO", uuid.uuid4().hex)
+    df.sparkSession.sql(f"INSERT {how} TABLE {qualified(db, name)} {_partition(write_id)} SELECT * FROM {{rows}}", rows=df)
+    return write_id
+
+
+def has_write(spark: SparkSession, db: str, name: str, write_id: str) -> bool:
+    """Whether the write committed."""
+    return not spark.sql(f"SHOW PARTITIONS {qualified(db, name)} {_partition(write_id)}").isEmpty()
+
+
+def insert_select(df: DataFrame, db: str, spec: TableSpec, write_id: str | None = None) -> str:
+    """Add ``df`` to the table, matching its columns to the table's by name; returns the write's id.
 
     Rows of a bucketed table are first rebalanced on the bucket key into as
     many partitions as buckets, so each task writes whole buckets; adaptive
@@ -86,15 +115,27 @@ def insert_select(df: DataFrame, db: str, spec: TableSpec) -> None:
     if spec.bucket_by:
         n = bucket_count(df.sparkSession, db, spec.name)
         out = out.hint("rebalance", n, spec.bucket_by) if n else out.hint("rebalance", spec.bucket_by)
-    out.write.insertInto(qualified(db, spec.name))
+    return write(out, db, spec.name, write_id)
 
 
-def table(spark: SparkSession, db: str, name: str) -> DataFrame:
-    """Read a stored table.  Its cached file listing is refreshed first: a
-    write from another session (a streaming micro-batch runs in a cloned one)
-    does not invalidate this session's cache."""
+def writes(spark: SparkSession, db: str, name: str) -> DataFrame:
+    """The stored table with the id of the write that each row came with.  The
+    cached file listing is refreshed first: a write from another session (a
+    streaming micro-batch runs in a cloned one) does not invalidate this
+    session's cache.  The filter on the partition column, always true, makes
+    Spark size the table by its files, as joins need it."""
     spark.catalog.refreshTable(qualified(db, name))
-    return spark.table(qualified(db, name))
+    return spark.table(qualified(db, name)).where(F.col(WRITE_ID).isNotNull())
+
+
+def table(spark: SparkSession, db: str, name: str) -> DataFrame:
+    """The rows of a stored table."""
+    return writes(spark, db, name).drop(WRITE_ID)
+
+
+def rows_of(spark: SparkSession, db: str, name: str, write_id: str) -> DataFrame:
+    """The rows of one write."""
+    return writes(spark, db, name).where(F.col(WRITE_ID) == write_id).drop(WRITE_ID)
 
 
 def stored_bytes(spark: SparkSession, db: str, name: str) -> int:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.operators.quality import latest_user_rows
-from playmart.plans.tables import qualified, table
+from playmart.plans.tables import create_stored, rows_of, table, write
 
 CHANGES = "users_current_changes"
 COLUMNS = "user_id int, first_name string, last_name string, gender string, level string, " \
@@ -21,15 +21,9 @@ COLUMNS = "user_id int, first_name string, last_name string, gender string, leve
 ORDER = ["last_ts", "level", "first_name", "last_name", "gender"]
 
 
-def _changes(spark: SparkSession, db: str) -> str:
-    name = qualified(db, CHANGES)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({COLUMNS}) USING parquet")
-    return name
-
-
 def users_current(spark: SparkSession, db: str) -> DataFrame:
     """The current users: each user's latest merged row."""
-    _changes(spark, db)
+    create_stored(spark, db, CHANGES, COLUMNS)
     changes = table(spark, db, CHANGES)
     last = changes.groupBy("user_id").agg(F.max("merge_id").alias("merge_id"))
     return changes.join(last, ["user_id", "merge_id"], "left_semi").drop("merge_id")
@@ -38,7 +32,6 @@ def users_current(spark: SparkSession, db: str) -> DataFrame:
 def merge_latest_users(spark: SparkSession, db: str, staged_events: DataFrame) -> int:
     """Merge one batch of staged events into the current users; returns the
     number of users inserted or updated."""
-    name = _changes(spark, db)
     current = users_current(spark, db)
     merge_id = (table(spark, db, CHANGES).agg(F.max("merge_id")).first()[0] or 0) + 1
     candidates = latest_user_rows(staged_events)
@@ -49,6 +42,4 @@ def merge_latest_users(spark: SparkSession, db: str, staged_events: DataFrame) -
     rows = newer.select("user_id", *[F.col(f"c.{c}").alias(c) for c in
                                      ["first_name", "last_name", "gender", "level", "last_ts"]],
                         F.lit(merge_id).cast("long").alias("merge_id"))
-    before = table(spark, db, CHANGES).count()
-    rows.write.insertInto(name)
-    return table(spark, db, CHANGES).count() - before
+    return rows_of(spark, db, CHANGES, write(rows, db, CHANGES)).count()

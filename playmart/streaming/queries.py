@@ -115,7 +115,7 @@ def users_latest(spark: SparkSession, db: str, events: DataFrame, checkpoint: st
                         F.col("_r.level").alias("level"), F.col("_r.ts").alias("last_ts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_changes(spark, db, "users_latest", batch_id, "users_current_changes", batch)
+        append_changes(spark, db, "users_latest", batch_id, "users_latest_changes", batch)
     return _start(out, "users_latest", checkpoint, handle, mode="update", **kw)
 
 

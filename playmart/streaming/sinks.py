@@ -4,53 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from playmart.plans.tables import qualified
-
-BATCH_LOG = "stream_batch_log"
-
-
-def _log_table(spark: SparkSession, db: str, query: str) -> str:
-    """The write log of one query; each query has its own, so concurrent
-    queries never append to the same table at once."""
-    name = qualified(db, f"{BATCH_LOG}_{query}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (query string, batch_id bigint, target string, "
-              f"state string, rows_before bigint) USING parquet")
-    return name
-
-
-def _log(spark: SparkSession, db: str, query: str, batch_id: int, target: str, state: str,
-         rows_before: int) -> None:
-    spark.createDataFrame([(query, batch_id, target, state, rows_before)],
-                          "query string, batch_id bigint, target string, state string, rows_before bigint") \
-        .write.insertInto(_log_table(spark, db, query))
-
-
-def ensure_table(spark: SparkSession, db: str, target: str, df: DataFrame) -> None:
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(db, target)} ({cols}) USING parquet")
+from playmart.plans.tables import create_stored, has_write, write
 
 
 def append_once(spark: SparkSession, db: str, query: str, batch_id: int, target: str,
                 df: DataFrame) -> None:
-    """Append ``df`` to ``target`` unless this (query, batch, target) write
-    already committed.  A write logged as started committed exactly when the
-    table grew past its logged size (appends are atomic, one writer)."""
+    """Append ``df`` to ``target`` unless this (query, batch) write already committed.
+
+    The write's id names the query and the batch, so a replayed batch finds it
+    without reading the table."""
     spark = df.sparkSession
-    ensure_table(spark, db, target, df)
-    spark.catalog.refreshTable(_log_table(spark, db, query))
-    log = spark.table(_log_table(spark, db, query)).where(
-        (F.col("query") == query) & (F.col("batch_id") == batch_id) & (F.col("target") == target)).collect()
-    if any(r["state"] == "committed" for r in log):
-        return
-    spark.catalog.refreshTable(qualified(db, target))
-    current = spark.table(qualified(db, target)).count()
-    for r in log:
-        if r["state"] == "started" and current > r["rows_before"]:
-            _log(spark, db, query, batch_id, target, "committed", r["rows_before"])
-            return
-    _log(spark, db, query, batch_id, target, "started", current)
-    df.write.insertInto(qualified(db, target))
-    _log(spark, db, query, batch_id, target, "committed", current)
+    create_stored(spark, db, target, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields))
+    write_id = f"{query}-{batch_id}"
+    if not has_write(spark, db, target, write_id):
+        write(df, db, target, write_id)
 
 
 def append_changes(spark: SparkSession, db: str, query: str, batch_id: int, target: str,

@@ -60,7 +60,7 @@ def test_stateful_streams_equal_batch(spark, name):
     if name == "dedup":
         got, want = table(spark, db, "staging_events_distinct"), quality.dedupe_events(spark, d)
     elif name == "users":
-        got = latest_version(table(spark, db, "users_current_changes"), ["user_id"])
+        got = latest_version(table(spark, db, "users_latest_changes"), ["user_id"])
         want = quality.upsert_users_latest(spark, d)
     elif name == "sessions":
         got = latest_version(table(spark, db, "listening_sessions_changes"), ["user_id"])

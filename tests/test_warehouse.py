@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, spark_rows
 from playmart.jobs import star, warehouse
+from playmart.plans.tables import table
+from playmart.schemas import LOAD_ORDER, TABLES
+from playmart.session import fresh_database
+from playmart.sources.tables import log_events, song_records
 
 NAMES = ["run_etl", "load_staging", "build_star_schema", "rerun_etl_without_reset",
          "refresh_star_schema", "resume_etl_after_failure", "create_table", "insert_select",
@@ -67,26 +72,51 @@ def test_fact_key_check_finds_nothing(spark):
     assert check_primary_key(fact, "songplay_id").count() == 0
 
 
-def test_restart_after_a_write_that_committed_unlogged(spark):
+@pytest.fixture(scope="module")
+def clean_run(spark):
+    """The rows of every table after one run without interruption."""
     from playmart.plans import etl
-    from playmart.plans.tables import table
-    from playmart.session import fresh_database
-    from playmart.sources.tables import log_events, song_records
-    d = data_dir("sf0.001")
-    events, songs = log_events(spark, d), song_records(spark, d)
-    clean = fresh_database(spark, "clean")
-    etl.run_etl(spark, clean, events, songs)
-    db = fresh_database(spark, "crash")
-    # A run stopped after three writes, then a fourth write whose append
-    # committed but whose run never went on.
-    etl.run_etl(spark, db, events, songs, run_id="r1", stop_after=3)
-    etl.run_etl(spark, db, events, songs, run_id="r1", stop_after=4)
-    etl.run_etl(spark, db, events, songs, run_id="r1")
-    for name in ["staging_events", "staging_songs", "songs", "artists", "time", "users"]:
-        assert spark_rows(table(spark, db, name)) == spark_rows(table(spark, clean, name))
-    got = table(spark, db, "songplays")
-    assert got.count() == table(spark, clean, "songplays").count()
-    assert got.select("songplay_id").distinct().count() == got.count()
+    db = fresh_database(spark, "clean")
+    etl.run_etl(spark, db, log_events(spark, data_dir("sf0.001")), song_records(spark, data_dir("sf0.001")))
+    return {name: stored_rows(spark, db, name) for name in LOAD_ORDER}
+
+
+def stored_rows(spark, db, name):
+    rows = table(spark, db, name)
+    if name == "songplays":
+        assert rows.select("songplay_id").distinct().count() == rows.count()
+    return spark_rows(rows.drop("songplay_id"))
+
+
+@pytest.mark.parametrize("step", range(7))
+def test_a_retry_gives_one_clean_run(spark, clean_run, step, monkeypatch):
+    """A run stops before, in the middle of and right after its write to one table."""
+    from playmart.plans import etl
+    events, songs = log_events(spark, data_dir("sf0.001")), song_records(spark, data_dir("sf0.001"))
+    db, write = fresh_database(spark, "crash"), etl.insert_select
+
+    def stopping(when):
+        def insert(df, db, spec, write_id=None):
+            if spec.name != LOAD_ORDER[step]:
+                return write(df, db, spec, write_id)
+            if when == "middle":
+                # Some tasks have written their rows when another one fails.
+                failing = F.when(F.spark_partition_id() == 3, F.raise_error(F.lit("lost"))).otherwise(F.col(spec.columns[0]))
+                write(df.repartition(4).withColumn(spec.columns[0], failing), db, spec, write_id)
+            if when == "after":
+                write(df, db, spec, write_id)
+            raise RuntimeError(when)
+        return insert
+
+    for when in ("before", "middle", "after"):
+        monkeypatch.setattr(etl, "insert_select", stopping(when))
+        with pytest.raises(Exception):
+            etl.run_etl(spark, db, events, songs, run_id="it's nightly")
+        assert table(spark, db, LOAD_ORDER[step]).isEmpty() == (when != "after")
+    monkeypatch.setattr(etl, "insert_select", write)
+    for _ in range(2):
+        etl.run_etl(spark, db, events, songs, run_id="it's nightly")
+    assert {name: stored_rows(spark, db, name) for name in LOAD_ORDER} == clean_run
 
 
 def test_play_filter_reaches_the_scan(spark):
@@ -103,22 +133,31 @@ def test_matches_sql_on_odd_rows(spark, name):
     assert_same(getattr(warehouse, name)(spark, d), d, getattr(warehouse, name.upper() + "_SQL"))
 
 
-def test_retry_after_another_run_loses_nothing(spark):
+def test_retry_after_another_run_loses_nothing(spark, clean_run):
     from playmart.plans import etl
-    from playmart.plans.tables import row_count
-    from playmart.schemas import LOAD_ORDER
-    from playmart.session import fresh_database
-    from playmart.sources.tables import log_events, song_records
-    d = data_dir("sf0.001")
-    events, songs = log_events(spark, d), song_records(spark, d)
-    counts = lambda db: {name: row_count(spark, db, name) for name in LOAD_ORDER}
-    db, plain = fresh_database(spark, "retry"), fresh_database(spark, "plain")
-    etl.load_staging(spark, plain, events, songs)
-    once = counts(plain)
-    etl.create_tables(spark, db)
-    # The first run announced its first write and stopped before it.
-    assert etl.write_once(spark, db, "first", "staging_events", lambda: None) == 0
+    events, songs = log_events(spark, data_dir("sf0.001")), song_records(spark, data_dir("sf0.001"))
+    db = fresh_database(spark, "retry")
+    etl.run_etl(spark, db, events, songs, run_id="first", stop_after=1)
     etl.run_etl(spark, db, events, songs, run_id="second", stop_after=2)
     etl.run_etl(spark, db, events, songs, run_id="first", stop_after=2)
     etl.run_etl(spark, db, events, songs, run_id="first", stop_after=2)
-    assert counts(db) == {name: 2 * n for name, n in once.items()}
+    for name in ("staging_events", "staging_songs"):
+        assert table(spark, db, name).count() == 2 * len(clean_run[name])
+
+
+def test_an_incremental_load_that_stopped_is_repeated(spark, monkeypatch):
+    from playmart.plans import etl
+    from playmart.operators.staging import stage_songs
+    d = data_dir("sf0.001")
+    db, write = fresh_database(spark, "increment"), etl.insert_select
+    etl.create_tables(spark, db)
+    write(stage_songs(song_records(spark, d)), db, TABLES["staging_songs"])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(etl, "insert_select", stop)
+    with pytest.raises(RuntimeError):
+        etl.load_new_event_files(spark, db, log_events(spark, d))
+    monkeypatch.setattr(etl, "insert_select", write)
+    assert etl.load_new_event_files(spark, db, log_events(spark, d)) == star.fact_songplays(spark, d).count()
+    assert etl.load_new_event_files(spark, db, log_events(spark, d)) == 0
