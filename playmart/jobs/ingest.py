@@ -14,6 +14,7 @@ from playmart.plans.etl import max_songplay_id
 from playmart.plans.tables import counts_frame, create_tables, table
 from playmart.schemas import EVENT_TEXT_COLUMNS, LOAD_ORDER, STAGING_EVENTS, STAGING_SONGS, TABLES
 from playmart.session import fresh_database
+from playmart.sources.files import describe_json_paths, read_json_paths, read_numbered_lines
 from playmart.sources.json_loader import (event_paths, parse_event_lines_strict, parse_lines,
                                           parse_song_files, parse_song_files_strict, split_parsed_lines)
 from playmart.sources.tables import json_paths, log_lines, song_files, spread_small_input
@@ -78,6 +79,20 @@ def load_event_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, db, "staging_events")
 
 
+def load_log_archive(spark: SparkSession, path: str, paths: DataFrame) -> DataFrame:
+    """One large log file loaded into staging_events by many tasks; its bad lines
+    (line_no, line), numbered from 1 over all lines of the file."""
+    db = fresh_database(spark, "archive")
+    create_tables(spark, db)
+    load_event_lines_into(spark, db, read_numbered_lines(spark, path), paths)
+    return table(spark, db, BAD_LINES_TABLE).select("line_no", "line")
+
+
+def read_paths_file(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON file of paths that an event load is given: which log key fills which column."""
+    return describe_json_paths(read_json_paths(spark, path))
+
+
 def load_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog files matched by key name into staging_songs; the stored rows."""
     db = fresh_database(spark, "songfiles")
@@ -172,3 +187,12 @@ def _song_files_sql() -> str:
 
 
 LOAD_SONG_FILES_SQL = _song_files_sql()
+
+# Bad lines numbered over all files, one after the other.
+LOAD_LOG_ARCHIVE_SQL = (
+    "SELECT n AS line_no, line FROM (SELECT *, row_number() OVER (ORDER BY batch_file, line_no) AS n FROM log_lines) "
+    f"JOIN ({BAD_EVENT_LINES_SQL}) USING (batch_file, line_no, line)")
+
+READ_PATHS_FILE_SQL = (
+    "SELECT position, path, [" + ", ".join(f"'{f.name}'" for f in STAGING_EVENTS.fields) + "][position] AS column_name, "
+    "regexp_extract(path, '[A-Za-z_]+') AS json_key FROM json_paths")

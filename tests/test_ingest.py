@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same, data_dir, spark_rows
 from playmart.jobs import ingest
 from playmart.schemas import STAGING_EVENTS
-from playmart.sources.files import read_event_lines, read_song_files
+from playmart.sources.files import read_event_lines, read_numbered_lines, read_song_files
 from playmart.sources.json_loader import (event_paths, parse_event_lines, parse_event_lines_strict,
                                           parse_song_files)
 from playmart.sources.tables import json_paths
@@ -131,3 +131,24 @@ def test_odd_json_values_load(spark):
     assert spark.range(1).select(longest_value_bytes(value), item_as_text(F.variant_get(value, "$.x", "variant"))).first()[1] is not None
     with pytest.raises(Exception, match="userId is not an int"):
         spark.range(1).select(user_id_from_text(F.lit("39\n"))).collect()
+
+
+def test_numbered_lines_of_a_split_file(spark, tmp_path):
+    # Made-up lines: empty ones, a carriage return inside one, and no line feed at the end.
+    lines = [("x" * (k * 37 % 90)) + ("\r" if k % 7 == 0 else "") for k in range(3000)] + ["end"]
+    (tmp_path / "archive.json").write_bytes("\n".join(lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = read_numbered_lines(spark, str(tmp_path / "archive.json"))
+        rows = sorted((r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == list(enumerate(lines, 1))
+
+
+@pytest.mark.parametrize("text", ['{"jsonpaths": ["$.ts"]}', '["$.ts"]', "no json"])
+def test_paths_file_must_name_every_column(spark, tmp_path, text):
+    # Made-up files that hold no full path list.
+    (tmp_path / "paths.json").write_text(text)
+    with pytest.raises(ValueError):
+        ingest.read_paths_file(spark, str(tmp_path / "paths.json"))
