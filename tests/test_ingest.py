@@ -16,7 +16,7 @@ from playmart.schemas import STAGING_EVENTS
 from playmart.sources.files import read_event_lines, read_numbered_lines, read_song_files
 from playmart.sources.json_loader import (event_paths, parse_event_lines, parse_event_lines_strict,
                                           parse_song_files)
-from playmart.sources.tables import json_paths
+from playmart.sources.tables import json_paths, log_lines, song_files
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -120,7 +120,7 @@ def test_round_trip_through_files(spark):
 
 def test_odd_json_values_load(spark):
     """Made-up feeds: an empty catalog object, empty text for numbers, huge numbers."""
-    from playmart.functions.json import item_as_text, longest_value_bytes
+    from playmart.functions.json import item_as_text, longest_text_bytes
     from playmart.operators.staging import user_id_from_text
     from playmart.sources.json_loader import parse_song_files
 
@@ -128,7 +128,7 @@ def test_odd_json_values_load(spark):
     assert good.count() == 2 and bad.count() == 0
     assert all(r.duration is None for r in good.collect())
     value = F.parse_json(F.lit('{"x": 1e30}'))
-    assert spark.range(1).select(longest_value_bytes(value), item_as_text(F.variant_get(value, "$.x", "variant"))).first()[1] is not None
+    assert spark.range(1).select(longest_text_bytes(value), item_as_text(F.variant_get(value, "$.x", "variant"))).first()[1] is not None
     with pytest.raises(Exception, match="userId is not an int"):
         spark.range(1).select(user_id_from_text(F.lit("39\n"))).collect()
 
@@ -152,3 +152,60 @@ def test_paths_file_must_name_every_column(spark, tmp_path, text):
     (tmp_path / "paths.json").write_text(text)
     with pytest.raises(ValueError):
         ingest.read_paths_file(spark, str(tmp_path / "paths.json"))
+
+
+def _staged(spark, values):
+    """The staged events of made-up lines, each with one key and the JSON text of its value."""
+    lines = spark.createDataFrame([("f", k, f'{{"{key}": {value}}}') for k, (key, value) in enumerate(values)],
+                                  "batch_file string, line_no long, line string")
+    paths = [f"$['{'userId' if f.name == 'userID' else f.name}']" for f in STAGING_EVENTS.fields]
+    return parse_event_lines(lines.coalesce(1), paths)[0].collect()
+
+
+def test_numbers_in_text_columns(spark):
+    texts = {"1e-13": "0.0000000000001", "-2.5e-9": "-0.0000000025", "1.7e12": "1700000000000", "1.2345678e4": "12345.678", "7.0": "7",
+             "7.50": "7.5", "1234567890.125e0": "1234567890.125", "0": "0", "1e30": "1" + "0" * 30, '"1e3"': "1e3", "true": "true"}
+    got = _staged(spark, [("registration", number) for number in texts])
+    assert [r["registration"] for r in got] == list(texts.values())
+
+
+def test_numbers_in_number_columns(spark):
+    got = _staged(spark, [("sessionId", '"12"'), ("length", '"201.30000"'), ("userId", "7.0"), ("ts", "1.7e12")])
+    assert (got[0]["sessionId"], got[1]["length"], got[2]["userID"], got[3]["ts"].year) == (12, 201.3, 7, 2023)
+
+
+@pytest.mark.parametrize("column, value", [("sessionId", "7.9"), ("sessionId", "true"), ("ts", '"0.5"'), ("length", "true"), ("length", '{"a": 1}'),
+                                           ("userId", "7.5")])
+def test_unconvertible_values_fail_the_load(spark, column, value):
+    with pytest.raises(Exception, match="number|not an int"):
+        _staged(spark, [(column, value)])
+
+
+def test_an_object_may_name_a_key_twice(spark):
+    # A made-up line.
+    lines = spark.createDataFrame([("f", 1, '{"song": "a", "song": "b"}')], "batch_file string, line_no long, line string")
+    good, bad = parse_event_lines(lines, [f"$['{f.name}']" for f in STAGING_EVENTS.fields])
+    assert (good.first()["song"], bad.count()) == ("b", 0)
+
+
+def test_texts_of_catalog_files_are_measured_one_by_one(spark):
+    # Made-up catalog files: the limit is 256 bytes for each text, however deep it stands.
+    bodies = {"many": {"extra": {"a": ["x" * 200, "y" * 200], "k" * 300: 1}}, "deep": {"extra": [{"a": "x" * 257}]}, "quotes": {"extra": ['"' * 200]},
+              "flat": {"title": "é" * 129}, "fits": {"title": "é" * 128}, "brackets": {"title": "{" + '"' * 200}}
+    files = spark.createDataFrame([(k, json.dumps(v)) for k, v in bodies.items()], "file_path string, body string")
+    good, bad = parse_song_files(files)
+    assert {r["file_path"] for r in bad.collect()} == {"deep", "flat"} and good.count() == 4
+    with pytest.raises(Exception, match="whole number"):
+        parse_song_files(spark.createDataFrame([("f", '{"year": 2000.7}')], "file_path string, body string"))[0].collect()
+
+
+def test_strict_loaders_take_clean_input(spark):
+    from playmart.sources.json_loader import parse_song_files_strict
+    d = data_dir("sf0.001")
+    lines, paths = log_lines(spark, d), event_paths(json_paths(spark, d))
+    good, bad = parse_event_lines(lines, paths)
+    clean = lines.join(bad, ["batch_file", "line_no"], "left_anti")
+    assert spark_rows(parse_event_lines_strict(clean, paths)) == spark_rows(good)
+    files = song_files(spark, d)
+    good, bad = parse_song_files(files)
+    assert spark_rows(parse_song_files_strict(files.join(bad, "file_path", "left_anti"))) == spark_rows(good)
