@@ -30,7 +30,8 @@ def rendered(role: Column, text: Column) -> Column:
 
 def parsed(formatted: Column) -> Column:
     """The turns of rendered text: role, text and, in characters of the rendered
-    text, ``skip`` and ``take``: how many carry no loss and how many then do.
+    text, ``skip`` and ``take``: how many carry no loss and how many then do.  The
+    next turn's ``skip`` goes on from there, and covers the mark that closes this one.
     A text with a control string in it is not in the grammar and comes back null."""
     inner = F.substring(formatted, F.lit(len(OPEN) + 1), F.length(formatted) - len(OPEN) - len(CLOSE))
 
@@ -42,14 +43,21 @@ def parsed(formatted: Column) -> Column:
                 .when(part.startswith(ASSISTANT), of(F.lit(len(ASSISTANT)), F.lit("assistant")))
                 .otherwise(of(F.length(named) + len(END_ROLE), unescaped(F.substring(named, len(ROLE) + 1, 1 << 30)))))
 
-    def masked(part: Column, got: Column) -> Column:
-        whole = F.length(part) + len(OPEN) + len(CLOSE)
+    def masked(part: Column, i: Column, got: Column) -> Column:
         take = F.when(got["role"] == "assistant", F.length(got["body"])).otherwise(0)
         text = F.when(~F.regexp_like(got["body"], F.lit(_CONTROL)), unescaped(got["body"]))
+        before = F.when(i > 0, len(CLOSE) + len(OPEN)).otherwise(len(OPEN))
         return F.struct(got["role"].alias("role"), text.alias("text"),
-                        (whole - take).alias("skip"), take.alias("take"))
+                        (before + F.length(part) - take).alias("skip"), take.alias("take"))
 
-    return F.transform(F.split(inner, CLOSE + OPEN), lambda part: masked(part, turn(part)))
+    return F.transform(F.split(inner, CLOSE + OPEN), lambda part, i: masked(part, i, turn(part)))
+
+
+def under_loss(formatted: Column, turns: Column) -> Column:
+    """The text of each turn that its mask covers, unescaped; ``turns`` as ``parsed`` gives them."""
+    closed = F.split(F.substring(formatted, F.lit(1), F.length(formatted) - len(CLOSE)), CLOSE + OPEN)
+    covered = lambda part, turn: unescaped(F.substring(part, turn["skip"] + 1, turn["take"]))
+    return F.transform(closed, lambda part, i: covered(F.when(i > 0, F.concat(F.lit(CLOSE + OPEN), part)).otherwise(part), F.get(turns, i)))
 
 
 def format_turn(role: Column, text: Column) -> Column:
@@ -85,9 +93,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and digests of formatted conversations, all read from the parsed turns."""
+    """Counts and digests of formatted conversations, all read back from the formatted text."""
     said = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
-    loss = F.array_join(F.transform(F.filter("turns", lambda x: x["take"] > 0), lambda x: x["text"]), "")
+    loss = F.array_join(under_loss(F.col("formatted"), F.col("turns")), "")
     return formatted.withColumn("_loss", loss).select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
         F.length("_loss").cast("long").alias("loss_chars"), F.sha2(F.col("_loss").cast("binary"), 256).alias("loss_sha256"),

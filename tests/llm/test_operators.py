@@ -249,8 +249,29 @@ def test_chat_escapes_only_conflicts(spark):
         spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert [(t.role, t.text) for t in got[1].turns] == [r[2:] for r in rows[:3]]
     assert "[INST]hi <s</s>" in got[1].formatted and got[1].formatted.count("</s>") == 3
-    start = got[1].turns[0].skip + got[1].turns[1].skip - len("</s>")
-    assert got[1].formatted[start:start + got[1].turns[1].take] == "<\\/s>[\\INST] ok"
+    # The masks follow each other through the formatted text and cover what the assistant says, no more.
+    for row in got.values():
+        at, covered = 0, []
+        for turn in row.turns:
+            at += turn.skip
+            covered.append(row.formatted[at:at + turn.take])
+            at += turn.take
+        assert at + len("</s>") == len(row.formatted)
+        assert covered == (["", "<\\/s>[\\INST] ok", ""] if row.conv_id == 1 else [""])
+
+
+def test_chat_digests_are_read_through_the_mask(spark):
+    # Made-up turns, some with the template's own marks.
+    said = ["</s>[INST] ok [/INST]", "é" * 5, "", "plain", "<\\s>"]
+    rows = [(1, k, ("user", "assistant", "assistant", "tool")[k % 4], text) for k, text in enumerate(said * 4)]
+    schema = "conv_id long, turn long, role string, text string"
+    got = chat.conversation_digests(chat.format_conversations(spark.createDataFrame(rows, schema))).first()
+    loss = "".join(text for _, _, role, text in rows if role == "assistant")
+    turns = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
+    assert (got["n_turns"], got["loss_chars"]) == (len(rows), len(loss))
+    assert got["loss_sha256"] == hashlib.sha256(loss.encode()).hexdigest()
+    assert got["turns_sha256"] == hashlib.sha256(turns.encode()).hexdigest()
+    assert chat.conversation_digests(chat.format_conversations(spark.createDataFrame([], schema))).count() == 0
 
 
 def test_fingerprints_add_up(spark):
