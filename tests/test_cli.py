@@ -27,7 +27,7 @@ def test_cli_resets_a_loaded_database(spark, capsys):
     db = f"cli_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db}")
     create_tables(spark, db, 2)
-    spark.sql(f"INSERT INTO {db}.songs VALUES ('S1', 'S', 'A1', 2000, 9.5)")
+    spark.sql(f"INSERT INTO {db}.songs PARTITION (write_id = 'by hand') VALUES ('S1', 'S', 'A1', 2000, 9.5)")
     assert cli.main(["--database", db, "--buckets", "2", "--reset-only"]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert len(printed) == 7 and set(printed.values()) == {"0"}
