@@ -10,7 +10,7 @@ from playmart.jobs.common import staged_events, staged_plays, staged_songs
 from playmart.jobs.ingest import LOAD_EVENT_LINES_SQL, LOAD_SONG_FILES_SQL
 from playmart.jobs.quality import ARTIST_DIMENSION_COLLAPSED_SQL, SONG_DIMENSION_COLLAPSED_SQL
 from playmart.jobs.staging import BLANK_RE_SQL, STAGE_EVENTS_SQL, STAGE_SONGS_SQL
-from playmart.jobs.star import DIM_SONGS_SQL, FACT_ROWS_SQL, PLAYS_SQL
+from playmart.jobs.star import DIM_SONGS_SQL, FACT_ROWS_SQL, MATCH_PLAYS_TO_SONGS_SQL, PLAYS_SQL
 from playmart.jobs.warehouse import loaded
 from playmart.operators import reports, star
 from playmart.operators.history import with_version
@@ -71,6 +71,11 @@ def artist_plays_by_decade_and_level(spark: SparkSession, data_dir: str) -> Data
                                                     song_dimension_collapsed(star.dim_songs(songs)))
 
 
+def song_skip_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each catalog song is skipped before its end."""
+    return reports.song_skip_rate(staged_plays(spark, data_dir), staged_songs(spark, data_dir))
+
+
 def erase_user(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """The whole load with one user erased again (the smallest id unless given): rows removed and left."""
     db = loaded(spark, data_dir, "erase")
@@ -134,6 +139,13 @@ ARTIST_PLAYS_BY_DECADE_AND_LEVEL_SQL = (
     "SELECT f.artist_id, CAST(nullif(s.year, 0) - nullif(s.year, 0) % 10 AS INTEGER) AS decade, f.level, count(*) AS n_plays "
     f"FROM ({FACT_ROWS_SQL}) f LEFT JOIN ({SONG_DIMENSION_COLLAPSED_SQL}) s USING (song_id) GROUP BY ALL")
 
+SONG_SKIP_RATE_SQL = (
+    f"WITH p AS (SELECT * FROM ({PLAYS_SQL}) WHERE userID IS NOT NULL AND ts IS NOT NULL), "
+    f"l AS (SELECT DISTINCT userID, sessionId, ts, song_id, length FROM ({MATCH_PLAYS_TO_SONGS_SQL}) WHERE userID IS NOT NULL AND ts IS NOT NULL), "
+    "n AS (SELECT l.*, (SELECT min(p.ts) FROM p WHERE p.userID = l.userID AND p.sessionId = l.sessionId AND p.ts > l.ts) AS next_ts FROM l) "
+    "SELECT song_id, count(*) AS n_listens, count(*) FILTER (WHERE epoch_us(next_ts) - epoch_us(ts) < length * 1000000) AS n_skipped, "
+    "n_skipped / n_listens AS skip_rate FROM n WHERE next_ts IS NOT NULL GROUP BY 1")
+
 _USER = f"(SELECT min(userID) FROM ({STAGE_EVENTS_SQL}))"
 _OF_USER = {
     "staging_events": f"SELECT userID AS u FROM ({STAGE_EVENTS_SQL})", "staging_songs": f"SELECT NULL AS u FROM ({STAGE_SONGS_SQL})",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from playmart.functions.time import epoch_micros, epoch_millis_to_timestamp, week_start
 from playmart.operators.sequence import next_values
-from playmart.operators.star import dim_time, song_plays
+from playmart.operators.star import dim_time, match_plays_to_songs, song_plays
 from playmart.session import checkpoint_dir
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -293,3 +293,18 @@ def artist_plays_by_decade_and_level(fact: DataFrame, songs: DataFrame) -> DataF
     year = F.nullif(F.col("year"), F.lit(0))
     return plays.join(songs.select("song_id", "year"), "song_id", "left") \
         .groupBy("artist_id", (year - year % 10).cast("int").alias("decade"), "level").agg(F.sum("n").alias("n_plays"))
+
+
+def song_skip_rate(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """How often listeners start another song before a catalog song has ended.
+
+    A listen ends with the next later play of its user's session, whether or not
+    the catalog has that one; the last of a session does not count, as its end is unknown."""
+    plays = song_plays(staged_events).where(F.col("userID").isNotNull() & F.col("ts").isNotNull())
+    listens = match_plays_to_songs(plays, staged_songs).select("userID", "sessionId", "ts", "song_id", "length").distinct()
+    in_session = Window.partitionBy("userID", "sessionId").orderBy("ts")
+    following = plays.select("userID", "sessionId", "ts").distinct().withColumn("next_ts", F.lead("ts").over(in_session)).where("next_ts IS NOT NULL")
+    early = epoch_micros(F.col("next_ts")) - epoch_micros(F.col("ts")) < F.col("length") * 1_000_000
+    counts = listens.join(following, ["userID", "sessionId", "ts"]).groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("n_listens"), F.count_if(early).alias("n_skipped"))
+    return counts.withColumn("skip_rate", F.col("n_skipped") / F.col("n_listens"))

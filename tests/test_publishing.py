@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,13 +11,13 @@ from conftest import assert_same, data_dir, spark_rows
 from playmart.jobs import publishing
 from playmart.plans import etl, revisions
 from playmart.plans.history import load_users_history
-from playmart.plans.tables import table
+from playmart.plans.tables import rows_of, table
 from playmart.schemas import LOAD_ORDER
 from playmart.session import fresh_database
 from playmart.sources.tables import log_events, song_records
 
 NAMES = ["build_users_history", "publish_wide_plays", "weekly_song_chart", "upgrade_funnel", "artist_plays_by_decade_and_level",
-         "erase_user", "reconcile_load_by_file"]
+         "song_skip_rate", "erase_user", "reconcile_load_by_file"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -71,3 +73,22 @@ def test_erasing_leaves_what_a_load_without_the_user_gives(spark, monkeypatch):
     for name in LOAD_ORDER:
         assert spark_rows(table(spark, db, name).drop("songplay_id")) == spark_rows(table(spark, without, name).drop("songplay_id"))
     assert all(ids[r[0]] == r[1:] for r in table(spark, db, "songplays").collect())
+
+
+def test_databases_are_compared_row_by_row(spark):
+    from playmart.plans.compare import compare_databases
+    d = data_dir("odd")
+    events, songs = log_events(spark, d), song_records(spark, d)
+    left, right, report = (fresh_database(spark, label) for label in ("left", "right", "report"))
+    etl.run_etl(spark, left, events, songs)
+    etl.run_etl(spark, right, events.dropDuplicates(), songs.withColumn("year", F.nullif("year", F.lit(0))))
+    got = {r[0]: tuple(r[1:]) for r in compare_databases(spark, left, right, report).collect()}
+    swapped = {r[0]: tuple(r[1:]) for r in compare_databases(spark, right, left, report).collect()}
+    for name in LOAD_ORDER:
+        a, b = (Counter(map(repr, spark_rows(table(spark, db, name).drop("songplay_id")))) for db in (left, right))
+        assert got[name] == (a.total(), b.total(), (a - b).total(), (b - a).total())
+        assert swapped[name] == (b.total(), a.total(), (b - a).total(), (a - b).total())
+        differing = rows_of(spark, report, f"{name}_differences", f"{left}-{right}")
+        assert {r[0]: r[1] for r in differing.groupBy("side").agg(F.sum("n_more")).collect()} == {
+            side: n for side, n in (("left", got[name][2]), ("right", got[name][3])) if n}
+    assert got["staging_events"][2] > 0 and got["songs"][3] > 0
