@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from playmart.operators import star
 from playmart.operators.staging import stage_events, stage_songs
-from playmart.plans.tables import (DEFAULT_BUCKETS, LOADED_FILES_TABLE, WRITE_ID, create_stored, create_tables, has_write,
+from playmart.plans.tables import (DEFAULT_BUCKETS, LOADED_CATALOG_TABLE, LOADED_FILES_TABLE, WRITE_ID, create_stored, create_tables, has_write,
                                    insert_select, reset_tables, rows_of, table, write, writes)
 from playmart.schemas import LOAD_ORDER, TABLES
 from playmart.sources.tables import spread_small_input
@@ -126,5 +126,30 @@ def load_new_event_files(spark: SparkSession, db: str, raw_events: DataFrame,
     return rows_added(spark, db, {"songplays": write_id})["songplays"]
 
 
+def load_catalog_files(spark: SparkSession, db: str, raw_songs: DataFrame) -> list[dict[str, str]]:
+    """Add catalog records that arrive after the plays, with the facts that stored plays gain by them.
+
+    Only files never given to this job before are loaded; ``raw_songs`` names each
+    record's batch_file.  Stored facts keep their ids.  The files are listed first,
+    under the id of the writes that load them, so a load that stopped is finished
+    by the next one, which needs its records again.  Returns each load's write
+    per table, without the writes that had committed before."""
+    create_stored(spark, db, LOADED_CATALOG_TABLE, "batch_file string")
+    listed = writes(spark, db, LOADED_CATALOG_TABLE)
+    files = raw_songs.select("batch_file").distinct().join(listed.select("batch_file"), "batch_file", "left_anti")
+    if not files.isEmpty():
+        write(files, db, LOADED_CATALOG_TABLE)
+    committed = writes(spark, db, "songplays").select(WRITE_ID).distinct()
+    open_loads = writes(spark, db, LOADED_CATALOG_TABLE).select(WRITE_ID).distinct().join(committed, WRITE_ID, "left_anti").collect()
+    loads = []
+    for load in sorted(row[WRITE_ID] for row in open_loads):
+        songs = stage_songs(raw_songs.join(rows_of(spark, db, LOADED_CATALOG_TABLE, load), "batch_file", "left_semi"))
+        steps = {"staging_songs": lambda: songs, "songs": lambda: star.dim_songs(songs), "artists": lambda: star.dim_artists(songs),
+                 "songplays": lambda: star.fact_songplays(table(spark, db, "staging_events"), songs, start=max_songplay_id(spark, db))}
+        loads.append({name: insert_select(build(), db, TABLES[name], load) for name, build in steps.items()
+                      if not has_write(spark, db, name, load)})
+    return loads
+
+
 __all__ = ["LOAD_ORDER", "load_staging", "build_star_schema", "run_etl", "refresh_star_schema",
-           "run_steps", "load_new_event_files", "reset_tables"]
+           "run_steps", "load_new_event_files", "load_catalog_files", "reset_tables"]

@@ -26,8 +26,8 @@ from playmart.schemas import LOAD_ORDER, TABLES, TableSpec
 DEFAULT_BUCKETS: int | None = None
 # Largest stored size of a replicated table that joins broadcast.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-# Event-log files by the write that loads them; it goes when the tables are reset.
-LOADED_FILES_TABLE = "loaded_files"
+# Event-log and catalog files by the write that loads them; they go when the tables are reset.
+LOADED_FILES_TABLE, LOADED_CATALOG_TABLE = "loaded_files", "loaded_catalog_files"
 WRITE_ID = "write_id"
 
 
@@ -72,9 +72,10 @@ def drop_tables(spark: SparkSession, db: str) -> None:
 
 
 def reset_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
-    """Drop all seven tables and the list of loaded files, then create them empty."""
+    """Drop all seven tables and the lists of loaded files, then create them empty."""
     drop_tables(spark, db)
-    drop_table(spark, db, LOADED_FILES_TABLE)
+    for files in (LOADED_FILES_TABLE, LOADED_CATALOG_TABLE):
+        drop_table(spark, db, files)
     create_tables(spark, db, buckets)
 
 

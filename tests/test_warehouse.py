@@ -161,3 +161,26 @@ def test_an_incremental_load_that_stopped_is_repeated(spark, monkeypatch):
     monkeypatch.setattr(etl, "insert_select", write)
     assert etl.load_new_event_files(spark, db, log_events(spark, d)) == star.fact_songplays(spark, d).count()
     assert etl.load_new_event_files(spark, db, log_events(spark, d)) == 0
+
+
+def test_late_catalog_records_complete_the_facts(spark, clean_run, monkeypatch):
+    from playmart.plans import etl
+    songs, events = song_records(spark, data_dir("sf0.001")), log_events(spark, data_dir("sf0.001"))
+    first, later = songs.where("batch_file < 'song_data/I'"), songs.where("batch_file >= 'song_data/I'")
+    db, insert = fresh_database(spark, "late"), etl.insert_select
+    etl.run_etl(spark, db, events, first)
+    before = {r[0]: r[1:] for r in table(spark, db, "songplays").collect()}
+
+    def stopping(df, db, spec, write_id=None):
+        if spec.name == "artists":
+            raise RuntimeError("stopped")
+        return insert(df, db, spec, write_id)
+    with monkeypatch.context() as patch:
+        patch.setattr(etl, "insert_select", stopping)
+        with pytest.raises(RuntimeError):
+            etl.load_catalog_files(spark, db, later)
+    assert [set(load) for load in etl.load_catalog_files(spark, db, later)] == [{"artists", "songplays"}]
+    assert etl.load_catalog_files(spark, db, later) == []
+    assert {name: stored_rows(spark, db, name) for name in LOAD_ORDER} == clean_run
+    after = {r[0]: r[1:] for r in table(spark, db, "songplays").collect()}
+    assert len(after) > len(before) and all(after[k] == row for k, row in before.items())
