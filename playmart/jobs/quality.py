@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.jobs.common import staged_events, staged_plays, staged_songs
 from playmart.jobs.staging import STAGE_EVENTS_SQL, STAGE_SONGS_SQL
 from playmart.jobs.star import DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_USERS_SQL, PLAYS_SQL
-from playmart.operators import quality
+from playmart.operators import artists, quality
 from playmart.operators.star import dim_artists, dim_songs, dim_users
 from playmart.plans.users import merge_latest_users, users_current
 from playmart.session import fresh_database
@@ -65,6 +65,11 @@ def artist_dimension_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.artist_dimension_collapsed(dim_artists(staged_songs(spark, data_dir)))
 
 
+def unify_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog artist ids that stand for one artist, by shared names."""
+    return artists.unify_artists(song_records(spark, data_dir))
+
+
 def song_dimension_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One songs row per song id."""
     return quality.song_dimension_collapsed(dim_songs(staged_songs(spark, data_dir)))

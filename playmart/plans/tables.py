@@ -96,7 +96,8 @@ def write(df: DataFrame, db: str, name: str, write_id: str | None = None) -> str
     A write under an id that the table has already replaces that write.  ``df``
     may read the same table only if the id is left open."""
     how, write_id = ("OVERWRITE", write_id) if write_id else ("INTO", uuid.uuid4().hex)
-    df.sparkSession.sql(f"INSERT {how} TABLE {qualified(db, name)} {_partition(write_id)} SELECT * FROM {{rows}}", rows=df)
+    target = f"{qualified(db, name)} {_partition(write_id)}".replace("{", "{{").replace("}", "}}")
+    df.sparkSession.sql(f"INSERT {how} TABLE {target} SELECT * FROM {{rows}}", rows=df)
     return write_id
 
 

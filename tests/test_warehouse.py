@@ -111,11 +111,11 @@ def test_a_retry_gives_one_clean_run(spark, clean_run, step, monkeypatch):
     for when in ("before", "middle", "after"):
         monkeypatch.setattr(etl, "insert_select", stopping(when))
         with pytest.raises(Exception):
-            etl.run_etl(spark, db, events, songs, run_id="it's nightly")
+            etl.run_etl(spark, db, events, songs, run_id="it's {nightly}")
         assert table(spark, db, LOAD_ORDER[step]).isEmpty() == (when != "after")
     monkeypatch.setattr(etl, "insert_select", write)
     for _ in range(2):
-        etl.run_etl(spark, db, events, songs, run_id="it's nightly")
+        etl.run_etl(spark, db, events, songs, run_id="it's {nightly}")
     assert {name: stored_rows(spark, db, name) for name in LOAD_ORDER} == clean_run
 
 
