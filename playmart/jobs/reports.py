@@ -101,6 +101,11 @@ def artist_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.artist_catalog_summary(dim_artists(songs), dim_songs(songs), _fact(spark, data_dir))
 
 
+def peak_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest number of users listening at one moment of each day, and when."""
+    return reports.peak_listeners(staged_plays(spark, data_dir))
+
+
 # --- answers in DuckDB SQL ---------------------------------------------------
 
 PLAYS_BY_HOUR_WEEKDAY_SQL = (
@@ -209,3 +214,12 @@ ARTIST_CATALOG_SUMMARY_SQL = (
     "f AS (SELECT artist_id, count(*) AS n_plays, count(DISTINCT user_id) AS n_users FROM (" + FACT_ROWS_SQL + ") GROUP BY 1) "
     "SELECT a.artist_id, n_records, coalesce(n_songs, 0) AS n_songs, coalesce(n_plays, 0) AS n_plays, "
     "coalesce(n_users, 0) AS n_users FROM a LEFT JOIN ns USING (artist_id) LEFT JOIN f USING (artist_id)")
+
+PEAK_LISTENERS_SQL = (
+    "WITH p AS (SELECT DISTINCT userID AS u, ts AS a, ts + to_microseconds(CAST(round(length * 1000000) AS BIGINT)) AS b "
+    f"FROM ({PLAYS_SQL}) WHERE userID IS NOT NULL AND ts IS NOT NULL AND length > 0 AND isfinite(length)), "
+    "d AS (SELECT u, unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day, a, b FROM p), "
+    "q AS (SELECT u, day, greatest(a, day) AS a, b FROM d), "
+    "n AS (SELECT t.day, t.a, count(DISTINCT q.u) AS n FROM (SELECT DISTINCT day, a FROM q) t "
+    "JOIN q ON q.day = t.day AND q.a <= t.a AND q.b > t.a GROUP BY ALL) "
+    "SELECT CAST(day AS DATE) AS day, max(n) AS peak_users, arg_max(a, (n, -epoch_us(a))) AS peak_ts FROM n GROUP BY 1")

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from playmart.functions.time import epoch_micros, epoch_millis_to_timestamp, week_start
+from playmart.functions.time import epoch_micros, epoch_millis_to_timestamp, micros_to_timestamp, week_start
 from playmart.operators.sequence import next_values
 from playmart.operators.star import dim_time, match_plays_to_songs, song_plays
 from playmart.session import checkpoint_dir
 
 SESSION_GAP_SECONDS = 30 * 60
+MINUTE, DAY = 60_000_000, 86_400_000_000
+#: Microseconds from 1970 to the end of the last day a date can name.
+END_OF_TIME = 2_932_897 * DAY
 
 
 def count_with_distinct(df: DataFrame, keys: list[str], value: str,
@@ -308,3 +311,36 @@ def song_skip_rate(staged_events: DataFrame, staged_songs: DataFrame) -> DataFra
     counts = listens.join(following, ["userID", "sessionId", "ts"]).groupBy("song_id").agg(
         F.count(F.lit(1)).alias("n_listens"), F.count_if(early).alias("n_skipped"))
     return counts.withColumn("skip_rate", F.col("n_skipped") / F.col("n_listens"))
+
+
+def peak_listeners(staged_events: DataFrame) -> DataFrame:
+    """Each day's largest number of users listening at one instant, and the first instant with it.
+
+    A user listens from the start of a play until its length has passed, into the
+    next days if need be; plays without a user, time or positive finite length are left out.
+    Users are counted minute by minute, so that no task holds a whole day's plays."""
+    start = epoch_micros(F.col("ts"))
+    length = F.least(F.round(F.col("length") * 1_000_000), F.lit(float(END_OF_TIME))).cast("long")
+    plays = song_plays(staged_events).where("userID IS NOT NULL AND ts IS NOT NULL AND length > 0 AND length < double('Infinity')") \
+        .select("userID", start.alias("start"), F.least(start + length, F.lit(END_OF_TIME)).alias("stop")).where("stop > start")
+    floor = lambda instant, unit: instant - F.pmod(instant, F.lit(unit))
+    days = F.sequence(floor(F.col("start"), DAY), floor(F.col("stop") - 1, DAY), F.lit(DAY))
+    parts = plays.withColumn("day", F.explode(days)).select(
+        "userID", "day", F.greatest("start", "day").alias("start"), F.least(F.col("stop"), F.col("day") + DAY).alias("stop"))
+    # What a user's earlier plays cover already does not count again.
+    earlier = Window.partitionBy("userID", "day").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("covered", F.max("stop").over(earlier)) \
+        .withColumn("start", F.greatest("start", "covered")).where("stop > start")
+    changes = parts.select("day", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                                   F.struct(F.col("stop").alias("at"), F.lit(-1).alias("change")))))
+    changes = changes.withColumn("minute", floor(F.col("at"), MINUTE))
+    until_now = Window.partitionBy("day", "minute").orderBy("at")
+    earliest = lambda n: F.max(F.struct(n.alias("n"), (-F.col("at")).alias("before"))).alias("peak")
+    minutes = changes.withColumn("n", F.sum("change").over(until_now)).groupBy("day", "minute").agg(
+        F.sum("change").alias("change"), earliest(F.col("n")))
+    before = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    level = F.coalesce(F.sum("change").over(before), F.lit(0))
+    peaks = minutes.select("day", (level + F.col("peak.n")).alias("n"), (-F.col("peak.before")).alias("at")) \
+        .groupBy("day").agg(earliest(F.col("n")))
+    return peaks.select(micros_to_timestamp(F.col("day")).cast("date").alias("day"), F.col("peak.n").alias("peak_users"),
+                        micros_to_timestamp(-F.col("peak.before")).alias("peak_ts"))

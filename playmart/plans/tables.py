@@ -28,6 +28,9 @@ DEFAULT_BUCKETS: int | None = None
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 # Event-log and catalog files by the write that loads them; they go when the tables are reset.
 LOADED_FILES_TABLE, LOADED_CATALOG_TABLE = "loaded_files", "loaded_catalog_files"
+# Staged rows of the log files that a correction replaced, and a change of stored rows under way.
+CORRECTED_FILES = TableSpec("corrected_files", TABLES["staging_events"].schema)
+PLAN_TABLE = "revision_plan"
 WRITE_ID = "write_id"
 
 
@@ -72,10 +75,9 @@ def drop_tables(spark: SparkSession, db: str) -> None:
 
 
 def reset_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
-    """Drop all seven tables and the lists of loaded files, then create them empty."""
-    drop_tables(spark, db)
-    for files in (LOADED_FILES_TABLE, LOADED_CATALOG_TABLE):
-        drop_table(spark, db, files)
+    """Drop all seven tables and what is kept about their files and changes, then create them empty."""
+    for name in (PLAN_TABLE, *LOAD_ORDER, LOADED_FILES_TABLE, LOADED_CATALOG_TABLE, CORRECTED_FILES.name):
+        drop_table(spark, db, name)
     create_tables(spark, db, buckets)
 
 

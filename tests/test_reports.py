@@ -17,6 +17,7 @@ NAMES = [
     (reports, "listening_time_per_user_day"), (reports, "weekly_retention"),
     (reports, "new_users_by_registration_week"), (reports, "error_rate_by_day"),
     (reports, "songs_by_release_decade"), (reports, "artist_catalog_summary"),
+    (reports, "peak_listeners"),
     (quality, "unmatched_plays"), (quality, "play_match_fanout"),
     (quality, "catalog_song_conflicts"), (quality, "artist_name_variants"),
     (quality, "late_arrivals"), (quality, "duplicate_event_records"),
@@ -115,3 +116,21 @@ def test_users_merge_batch_by_batch(spark):
         merge_latest_users(spark, db, batch)
     assert merge_latest_users(spark, db, stage_events(events)) == 0
     assert spark_rows(users_current(spark, db)) == spark_rows(quality_ops.latest_user_rows(staged_plays(spark, d)))
+
+
+def test_listeners_at_one_moment(spark):
+    from datetime import date, datetime, timedelta
+
+    from playmart.operators.reports import peak_listeners
+    # Made-up plays: user, start in seconds from 23:59:00, length in seconds.
+    evening = datetime(2026, 3, 1, 23, 59)
+    plays = [(1, 0, 30.0), (1, 10, 30.0), (1, 10, 30.0), (2, 40, 10.0), (2, 50, 100.0), (3, 55, 5.0), (3, 60, 1.0),
+             (4, 0, float("nan")), (4, 0, float("inf")), (4, 0, -1.0), (None, 0, 90.0), (5, 100, 86_400.0)]
+    rows = [("NextSong", user, evening + timedelta(seconds=at), length) for user, at, length in plays]
+    events = spark.createDataFrame(rows, "page string, userID int, ts timestamp_ntz, length double")
+    got = {r.day: (r.peak_users, r.peak_ts) for r in peak_listeners(events).collect()}
+    assert got == {date(2026, 3, 1): (2, datetime(2026, 3, 1, 23, 59, 55)), date(2026, 3, 2): (2, datetime(2026, 3, 2)),
+                   date(2026, 3, 3): (1, datetime(2026, 3, 3))}
+    endless = spark.createDataFrame([("NextSong", 1, datetime(9999, 12, 30), 1e300)], events.schema)
+    assert [r.day.day for r in peak_listeners(endless).orderBy("day").collect()] == [30, 31]
+    assert peak_listeners(events.limit(0)).isEmpty()
