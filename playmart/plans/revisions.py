@@ -9,13 +9,20 @@ finished from the copies by whatever changes rows next, or by ``finish_revision`
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
 
-from playmart.operators.star import song_plays
-from playmart.plans.tables import WRITE_ID, create_stored, drop_table, insert_select, row_count, rows_of, table, write, writes
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from playmart.operators.keys import assign_sequential_ids
+from playmart.operators.staging import stage_events
+from playmart.operators.star import dim_time, dim_users, fact_rows, song_plays
+from playmart.plans.compare import differing_rows
+from playmart.plans.etl import max_songplay_id
+from playmart.plans.tables import (CORRECTED_FILES, PLAN_TABLE, WRITE_ID, create_stored, drop_table, has_write, insert_select, row_count,
+                                   rows_of, table, write, writes)
 from playmart.schemas import LOAD_ORDER, TABLES
 
-PLAN = "revision_plan"
+REVISED = TABLES | {CORRECTED_FILES.name: CORRECTED_FILES}
 #: Equal rows written back by one step.
 CHUNK_ROWS = 1 << 16
 
@@ -26,13 +33,13 @@ def _copy(name: str) -> str:
 
 def finish_revision(spark: SparkSession, db: str) -> None:
     """Put planned copies, if there are any, in the place of the writes they revise."""
-    create_stored(spark, db, PLAN, "table_name string, revised string")
-    planned = table(spark, db, PLAN).collect()
+    create_stored(spark, db, PLAN_TABLE, "table_name string, revised string")
+    planned = table(spark, db, PLAN_TABLE).collect()
     for row in planned:
         name = row["table_name"]
-        insert_select(rows_of(spark, db, _copy(name), row["revised"]), db, TABLES[name], row["revised"])
-    drop_table(spark, db, PLAN)
-    for name in LOAD_ORDER:
+        insert_select(rows_of(spark, db, _copy(name), row["revised"]), db, REVISED[name], row["revised"])
+    drop_table(spark, db, PLAN_TABLE)
+    for name in REVISED:
         drop_table(spark, db, _copy(name))
 
 
@@ -40,11 +47,11 @@ def revise(spark: SparkSession, db: str, revised: dict[tuple[str, str], DataFram
     """Give writes new rows: ``revised`` has them by table name and write id."""
     finish_revision(spark, db)
     for (name, write_id), rows in revised.items():
-        create_stored(spark, db, _copy(name), TABLES[name].ddl_columns())
-        write(rows.select(*TABLES[name].columns), db, _copy(name), write_id)
+        create_stored(spark, db, _copy(name), REVISED[name].ddl_columns())
+        write(rows.select(*REVISED[name].columns), db, _copy(name), write_id)
     if revised:
-        create_stored(spark, db, PLAN, "table_name string, revised string")
-        write(spark.createDataFrame(list(revised), "table_name string, revised string"), db, PLAN)
+        create_stored(spark, db, PLAN_TABLE, "table_name string, revised string")
+        write(spark.createDataFrame(list(revised), "table_name string, revised string"), db, PLAN_TABLE)
         finish_revision(spark, db)
 
 
@@ -53,17 +60,25 @@ def _touched(spark: SparkSession, db: str, name: str, condition) -> list[str]:
     return [row[0] for row in writes(spark, db, name).where(condition).select(WRITE_ID).distinct().collect()]
 
 
-def without_plays(time: DataFrame, plays: DataFrame) -> DataFrame:
-    """``time`` with one row fewer for each of ``plays`` (ts): its rows are equal where start_time is."""
-    gone = plays.groupBy(F.col("ts").alias("_ts")).agg(F.count(F.lit(1)).alias("_gone"))
-    same = F.col("start_time").eqNullSafe(F.col("_ts"))
-    left = (time.join(gone, same, "left_semi").groupBy(*time.columns).agg(F.count(F.lit(1)).alias("_n")).join(gone, same)
-            .withColumn("_n", F.col("_n") - F.col("_gone")).where("_n > 0"))
-    # As many copies as are left, a bounded number at a time.
-    chunks = left.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / CHUNK_ROWS))))
-    size = F.least(F.lit(CHUNK_ROWS).cast("long"), F.col("_n") - F.col("_chunk") * CHUNK_ROWS)
-    copies = chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*time.columns)
-    return time.join(gone, same, "left_anti").unionByName(copies)
+def _same(rows: DataFrame, others: DataFrame) -> Column:
+    """Whether a row equals one of ``others``, whose columns are those of ``rows`` with a _ before."""
+    return reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns if f"_{c}" in others.columns])
+
+
+def _copies(rows: DataFrame, n: str) -> DataFrame:
+    """Each row as many times as its column ``n`` says, made a bounded number at a time."""
+    chunks = rows.where(F.col(n) > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(n) - 1) / CHUNK_ROWS))))
+    size = F.least(F.lit(CHUNK_ROWS).cast("long"), F.col(n) - F.col("_chunk") * CHUNK_ROWS)
+    return chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(n, "_chunk", "_k")
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` with ``_gone`` copies fewer of each row of ``gone``, which has that column and, with
+    a _ before their names, columns of ``rows`` that tell different rows apart."""
+    same = _same(rows, gone)
+    left = rows.join(gone, same, "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).join(gone, same)
+    left = left.select(*rows.columns, (F.col("_n") - F.col("_gone")).alias("_n"))
+    return rows.join(gone, same, "left_anti").unionByName(_copies(left, "_n"))
 
 
 def erase_user(spark: SparkSession, db: str, user_id: int) -> DataFrame:
@@ -85,7 +100,82 @@ def erase_user(spark: SparkSession, db: str, user_id: int) -> DataFrame:
         loads = _touched(spark, db, "time", F.lit(True))
         if len(loads) > 1:
             raise ValueError("the time table was filled more than once; refresh the tables first")
-        revised |= {("time", load): without_plays(rows_of(spark, db, "time", load), plays) for load in loads}
+        gone = plays.groupBy(F.col("ts").alias("_start_time")).agg(F.count(F.lit(1)).alias("_gone"))
+        revised |= {("time", load): without(rows_of(spark, db, "time", load), gone) for load in loads}
     revise(spark, db, revised)
     rows = [(name, before[name] - (left := row_count(spark, db, name)), left) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, n_removed bigint, n_rows bigint")
+
+
+def _marked(rows: DataFrame) -> DataFrame:
+    """``rows`` with a _ before its columns' names."""
+    return rows.select(*[F.col(c).alias(f"_{c}") for c in rows.columns])
+
+
+def _only_write(spark: SparkSession, db: str, name: str) -> str:
+    ids = _touched(spark, db, name, F.lit(True))
+    if len(ids) != 1:
+        raise ValueError(f"table {name} was not filled by exactly one load; refresh the tables first")
+    return ids[0]
+
+
+def _changed_users(users: DataFrame, old: DataFrame, new: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``users`` that none of ``events`` has any more, and those that ``new`` events bring."""
+    before, after, known, found = _marked(dim_users(old)), _marked(dim_users(events)), _marked(users), dim_users(new)
+    gone = users.join(before, _same(users, before), "left_semi").join(after, _same(users, after), "left_anti")
+    return gone, found.join(known, _same(found, known), "left_anti")
+
+
+def _dropped_facts(facts: DataFrame, gone: DataFrame) -> DataFrame:
+    """songplay_id and write of the facts that go; of equal ones those with the highest ids."""
+    equal = Window.partitionBy(*TABLES["songplays"].columns[1:]).orderBy(F.desc("songplay_id"))
+    return facts.join(gone, _same(facts, gone)).withColumn("_place", F.row_number().over(equal)) \
+        .where("_place <= _gone").select("songplay_id", WRITE_ID)
+
+
+def replace_log_file(spark: SparkSession, db: str, batch_file: str, delivered: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Put a corrected delivery in the place of a log file that is loaded: rows per table removed, added and left.
+
+    ``delivered`` has the file's raw rows as they were first loaded, ``corrected``
+    those that replace them.  Every table then holds what a load with the corrected
+    file gives, and rows that stay keep their songplay_id.  What the file holds now
+    is stored too, so a later correction starts from there and repeating one changes
+    nothing.  A correction that stops is finished by repeating it.  The staged events,
+    users and time must come from one load each; else this fails and changes nothing."""
+    finish_revision(spark, db)
+    create_stored(spark, db, CORRECTED_FILES.name, CORRECTED_FILES.ddl_columns())
+    known = has_write(spark, db, CORRECTED_FILES.name, batch_file)
+    old = rows_of(spark, db, CORRECTED_FILES.name, batch_file) if known else stage_events(delivered)
+    new, songs = stage_events(corrected), table(spark, db, "staging_songs")
+    changes, counts = {}, {}
+    for name, build in (("staging_events", lambda events: events), ("time", dim_time),
+                        ("songplays", lambda events: fact_rows(events, songs, keep_timestamp=False))):
+        rows = differing_rows(build(old), build(new)).withColumn("more", F.col("n_right") - F.col("n_left")).drop("n_left", "n_right").persist()
+        gone = _marked(rows.where("more < 0")).withColumn("_gone", -F.col("_more")).drop("_more")
+        changes[name] = rows, gone, _copies(rows, "more")
+        total = lambda n: F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0))
+        counts[name] = tuple(rows.agg(total(-F.col("more")), total(F.col("more"))).first())
+    if any(counts["staging_events"]):
+        revised = {(CORRECTED_FILES.name, batch_file): new}
+        for name in ("time", "staging_events"):
+            load = _only_write(spark, db, name)
+            _, gone, come = changes[name]
+            revised[name, load] = events = without(rows_of(spark, db, name, load), gone).unionByName(come)
+
+        load = _only_write(spark, db, "users")
+        users = rows_of(spark, db, "users", load)
+        gone, come = _changed_users(users, old, new, events)
+        counts["users"] = gone.count(), come.count()
+        revised["users", load] = users.join(_marked(gone), _same(users, _marked(gone)), "left_anti").unionByName(come)
+
+        _, gone, come = changes["songplays"]
+        dropped = _dropped_facts(writes(spark, db, "songplays"), gone)
+        loads = [row[0] for row in dropped.select(WRITE_ID).distinct().collect()] or _touched(spark, db, "songplays", F.lit(True))[:1] or [batch_file]
+        revised |= {("songplays", load): rows_of(spark, db, "songplays", load).join(dropped, "songplay_id", "left_anti") for load in loads}
+        come = assign_sequential_ids(come, [], "songplay_id", start=max_songplay_id(spark, db))
+        revised["songplays", loads[0]] = revised["songplays", loads[0]].unionByName(come)
+        revise(spark, db, revised)
+    for rows, _, _ in changes.values():
+        rows.unpersist()
+    found = [(name, *counts.get(name, (0, 0)), row_count(spark, db, name)) for name in LOAD_ORDER]
+    return spark.createDataFrame(found, "table_name string, n_removed bigint, n_added bigint, n_rows bigint")

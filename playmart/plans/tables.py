@@ -69,11 +69,6 @@ def create_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BU
         create_table(spark, db, TABLES[name], buckets)
 
 
-def drop_tables(spark: SparkSession, db: str) -> None:
-    for name in LOAD_ORDER:
-        drop_table(spark, db, name)
-
-
 def reset_tables(spark: SparkSession, db: str, buckets: int | None = DEFAULT_BUCKETS) -> None:
     """Drop all seven tables and what is kept about their files and changes, then create them empty."""
     for name in (PLAN_TABLE, *LOAD_ORDER, LOADED_FILES_TABLE, LOADED_CATALOG_TABLE, CORRECTED_FILES.name):

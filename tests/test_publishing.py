@@ -49,15 +49,8 @@ def test_history_is_the_same_in_any_order_of_files(spark, monkeypatch):
     assert spark_rows(got) == once
 
 
-def test_erasing_leaves_what_a_load_without_the_user_gives(spark, monkeypatch):
-    d = data_dir("odd")
-    events, songs = log_events(spark, d), song_records(spark, d)
-    user = events.where("page = 'NextSong' AND userId <> ''").groupBy("userId").count().orderBy(F.desc("count")).first()[0]
-    db, without = fresh_database(spark, "all"), fresh_database(spark, "without")
-    etl.run_etl(spark, db, events, songs)
-    ids = {r[0]: r[1:] for r in table(spark, db, "songplays").collect()}
-    etl.run_etl(spark, without, events.where(F.col("userId") != user), songs)
-    # Erasing stops while the tables are being replaced.
+def stopped(monkeypatch, change):
+    """Run a change of stored rows that stops while the tables are being replaced."""
     insert, done = revisions.insert_select, []
 
     def stopping(*args):
@@ -67,7 +60,18 @@ def test_erasing_leaves_what_a_load_without_the_user_gives(spark, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(revisions, "insert_select", stopping)
         with pytest.raises(RuntimeError):
-            revisions.erase_user(spark, db, int(user))
+            change()
+
+
+def test_erasing_leaves_what_a_load_without_the_user_gives(spark, monkeypatch):
+    d = data_dir("odd")
+    events, songs = log_events(spark, d), song_records(spark, d)
+    user = events.where("page = 'NextSong' AND userId <> ''").groupBy("userId").count().orderBy(F.desc("count")).first()[0]
+    db, without = fresh_database(spark, "all"), fresh_database(spark, "without")
+    etl.run_etl(spark, db, events, songs)
+    ids = {r[0]: r[1:] for r in table(spark, db, "songplays").collect()}
+    etl.run_etl(spark, without, events.where(F.col("userId") != user), songs)
+    stopped(monkeypatch, lambda: revisions.erase_user(spark, db, int(user)))
     for _ in range(2):
         assert revisions.erase_user(spark, db, int(user)).agg(F.sum("n_removed")).first()[0] == 0
     for name in LOAD_ORDER:
@@ -75,6 +79,36 @@ def test_erasing_leaves_what_a_load_without_the_user_gives(spark, monkeypatch):
     assert all(ids[r[0]] == r[1:] for r in table(spark, db, "songplays").collect())
 
 
+def test_corrected_file_gives_what_a_load_with_it_gives(spark, monkeypatch):
+    d = data_dir("odd")
+    events, songs = log_events(spark, d), song_records(spark, d)
+    file = events.groupBy("batch_file").count().orderBy(F.desc("count"), "batch_file").first()[0]
+    old, others = events.where(F.col("batch_file") == file), events.where(F.col("batch_file") != file)
+    # Made-up corrections: other levels and no repeats; then half of the plays, each twice; then no row.
+    half = old.where("itemInSession % 2 = 0")
+    corrections = [old.withColumn("level", F.lit("paid")).distinct(), half.unionAll(half), old.limit(0)]
+    db = fresh_database(spark, "corrected")
+    etl.run_etl(spark, db, events, songs)
+    for k, new in enumerate(corrections):
+        want = fresh_database(spark, "wanted")
+        etl.run_etl(spark, want, others.unionByName(new), songs)
+        rows = lambda where: {name: Counter(map(repr, spark_rows(table(spark, where, name).drop("songplay_id")))) for name in LOAD_ORDER}
+        before, after = rows(db), rows(want)
+        facts = {r[0]: r[1:] for r in table(spark, db, "songplays").collect()}
+        if k == 1:
+            stopped(monkeypatch, lambda: revisions.replace_log_file(spark, db, file, old, new))
+        got = {r[0]: tuple(r[1:]) for r in revisions.replace_log_file(spark, db, file, old, new).collect()}
+        assert rows(db) == after
+        if k != 1:
+            assert got == {name: ((before[name] - after[name]).total(), (after[name] - before[name]).total(), after[name].total()) for name in LOAD_ORDER}
+        again = revisions.replace_log_file(spark, db, file, old, new)
+        assert again.agg(F.sum(F.col("n_removed") + F.col("n_added"))).first()[0] == 0
+        now = table(spark, db, "songplays").collect()
+        assert len({r[0] for r in now}) == len(now)
+        kept = (Counter(facts.values()) & Counter(r[1:] for r in now)).total()
+        assert sum(facts.get(r[0]) == r[1:] for r in now) == kept
+
+
 def test_databases_are_compared_row_by_row(spark):
     from playmart.plans.compare import compare_databases
     d = data_dir("odd")
