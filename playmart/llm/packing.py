@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, IntegerType, StructType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for the splitter, which keeps a state per character.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: A task packs about this many tokens at a time, which bounds its memory.
 CHUNK_TOKENS = 8_000_000
 #: Rows of results per Arrow batch.
@@ -76,14 +79,30 @@ def best_two_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """Ids of ``text``; long runs of white space are cut out by the pattern's own rule.
+
+    A run is one piece, without its last character where a word or sign follows."""
+    ids, at = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1
+        ids += encoding.encode(text[at:run.start()], allowed_special="all")
+        ids += encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: int = 2) -> DataFrame:
     """Token pieces of ``docs`` (doc_id, text) and their places in sequences of ``size``.
 
     Texts are encoded with the byte-pair ranks in ``ranks_path`` (a .tiktoken
     file) and the added tokens of the tokenizer's .json file beside it, whose
-    strings become their single ids.  ``end_id`` follows each text.  Documents longer than ``size`` are cut into pieces of that length, the
-    first of which may be shorter.  Each task packs its own documents by
-    ``best_two_fit``, so nothing is shuffled.
+    strings become their single ids.  ``end_id`` follows each text.  Documents
+    longer than ``size`` are cut into pieces of that length, the first of which may
+    be shorter.  Each task packs its own documents by ``best_two_fit``, so nothing
+    is shuffled.
 
     Returns per piece doc_id, piece, start (its document's tokens before it),
     length, ids (little-endian unsigned 32-bit), sequence_id and offset.  Null
@@ -132,7 +151,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, size: int = 1024, end_id: i
         for batch in batches:
             doc_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), end_id], "<u4")
                 first = (len(ids) - 1) % size + 1
                 starts = [0, *range(first, len(ids), size)]
                 for k, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):

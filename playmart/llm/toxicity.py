@@ -16,6 +16,10 @@ from playmart.llm.texthash import SLICE_BYTES, Texts, mixed
 PREFIXES = (4, 5, 6)
 BUCKETS = 1 << 18
 FACTORS = 4
+#: Most telling terms with which others are tried in pairs, and how many of those each may add.
+PARTNERS, PAIRED = 64, 16
+#: A term whose texts are toxic at least this often decides without a partner.
+DECISIVE = 0.75
 #: Terms counted at a time while fitting, which bounds the driver's memory.
 COUNTED = 1 << 20
 
@@ -63,18 +67,46 @@ def _margins(model: Model, terms: np.ndarray, owner: np.ndarray, n: int) -> tupl
     return model.bias + linear + ((sums ** 2).sum(1) - squares) / 2, sums
 
 
-def _telling(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Whether each bucket's texts differ from all texts in their share of toxic
-    ones by more than chance yields among so many buckets (a G-test)."""
+def _counts(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of ``texts`` (a mask), and how many toxic ones of them, have a term in each bucket."""
     with_term, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for start in range(0, len(terms), COUNTED):
-        part = slice(start, start + COUNTED)
-        with_term += np.bincount(terms[part], minlength=BUCKETS)
-        toxic += np.bincount(terms[part], labels[owner[part]], BUCKETS)
-    share = np.clip(labels.mean(), 1e-9, 1 - 1e-9)
+        by = owner[start:start + COUNTED]
+        chosen = texts[by]
+        part, by = terms[start:start + COUNTED][chosen], by[chosen]
+        with_term += np.bincount(part, minlength=BUCKETS)
+        toxic += np.bincount(part, labels[by], BUCKETS)
+    return with_term, toxic
+
+
+def _gains(with_term: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """How far the toxic ones among texts depart from an expected share (a G-test)."""
+    share = np.clip(share, 1e-9, 1 - 1e-9)
     ratio = lambda got, expected: got * np.log(np.maximum(got, 1e-9) / np.maximum(expected, 1e-9))
-    gain = 2 * (ratio(toxic, with_term * share) + ratio(with_term - toxic, with_term * (1 - share)))
-    return gain > 2 * np.log(BUCKETS)
+    return 2 * (ratio(toxic, with_term * share) + ratio(with_term - toxic, with_term * (1 - share)))
+
+
+def _telling(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Whether each bucket tells toxic texts from others by more than chance yields among so many buckets.
+
+    Some do so alone.  Others do once a text has a telling term that many harmless
+    texts have too: more of the texts with both are toxic than of those with that term."""
+    with_term, toxic = _counts(terms, owner, labels, np.ones(len(labels), bool))
+    gains = _gains(with_term, toxic, labels.mean())
+    telling = gains > 2 * np.log(BUCKETS)
+    shares = toxic / np.maximum(with_term, 1)
+    enough = 2 * np.log(BUCKETS * PARTNERS)
+    # The gain of a second term that all toxic texts with the first one have, and no other.
+    possible = -2 * toxic * np.log(np.maximum(shares, 1e-9))
+    partners = np.flatnonzero(telling & (shares > labels.mean()) & (shares < DECISIVE) & (possible > enough))
+    for partner in partners[np.argsort(-gains[partners], kind="stable")][:PARTNERS]:
+        texts = np.zeros(len(labels), bool)
+        texts[owner[terms == partner]] = True
+        both, toxic = _counts(terms, owner, labels, texts)
+        gained = np.where(toxic > both * shares[partner], _gains(both, toxic, shares[partner]), 0)
+        best = np.argsort(-gained, kind="stable")[:PAIRED]
+        telling[best[gained[best] > enough]] = True
+    return telling
 
 
 def fit(terms: np.ndarray, owner: np.ndarray, labels: np.ndarray, epochs: int = 15, batch: int = 32,

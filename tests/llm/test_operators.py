@@ -167,6 +167,21 @@ def test_no_document_is_toxic_without_usable_labels(spark, docs, rows, labels):
     assert corpus_pipeline.drop_toxic(spark, docs, folder).count() == len(rows)
 
 
+def test_toxicity_of_word_pairs(spark):
+    # Made-up texts that are toxic only where an insult meets a group's name.
+    rng = random.Random(3)
+    texts = []
+    for k in range(3000):
+        insult, group = rng.random() < 0.1, rng.random() < 0.5
+        words = [f"word{rng.randrange(300)}" for _ in range(20)] + ["blockheads"] * insult + ["islanders"] * group
+        texts.append((k, " ".join(rng.sample(words, len(words))), int(insult and group)))
+    table = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.where("doc_id < 1000").select("doc_id", "toxic"))
+    scored = table.where("doc_id >= 1000").select("toxic", toxicity.toxicity(F.col("text"), model).alias("score")).collect()
+    assert np.mean([r.score >= 0.5 for r in scored if r.toxic]) > 0.95
+    assert np.mean([r.score < 0.5 for r in scored if not r.toxic]) > 0.99
+
+
 def test_packing_keeps_every_token(spark, docs, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -188,6 +203,19 @@ def test_packing_keeps_every_token(spark, docs, rows):
         assert [at for at, _ in sorted(places)] == ends[:-1] and ends[-1] <= 1024
 
 
+def test_packing_of_long_blank_runs(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    blanks = " " * 2_000_000
+    texts = [blanks, f"a{blanks}b", f"a{blanks}\n\u3000{blanks}<|endoftext|>{blanks}", f"{blanks}.{blanks[:100_000]}'s", f"{blanks}\tb"]
+    got = {}
+    for r in packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), RANKS).collect():
+        got.setdefault(r.doc_id, []).append((r.start, bytes(r.ids)))
+    for k, text in enumerate(texts):
+        want = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert b"".join(ids for _, ids in sorted(got[k])) == want.tobytes()
+
+
 def test_best_two_fit_replaces_a_small_item():
     # Greedy leaves 60 + 30 with a gap of 10; 20 and 20 fit better than 30.
     bins = packing.best_two_fit(np.array([60, 30, 20, 20]), 100)
