@@ -169,7 +169,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000) -> Model:
             out += np.split(terms.astype(np.int32), np.searchsorted(owner, np.arange(1, len(part))))
         return pd.Series(out, index=texts.index, dtype=object)
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", terms_of("text").alias("terms"), "toxic").toArrow()
             .sort_by([("doc_id", "ascending")]))
     terms = rows["terms"].combine_chunks()
