@@ -36,6 +36,20 @@ def test_matches_sql(spark, folder, module, name):
     assert_same(job(spark, d), d, sql)
 
 
+def test_shared_members_in_several_blocks_moves_no_pairs(spark):
+    from itertools import combinations
+
+    from playmart.operators.overlaps import shared_members
+    # Made-up sets: member 0 is in all of them, the others in every second, third, ...
+    sets = {f"S{s:02d}": {0} | {m for m in range(1, 30) if s % (m + 1) == 0} for s in range(50)}
+    links = spark.createDataFrame([(s, m) for s, members in sets.items() for m in members], "name string, member int")
+    found = shared_members(links, "name", "member", 3, pairs_at_once=70, rows_per_block=20)
+    want = {(a, b): (len(sets[a] & sets[b]), len(sets[a]), len(sets[b])) for a, b in combinations(sorted(sets), 2)}
+    assert {(r[0], r[1]): tuple(r[2:]) for r in found.collect()} == {k: v for k, v in want.items() if v[0] >= 3}
+    plan = found._jdf.queryExecution().toString()
+    assert "Join" not in plan
+
+
 def test_cooccurrence_with_a_heavy_user_matches_brute_force(spark):
     from itertools import combinations
 
