@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, duck_rows
 from playmart.jobs import insights
@@ -53,6 +54,18 @@ def test_label_propagation_on_two_cliques(spark):
     assert got["a"] != got["x"] and got["q"] == "q"
 
 
+def test_a_round_of_labels_moves_no_edges(spark):
+    ids = spark.createDataFrame([(i, f"N{i}") for i in range(40)], "id int, node string")
+    edges = spark.createDataFrame([(f"N{i}", f"N{i + 1}", 1.0) for i in range(39)], "a string, b string, w double")
+    by_node = graph.edges_by_node(edges, ids).persist()
+    assert by_node.count() == 78
+    best = graph.wanted_labels(by_node, F.broadcast(ids.select("id", F.col("id").alias("label"))))
+    assert {r["a"]: r["_b"]["label"] for r in best.collect()} == {0: 1} | {i: i - 1 for i in range(1, 40)}
+    above_edges = best._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    assert "hashpartitioning" not in above_edges
+    by_node.unpersist()
+
+
 def test_label_propagation_settles_or_fails(spark):
     # Made-up graph: a lone pair, whose nodes would swap labels for ever.
     edges = spark.createDataFrame([("a", "b", 1.0)], "a string, b string, w double")
