@@ -75,10 +75,46 @@ def test_label_propagation_settles_or_fails(spark):
         graph.label_propagation(edges, nodes, max_iter=3)
 
 
+def all_similar_pairs(found) -> dict:
+    """The similarity of all pairs of artists that classes and pairs of classes stand for."""
+    from itertools import combinations, product
+    rows, classes = found.collect(), {}
+    for r in rows:
+        for end in ("artist_a", "artist_b")[:1 if r["same_listeners"] else 2]:
+            classes.setdefault(r[end], {r[end]})
+        if r["same_listeners"]:
+            classes[r["artist_a"]].add(r["artist_b"])
+    pairs = {p: 1.0 for members in classes.values() for p in combinations(sorted(members), 2)}
+    for r in rows:
+        if not r["same_listeners"]:
+            pairs |= {tuple(sorted(p)): r["est_jaccard"] for p in product(classes[r["artist_a"]], classes[r["artist_b"]])}
+    return pairs
+
+
+def test_similar_artists_grow_with_the_artists_and_not_their_pairs(spark):
+    # Made-up plays: user 0 plays all artists; 30 have no other listener, 30 one more each.
+    fact = spark.createDataFrame([(f"A{i:02d}", 0) for i in range(60)] + [(f"A{i:02d}", i) for i in range(30, 60)], "artist_id string, user_id int")
+    found = graph.similar_artists(fact)
+    assert found.count() == 29 + 30
+    assert len(all_similar_pairs(found)) == 30 * 29 // 2 + 30 * 30
+
+
+def test_similar_small_sets_match_brute_force(spark):
+    import random
+    from itertools import combinations
+    draw = random.Random(5)
+    # Made-up sets with a few members that most of them have.
+    sets = {f"S{i:03d}": {int(30 * draw.random() ** 3) for _ in range(draw.randint(1, 12))} for i in range(150)}
+    links = spark.createDataFrame([(s, m) for s, members in sets.items() for m in members], "name string, member int")
+    found = {tuple(r) for r in graph.similar_small_sets(links, "name", "member", 4, 0.5).collect()}
+    assert found == {(a, b) for a, b in combinations(sorted(sets), 2)
+                     if min(len(sets[a]), len(sets[b])) <= 4 and 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+
+
 def test_similar_artists_with_few_listeners(spark):
     # Made-up plays: A and B share their only listener, C has one more, D another.
     fact = spark.createDataFrame([("A", 1), ("B", 1), ("C", 1), ("C", 2), ("D", 3)], "artist_id string, user_id int")
-    got = {(r["artist_a"], r["artist_b"]): r["est_jaccard"] for r in graph.similar_artists(fact).collect()}
+    got = all_similar_pairs(graph.similar_artists(fact))
     assert got == {("A", "B"): 1.0, ("A", "C"): 0.5, ("B", "C"): 0.5}
 
 
@@ -190,7 +226,7 @@ def test_similar_artists_recall_against_exact_jaccard(spark):
     for u, a in rows:
         sets.setdefault(a, set()).add(u)
     exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
-    got = {(r["artist_a"], r["artist_b"]): r["est_jaccard"] for r in insights.approx_similar_artists(spark, d).collect()}
+    got = all_similar_pairs(insights.approx_similar_artists(spark, d))
     strong = [p for p, j in exact.items() if j >= 0.8]
     assert all(p in got for p in strong)
     assert all(abs(got[p] - exact[p]) <= 0.25 for p in got)
