@@ -5,10 +5,11 @@ rows are range-partitioned and sorted on the id order, each partition's row
 count is summed into a start offset (one small row per partition), and each
 row's id is its partition's offset plus its position inside the partition.
 
-Identical rows cannot be split by a range partitioner, so they are first
-collapsed into one row with a count; a count above ``chunk_rows`` is split into
-chunks that sort next to each other, and each chunk is expanded back into rows
-only after the sort.  A hot group of repeated rows therefore spreads over as
+Identical rows cannot be split by a range partitioner, so those of one input
+partition are first collapsed into one row with a count; a count above ``chunk_rows``
+is split into chunks that sort next to each other, and each chunk is expanded back
+into rows only after the sort.  Rows are dealt out before they are collapsed: an input
+partition may be large, and nearly all of its rows differ.  A hot group of repeated rows therefore spreads over as
 many tasks as its size needs.  The sorted rows are checkpointed to the shared
 checkpoint folder so the offsets and the numbering read the same data, even if
 executors are lost in between.
@@ -30,6 +31,12 @@ def _order(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+def collapsed(df: DataFrame) -> DataFrame:
+    """Each input partition's (_from) different rows with their number _n, counted after one shuffle."""
+    keys = [*df.columns, "_from"]
+    return df.withColumn("_from", F.spark_partition_id()).repartition(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def assign_sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
                           start: int | Column = 0, chunk_rows: int = CHUNK_ROWS,
                           num_partitions: int | None = None) -> DataFrame:
@@ -39,9 +46,9 @@ def assign_sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = collapsed(df)
     chunks = grouped.select(
-        *cols, "_n",
+        *cols, "_from", "_n",
         F.explode(F.sequence(F.lit(0).cast("long"),
                              F.floor((F.col("_n") - 1) / chunk_rows).cast("long"))).alias("_chunk"))
     chunks = chunks.withColumn("_m", F.least(F.lit(chunk_rows).cast("long"),
@@ -49,12 +56,12 @@ def assign_sequential_ids(df: DataFrame, order_by: Sequence[str], id_col: str,
     # The range partitioner samples its input and then shuffles it: keep the
     # grouped rows so the input is computed once (recomputed only if lost).
     chunks = chunks.persist(StorageLevel.MEMORY_AND_DISK)
-    order = _order(list(order_by) + [c for c in cols if c not in order_by]) + [F.col("_chunk").asc()]
+    order = _order(list(order_by) + [c for c in cols if c not in order_by]) + [F.col("_from").asc(), F.col("_chunk").asc()]
     if num_partitions:
         ranged = chunks.repartitionByRange(num_partitions, *order)
     else:
         ranged = chunks.repartitionByRange(*order)
-    ordered = ranged.sortWithinPartitions(*order).drop("_n").checkpoint(eager=True)
+    ordered = ranged.sortWithinPartitions(*order).drop("_n", "_from").checkpoint(eager=True)
     chunks.unpersist()
 
     offsets = (ordered.groupBy(F.spark_partition_id().alias("_part"))

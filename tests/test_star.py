@@ -44,3 +44,12 @@ def test_fact_ids_unique_and_dense(spark):
     rows = star.fact_songplays(spark, data_dir("sf0.01")).select("songplay_id").collect()
     ids = sorted(r[0] for r in rows)
     assert ids == list(range(len(ids)))
+
+
+def test_rows_are_dealt_out_before_equal_ones_are_counted(spark):
+    from playmart.operators.keys import assign_sequential_ids, collapsed
+    rows = spark.createDataFrame([(i % 7, f"r{i % 7}") for i in range(700)], "k int, text string").repartition(3)
+    per_shuffle = collapsed(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in per_shuffle.split("RepartitionByExpression")[-1].split("Exchange")[-1]
+    numbered = assign_sequential_ids(rows, ["k"], "id", chunk_rows=10, num_partitions=5).collect()
+    assert sorted((r["id"], r["k"], r["text"]) for r in numbered) == [(i, i // 100, f"r{i // 100}") for i in range(700)]
