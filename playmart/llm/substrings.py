@@ -6,17 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from playmart.llm.scratch import stored
-from playmart.llm.texthash import Texts, mixed, slices
+from playmart.llm.texthash import Texts, slices
 
 #: Bytes of the gram that anchors a string: the one with the smallest hash in it.
 GRAM = 24
 #: Pieces are merged in batches of about this many bytes, from shards of SHARD bytes.
 BATCH, SHARD = 200_000, 20_000
-#: The strings of an anchor with more different pieces than this are compared one by one.
+#: Pieces that share an anchor are cut into parts of at most this many strings.
+BLOCK = 16
+#: The strings of parts that share a core with more different ones than this are compared one by one.
 CROWDED = 1_000
+#: Rows for pieces: ``strings`` strings, the first beginning ``before`` bytes before the anchor's ``place``.
+PIECES = "anchor long, content long, doc_id long, place int, before short, strings short, repeat boolean"
 NULL_ID = -(1 << 63)
 
 
@@ -24,6 +28,22 @@ def _field(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(batch.schema.get_field_index(name)).to_numpy(zero_copy_only=False)
 
 
+def _listed(*columns: np.ndarray) -> pa.RecordBatch:
+    """Pieces as rows of PIECES, from all its columns but the last.  Of equal ones only the
+    first can be new; the rest are repeats, which any task may take."""
+    order = np.lexsort((columns[3], columns[2], columns[1]))
+    anchor, content, doc, place, before, strings = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = content[1:] != content[:-1]
+    head = np.flatnonzero(new)[np.cumsum(new) - 1]
+    repeat = (doc != doc[head]) | (place != place[head])
+    anchor = np.where(repeat, doc + place, anchor.view(np.int64))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(anchor), pa.array(content.view(np.int64)), pa.array(doc), pa.array(place.astype(np.int32)),
+         pa.array(before.astype(np.int16)), pa.array(strings.astype(np.int16)), pa.array(repeat)],
+        names=["anchor", "content", "doc_id", "place", "before", "strings", "repeat"])
+
+
 def _pieces(length: int):
     """Cuts texts into pieces, each the union of neighbouring strings of ``length``
     bytes with one anchor.  Equal strings have equal anchors, so they can only
@@ -53,69 +73,57 @@ def _pieces(length: int):
             stops = np.append(np.flatnonzero(new | ~whole), len(anchor))
             strings = stops[np.searchsorted(stops, first, "right")] - first
             content = texts.hashes(first, first + strings + length - 1)
-            doc, start = ids[owner[first]], first - texts.at[owner[first]]
-            # Of equal pieces in this batch only the first can be new; the rest are repeats.
-            order = np.lexsort((start, doc, content))
-            content, doc, start, strings = content[order], doc[order], start[order], strings[order]
-            group = np.cumsum(np.diff(content, prepend=content[:1] + np.uint64(1)) != 0) - 1 if len(order) else order
-            head = np.flatnonzero(np.diff(group, prepend=-1))
-            repeat = (doc != doc[head][group]) | (start != start[head][group])
-            key = np.where(repeat, content, hashes[anchor[first[order]]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
-                 pa.array(strings.astype(np.int16)), pa.array(repeat)], names=["anchor", "content", "doc_id", "start", "strings", "repeat"])
+            place = anchor[first]
+            yield _listed(hashes[place], content, ids[owner[first]], place - texts.at[owner[first]], place - first, strings)
     return cut
 
 
-def _strings(length: int):
-    """Every string of the pieces as a piece of its own, with its content as anchor."""
+def _parts(length: int, block: int):
+    """Cuts pieces, which come with their bytes, into parts of up to ``block`` strings.
+
+    A string belongs to a part by the place of its anchor in it, so equal strings lie in
+    parts of the same kind.  All strings of a part share a core of ``length`` - ``block``
+    + 1 bytes, which takes the anchor's role: parts with different cores have no string in common."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes"):
-            texts = Texts(batch.column(3))
-            count = np.diff(texts.at) - length + 1
+            texts = Texts(batch.column(4))
+            doc, place, most, strings = [_field(batch, name).astype(np.int64) for name in ("doc_id", "place", "before", "strings")]
+            least = most - strings + 1
+            count = most // block - least // block + 1
             piece = np.repeat(np.arange(len(count)), count)
-            within = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)
-            first = texts.at[piece] + within
-            content = texts.hashes(first, first + length)
-            doc, start = _field(batch, "doc_id")[piece], _field(batch, "start")[piece] + within
-            # Of equal strings in this batch only the first can be new; the rest go to any task.
-            order = np.lexsort((start, doc, content))
-            content, doc, start = content[order], doc[order], start[order]
-            new = np.ones(len(order), bool)
-            new[1:] = content[1:] != content[:-1]
-            head = np.flatnonzero(new)[np.cumsum(new) - 1]
-            repeat = (doc != doc[head]) | (start != start[head])
-            key = np.where(repeat, mixed(content + doc.view(np.uint64)), content)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
-                 pa.array(np.ones(len(order), np.int16)), pa.array(repeat)], names=["anchor", "content", "doc_id", "start", "strings", "repeat"])
+            low = (least[piece] // block + np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count)) * block
+            before, after = np.minimum(most[piece], low + block - 1), np.maximum(least[piece], low)
+            anchor = texts.at[piece] + most[piece]
+            core = texts.hashes(anchor - low, anchor - low + length - block + 1)
+            content = texts.hashes(anchor - before, anchor - after + length)
+            yield _listed(core, content, doc[piece], place[piece], before, before - after + 1)
     return cut
 
 
 def _sorted_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From pieces sorted by anchor, content and place: repeats of a whole piece, and
     the first of each content where an anchor has several contents (repeat = false)."""
-    names = ["anchor", "content", "doc_id", "start", "strings", "repeat"]
+    names = ["anchor", "content", "doc_id", "place", "before", "strings", "repeat"]
     kept = None   # the last first-of-its-content, whose anchor may go on
     paired = False
 
     def made(rows, repeat) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows[:5], np.full(len(rows[0]), repeat))], names=names)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows[:6], np.full(len(rows[0]), repeat))], names=names)
 
     for batch in batches:
         rows = [_field(batch, name) for name in names]
-        sure = rows[5].astype(bool)
+        sure = rows[6].astype(bool)
         yield made([c[sure] for c in rows], True)
         rows = [c[~sure] for c in rows]
         if kept is not None:
             rows = [np.concatenate([a, b]) for a, b in zip(kept, rows)]
         if not len(rows[0]):
             continue
-        anchor, content, doc, start = rows[:4]
+        anchor, content, doc, place = rows[:4]
         new = np.ones(len(anchor), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
         head = np.flatnonzero(new)[np.cumsum(new) - 1]
-        later = (doc != doc[head]) | (start != start[head])
+        later = (doc != doc[head]) | (place != place[head])
         yield made([c[later] for c in rows], True)
         firsts = [c[new] for c in rows]
         same = firsts[0][1:] == firsts[0][:-1]
@@ -238,34 +246,42 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     a row, from byte ``start`` on, also start earlier: in a document with a
     smaller doc_id, or further left in the same one.  Null ids come first.
 
-    The edges of a passage that many documents share are many different pieces with
-    one anchor.  Strings of such pieces are dealt out by their own hashes, so that no
-    task has to hold them all."""
+    The edges of a passage that many documents share are many different pieces with one
+    anchor.  Pieces are therefore cut into parts whose strings share nearly all of their
+    bytes, and only different parts that share these are compared."""
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), "text")
-    pieces = texts.mapInArrow(_pieces(length), "anchor long, content long, doc_id long, start int, strings short, repeat boolean")
 
     def sorted_out(pieces: DataFrame) -> DataFrame:
-        return (pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start")
-                .mapInArrow(_sorted_out, pieces.schema))
-
-    def with_bytes(pieces: DataFrame) -> DataFrame:
-        wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("pieces"))
-        return (texts.join(wanted, "doc_id").withColumn("bytes", F.col("text").cast("binary"))
-                .select("doc_id", F.explode("pieces").alias("p"), "bytes")
-                .select("p.anchor", "doc_id", "p.start", F.substring("bytes", F.col("p.start") + 1, F.col("p.strings") + length - 1).alias("bytes"))
-                .where(F.octet_length("bytes") >= length))
-
-    found = stored(sorted_out(pieces), "repeat-pieces")
-    repeats, different = found.where("repeat"), found.where("not repeat")
-    crowded = stored(different.groupBy("anchor").agg(F.count("*").alias("pieces"))
-                     .where(F.col("pieces") > CROWDED).select("anchor"), "repeat-crowded")
+        return (pieces.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "place")
+                .mapInArrow(_sorted_out, PIECES))
+
+    def size(strings: str) -> Column:
+        return F.col(strings) + F.lit(length - 1)
+
+    found = stored(sorted_out(texts.mapInArrow(_pieces(length), PIECES)), "repeat-pieces")
+    wanted = found.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("place", "before", "strings")).alias("pieces"))
+    pieces = stored(texts.join(wanted, "doc_id").withColumn("bytes", F.col("text").cast("binary"))
+                    .select("doc_id", F.explode("pieces").alias("p"), "bytes")
+                    .select("doc_id", "p.*", F.substring("bytes", F.col("p.place") - F.col("p.before") + 1, size("p.strings")).alias("bytes"))
+                    .where(F.octet_length("bytes") == size("strings")), "repeat-bytes")
+
+    def with_bytes(parts: DataFrame) -> DataFrame:
+        whole = pieces.select("doc_id", "place", F.col("before").alias("_before"), F.col("bytes").alias("_bytes"))
+        return parts.join(whole, ["doc_id", "place"]).select(
+            "anchor", "doc_id", "place", "before", "strings", F.substring("_bytes", F.col("_before") - F.col("before") + 1, size("strings")).alias("bytes"))
+
+    parts = stored(sorted_out(pieces.mapInArrow(_parts(length, BLOCK), PIECES)), "repeat-parts")
+    repeats, different = found.where("repeat").unionByName(parts.where("repeat")), parts.where("not repeat")
+    crowded = stored(different.groupBy("anchor").agg(F.count("*").alias("parts"))
+                     .where(F.col("parts") > CROWDED).select("anchor"), "repeat-crowded")
     if not crowded.isEmpty():
-        single = with_bytes(different.join(crowded, "anchor", "left_semi")).mapInArrow(_strings(length), pieces.schema)
+        single = with_bytes(different.join(crowded, "anchor", "left_semi")).drop("anchor").mapInArrow(_parts(length, 1), PIECES)
         repeats = repeats.unionByName(sorted_out(single).where("repeat"))
         different = different.join(crowded, "anchor", "left_anti")
-    compared = (with_bytes(different).repartition("anchor").sortWithinPartitions("anchor")
+    start = (F.col("place") - F.col("before")).alias("start")
+    compared = (with_bytes(different).select("anchor", "doc_id", start, "bytes").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_merged(length), "doc_id long, start int, strings int"))
-    return repeats.select("doc_id", "start", F.col("strings").cast("int")).unionByName(compared)
+    return repeats.select("doc_id", start, F.col("strings").cast("int")).unionByName(compared)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,18 @@ def test_a_passage_in_many_documents_spreads_over_tasks(spark, monkeypatch):
     assert all((passage.encode() in bytes(r.kept)) == (r.doc_id == 0) and len(r.spans) == (r.doc_id > 0) for r in got)
 
 
+def test_pieces_are_cut_into_few_parts_that_hold_all_strings():
+    text = words(5, 600)
+    pieces, = substrings._pieces(100)(iter([pa.RecordBatch.from_pydict({"doc_id": [7], "text": [text]})]))
+    rows = [r | {"bytes": text.encode()[r["place"] - r["before"]:][:r["strings"] + 99]} for r in pieces.to_pylist()]
+    columns = {name: pa.array([r[name] for r in rows], kind) for name, kind in
+               {"doc_id": pa.int64(), "place": pa.int32(), "before": pa.int16(), "strings": pa.int16(), "bytes": pa.binary()}.items()}
+    parts, = substrings._parts(100, 16)(iter([pa.RecordBatch.from_pydict(columns)]))
+    starts = sorted(r["place"] - r["before"] + k for r in parts.to_pylist() for k in range(r["strings"]))
+    assert starts == list(range(len(text.encode()) - 99))
+    assert len(parts) <= 2 * len(pieces) + len(starts) / 16
+
+
 @pytest.mark.parametrize("leaf", [2, 1000])
 def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch, leaf):
     monkeypatch.setattr(near_duplicates, "LEAF", leaf)
