@@ -21,6 +21,7 @@ from playmart.plans.etl import max_songplay_id
 from playmart.plans.tables import (CORRECTED_FILES, PLAN_TABLE, WRITE_ID, create_stored, drop_table, has_write, insert_select, row_count,
                                    rows_of, table, write, writes)
 from playmart.schemas import LOAD_ORDER, TABLES
+from playmart.session import checkpoint_dir
 
 REVISED = TABLES | {CORRECTED_FILES.name: CORRECTED_FILES}
 #: Equal rows written back by one step.
@@ -72,13 +73,23 @@ def _copies(rows: DataFrame, n: str) -> DataFrame:
     return chunks.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(n, "_chunk", "_k")
 
 
-def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+def _split(rows: DataFrame, column: str, others: DataFrame, theirs: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``column`` may equal ``theirs`` of ``others``, as it lies in their span or is null, and the rest."""
+    span = others.agg(F.min(theirs).alias("_least"), F.max(theirs).alias("_most"))
+    inside = F.coalesce(F.col(column).between(F.col("_least"), F.col("_most")), F.col(column).isNull())
+    both = rows.crossJoin(F.broadcast(span))
+    return both.where(inside).select(*rows.columns), both.where(~inside).select(*rows.columns)
+
+
+def without(rows: DataFrame, gone: DataFrame, time: str) -> DataFrame:
     """``rows`` with ``_gone`` copies fewer of each row of ``gone``, which has that column and, with
-    a _ before their names, columns of ``rows`` that tell different rows apart."""
+    a _ before their names, columns of ``rows`` that tell different rows apart.  Column ``time`` is
+    one of them: rows from outside the time that ``gone`` spans are not moved."""
+    rows, rest = _split(rows, time, gone, f"_{time}")
     same = _same(rows, gone)
     left = rows.join(gone, same, "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).join(gone, same)
     left = left.select(*rows.columns, (F.col("_n") - F.col("_gone")).alias("_n"))
-    return rows.join(gone, same, "left_anti").unionByName(_copies(left, "_n"))
+    return rest.unionByName(rows.join(gone, same, "left_anti")).unionByName(_copies(left, "_n"))
 
 
 def erase_user(spark: SparkSession, db: str, user_id: int) -> DataFrame:
@@ -101,7 +112,7 @@ def erase_user(spark: SparkSession, db: str, user_id: int) -> DataFrame:
         if len(loads) > 1:
             raise ValueError("the time table was filled more than once; refresh the tables first")
         gone = plays.groupBy(F.col("ts").alias("_start_time")).agg(F.count(F.lit(1)).alias("_gone"))
-        revised |= {("time", load): without(rows_of(spark, db, "time", load), gone) for load in loads}
+        revised |= {("time", load): without(rows_of(spark, db, "time", load), gone, "start_time") for load in loads}
     revise(spark, db, revised)
     rows = [(name, before[name] - (left := row_count(spark, db, name)), left) for name in LOAD_ORDER]
     return spark.createDataFrame(rows, "table_name string, n_removed bigint, n_rows bigint")
@@ -157,10 +168,10 @@ def replace_log_file(spark: SparkSession, db: str, batch_file: str, delivered: D
         counts[name] = tuple(rows.agg(total(-F.col("more")), total(F.col("more"))).first())
     if any(counts["staging_events"]):
         revised = {(CORRECTED_FILES.name, batch_file): new}
-        for name in ("time", "staging_events"):
+        for name, time in (("time", "start_time"), ("staging_events", "ts")):
             load = _only_write(spark, db, name)
             _, gone, come = changes[name]
-            revised[name, load] = events = without(rows_of(spark, db, name, load), gone).unionByName(come)
+            revised[name, load] = events = without(rows_of(spark, db, name, load), gone, time).unionByName(come)
 
         load = _only_write(spark, db, "users")
         users = rows_of(spark, db, "users", load)
@@ -169,9 +180,13 @@ def replace_log_file(spark: SparkSession, db: str, batch_file: str, delivered: D
         revised["users", load] = users.join(_marked(gone), _same(users, _marked(gone)), "left_anti").unionByName(come)
 
         _, gone, come = changes["songplays"]
-        dropped = _dropped_facts(writes(spark, db, "songplays"), gone)
+        checkpoint_dir(spark)
+        dropped = _dropped_facts(writes(spark, db, "songplays"), gone).checkpoint()
         loads = [row[0] for row in dropped.select(WRITE_ID).distinct().collect()] or _touched(spark, db, "songplays", F.lit(True))[:1] or [batch_file]
-        revised |= {("songplays", load): rows_of(spark, db, "songplays", load).join(dropped, "songplay_id", "left_anti") for load in loads}
+        for load in loads:
+            # Ids follow time, so most facts lie outside the span of those that go.
+            facts, rest = _split(rows_of(spark, db, "songplays", load), "songplay_id", dropped, "songplay_id")
+            revised["songplays", load] = rest.unionByName(facts.join(dropped, "songplay_id", "left_anti"))
         come = assign_sequential_ids(come, [], "songplay_id", start=max_songplay_id(spark, db))
         revised["songplays", loads[0]] = revised["songplays", loads[0]].unionByName(come)
         revise(spark, db, revised)

@@ -109,6 +109,16 @@ def test_corrected_file_gives_what_a_load_with_it_gives(spark, monkeypatch):
         assert sum(facts.get(r[0]) == r[1:] for r in now) == kept
 
 
+def test_rows_from_outside_the_time_of_removed_ones_are_not_moved(spark):
+    rows = spark.createDataFrame([(1, "a"), (5, "b"), (5, "b"), (6, "b"), (9, "c"), (None, "d")], "at int, name string")
+    gone = spark.createDataFrame([(5, "b", 1), (6, "x", 1), (None, "d", 1)], "_at int, _name string, _gone long")
+    inside, rest = revisions._split(rows, "at", gone, "_at")
+    assert sorted(map(tuple, rest.collect())) == [(1, "a"), (9, "c")] and inside.count() == 4
+    assert sorted(map(tuple, revisions.without(rows, gone, "at").collect())) == [(1, "a"), (5, "b"), (6, "b"), (9, "c")]
+    inside, rest = revisions._split(rows, "at", gone.limit(0), "_at")
+    assert inside.count() == 1 and rest.count() == 5
+
+
 def test_databases_are_compared_row_by_row(spark):
     from playmart.plans.compare import compare_databases
     d = data_dir("odd")
