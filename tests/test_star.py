@@ -53,3 +53,30 @@ def test_rows_are_dealt_out_before_equal_ones_are_counted(spark):
     assert "Aggregate" not in per_shuffle.split("RepartitionByExpression")[-1].split("Exchange")[-1]
     numbered = assign_sequential_ids(rows, ["k"], "id", chunk_rows=10, num_partitions=5).collect()
     assert sorted((r["id"], r["k"], r["text"]) for r in numbered) == [(i, i // 100, f"r{i // 100}") for i in range(700)]
+
+
+def test_event_rules_are_small_enough_to_be_compiled(spark, capsys):
+    import re
+
+    from playmart.operators.staging import stage_events
+    from playmart.sources.tables import log_events
+
+    stage_events(log_events(spark, data_dir("sf0.001"))).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_text_and_time_rules_at_their_limits(spark):
+    from pyspark.sql import functions as F
+
+    from playmart.functions.text import blanks_as_null, truncate_utf8
+    from playmart.functions.time import epoch_millis_to_timestamp, time_of_day
+
+    texts = ["a" * n + c * 70 for n in range(250, 258) for c in ("", "é", "語", "😀")]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", truncate_utf8(F.col("t")).alias("cut")).collect()
+    assert all(r["cut"] == r["t"].encode()[:256].decode(errors="ignore") for r in got)
+    blanks = spark.createDataFrame([("",), (" \t\r\n\x0b\f",), (" \u2028",), (" a ",), (None,)], "t string")
+    assert [r[0] for r in blanks.select(blanks_as_null(F.col("t"))).collect()] == ["", None, " \u2028", " a ", None]
+    times = spark.createDataFrame([(-1,), (0,), (1772409654970,), (1772409654007,), (None,)], "ms long")
+    assert [r[0] for r in times.select(time_of_day(epoch_millis_to_timestamp(F.col("ms")))).collect()] == [
+        "23:59:59.999", "00:00:00.000", "00:00:54.970", "00:00:54.007", None]
