@@ -80,3 +80,13 @@ def test_text_and_time_rules_at_their_limits(spark):
     times = spark.createDataFrame([(-1,), (0,), (1772409654970,), (1772409654007,), (None,)], "ms long")
     assert [r[0] for r in times.select(time_of_day(epoch_millis_to_timestamp(F.col("ms")))).collect()] == [
         "23:59:59.999", "00:00:00.000", "00:00:54.970", "00:00:54.007", None]
+
+
+def test_plays_are_not_sorted_to_match_them(spark, capsys):
+    from playmart.jobs.common import staged_plays, staged_songs
+    from playmart.operators.star import fact_rows
+
+    d = data_dir("sf0.001")
+    fact_rows(staged_plays(spark, d), staged_songs(spark, d)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort [" not in plan
