@@ -150,10 +150,11 @@ def stored_bytes(spark: SparkSession, db: str, name: str) -> int:
 def replicated_table(spark: SparkSession, db: str, name: str,
                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """A replicated table, marked for broadcast when its stored size is known
-    to be at most ``max_bytes``; larger ones are joined by shuffle."""
+    to be at most ``max_bytes``; larger ones are joined by shuffle and hashed.  Sorting
+    both sides instead would hold all fact rows of one popular key in the memory of one task."""
     df = table(spark, db, name)
     size = stored_bytes(spark, db, name)
-    return F.broadcast(df) if 0 <= size <= max_bytes else df
+    return F.broadcast(df) if 0 <= size <= max_bytes else df.hint("shuffle_hash")
 
 
 def row_count(spark: SparkSession, db: str, name: str) -> int:

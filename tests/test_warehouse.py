@@ -184,3 +184,18 @@ def test_late_catalog_records_complete_the_facts(spark, clean_run, monkeypatch):
     assert {name: stored_rows(spark, db, name) for name in LOAD_ORDER} == clean_run
     after = {r[0]: r[1:] for r in table(spark, db, "songplays").collect()}
     assert len(after) > len(before) and all(after[k] == row for k, row in before.items())
+
+
+def test_a_large_dimension_is_hashed_not_sorted(spark):
+    from playmart.plans.tables import create_table, insert_select, replicated_table
+
+    db = fresh_database(spark, "large")
+    create_table(spark, db, TABLES["songs"])
+    songs = spark.createDataFrame([("s1", "A", "a1", 1999, 1.5), ("s1", "B", "a1", 2000, 2.5), (None, "C", "a2", 0, 3.5)],
+                                  TABLES["songs"].schema)
+    insert_select(songs, db, TABLES["songs"])
+    plays = spark.createDataFrame([("s1", 1), ("s1", 2), ("s2", 3), (None, 4)], "song_id string, play int")
+    joined = plays.join(replicated_table(spark, db, "songs", max_bytes=0), "song_id").select("play", "title")
+    assert spark_rows(joined) == [(1, "A"), (1, "B"), (2, "A"), (2, "B")]
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
